@@ -145,15 +145,19 @@ class ChurnScoring:
     """Measures, bands and scores of one set of orders at one as-of date.
 
     ``orders`` is the raw order table (all versions); current versions are
-    taken here. The customer and pair aggregates are materialised once and
+    taken here, optionally limited to those dated ``before`` a cut-off. The customer and pair aggregates are materialised once and
     shared by the bands, the dimensions and the fact, so the order table is
     scanned and de-duplicated once per run.
     """
 
-    def __init__(self, orders: DataFrame, as_of: dt.date, *, persist_orders: bool = True):
+    def __init__(self, orders: DataFrame, as_of: dt.date, *, before: dt.date | None = None,
+                 persist_orders: bool = True):
         self.spark = orders.sparkSession
         self.as_of = as_of
         current = normalize_orders(orders)
+        if before is not None:
+            # The state of the feed at an earlier cut-off: current versions dated before it.
+            current = current.filter(F.col("order_date") < F.lit(before))
         self.orders = materialize(current) if persist_orders else current
         self.customers = materialize(customer_measures(self.orders, as_of))
         self.pairs = materialize(rep_frequency(self.orders))

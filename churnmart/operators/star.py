@@ -78,19 +78,23 @@ def dim_sales_person(scoring: ChurnScoring, persons: DataFrame) -> DataFrame:
 
 
 def scored_fact_rows(scoring: ChurnScoring, customers: DataFrame, persons: DataFrame,
-                     start: dt.date, end: dt.date) -> DataFrame:
-    """Scored current orders of dimension customers whose date lies in the calendar.
+                     start: dt.date, end: dt.date | None) -> DataFrame:
+    """Scored current orders of dimension customers, with their calendar id.
 
+    With an ``end`` date only orders dated in [start, end] are kept; with
+    ``end=None`` every order is kept and ``date_id`` is left for the caller.
     The dimension membership travels with the customer scores, so the orders
     are joined to customer-grain data once.
     """
     eligible = customers_with_person(customers, persons).select("customer_id").withColumn("_in_dim", F.lit(True))
     lookup = scoring.customer_scores().join(eligible, "customer_id", "left")
-    orders = scoring.orders.filter(in_calendar(F.col("order_date"), start, end))
-    scored = scoring.order_scores(orders, lookup)
-    return (scored.filter(F.col("_in_dim"))
-            .withColumn("date_id", date_id_of(F.col("order_date"), start))
-            .drop("_in_dim"))
+    orders = scoring.orders
+    if end is not None:
+        orders = orders.filter(in_calendar(F.col("order_date"), start, end))
+    scored = scoring.order_scores(orders, lookup).filter(F.col("_in_dim")).drop("_in_dim")
+    if end is None:
+        return scored
+    return scored.withColumn("date_id", date_id_of(F.col("order_date"), start))
 
 
 def fact_preview(scoring: ChurnScoring, customers: DataFrame, persons: DataFrame,
