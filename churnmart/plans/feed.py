@@ -79,3 +79,13 @@ def sample_order_batch(spark: SparkSession, root: str, n: int = 1000, seed: int
     return written.filter(F.col("sales_order_id") >= F.lit(first_id)).select(
         "sales_order_id", "customer_id", "sales_person_id", "order_date", "due_date", "ship_date", "status",
         "online_order_flag", "sub_total", "tax_amt", "freight", "total_due")
+
+
+def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per source key and reference rule; raises if a key rule fails."""
+    from churnmart.operators.constraints import enforce_source_keys, validate_sources as rules
+    report = rules(*[read_table(spark, root, t) for t in
+                     ("sales_orders", "customers", "persons", "sales_people", "stores")])
+    rows = report.collect()  # one row per rule
+    checked = spark.createDataFrame(rows, "rule string, violations bigint, passed boolean")
+    return enforce_source_keys(checked)
