@@ -23,11 +23,11 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
-from churnmart.functions.ranking import value_at_rank
+from churnmart.functions.ranking import DEFAULT_ROWS_PER_RANGE, value_at_rank
 
 BAND_COUNT = 10
 _CTX = decimal.Context(prec=60, rounding=decimal.ROUND_HALF_UP)
@@ -54,17 +54,78 @@ def quartile_limits(df: DataFrame, col: str) -> QuartileLimits:
 
     ``lo`` is the value at ascending rank ceil(n/4)+1, None if past n. It is
     found exactly with a distributed order statistic, not an approximate
-    percentile, because a moved edge changes scores.
+    percentile, because a moved edge changes scores. Two jobs: one over the
+    (value, count) table for n, min, max and the number of distinct values,
+    and one that locates the rank.
     """
-    row = df.agg(F.count(col).alias("n"), F.min(col).alias("mn"), F.max(col).alias("mx")).first()
-    n = int(row["n"])
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
+    row = counts.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d"),
+                     F.min(col).alias("mn"), F.max(col).alias("mx")).first()
+    n = int(row["n"] or 0)
     lo = None
     if n > 0:
         rank = math.ceil(n / 4) + 1
-        lo = value_at_rank(df, col, rank) if rank <= n else None
+        lo = value_at_rank(counts, col, rank, distinct=int(row["d"]), total=n, counted=True) if rank <= n else None
     return QuartileLimits(n, row["mn"], lo, row["mx"])
 
 
+def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
+                         rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> dict[str, QuartileLimits]:
+    """``quartile_limits`` of several measures, computed together.
+
+    Each measure is reduced to (value, count) and the reductions are stacked
+    with a measure tag, so one job gives every measure's n, min, max and
+    distinct count, and one window partitioned by measure finds every rank.
+    A measure with more distinct values than ``rows_per_range`` falls back
+    to the range-partitioned order statistic.
+    """
+    stacked = None
+    for name, (df, col) in measures.items():
+        part = (df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_v").isNotNull())
+                .select(F.lit(name).alias("_m"), F.col("_v").cast(_COMMON).alias("_v"), "_n"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    stats = {r["_m"]: r for r in stacked.groupBy("_m").agg(
+        F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d"), F.min("_v").alias("mn"),
+        F.max("_v").alias("mx")).collect()}  # one row per measure
+    targets, result = {}, {}
+    for name, (df, col) in measures.items():
+        row = stats.get(name)
+        n = int(row["n"]) if row is not None else 0
+        rank = math.ceil(n / 4) + 1
+        if n > 0 and rank <= n:
+            if int(row["d"]) <= rows_per_range:
+                targets[name] = rank
+            else:
+                result[name] = value_at_rank(df, col, rank, rows_per_range)
+    if targets:
+        w = Window.partitionBy("_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        target = F.create_map(*[x for m, r in targets.items() for x in (F.lit(m), F.lit(r))])
+        found = (stacked.filter(F.col("_m").isin(*targets))
+                 .withColumn("_cum", F.sum("_n").over(w))
+                 .filter(F.col("_cum") >= target[F.col("_m")])
+                 .groupBy("_m").agg(F.min("_v").alias("lo")).collect())
+        result.update({r["_m"]: r["lo"] for r in found})
+    limits = {}
+    for name, (df, col) in measures.items():
+        row = stats.get(name)
+        if row is None:
+            limits[name] = QuartileLimits(0, None, None, None)
+            continue
+        cast = _caster(df.schema[col].dataType)
+        limits[name] = QuartileLimits(int(row["n"]), cast(row["mn"]), cast(result.get(name)), cast(row["mx"]))
+    return limits
+
+
+_COMMON = DecimalType(38, 4)
+
+
+def _caster(dtype):
+    if isinstance(dtype, (IntegerType, LongType)):
+        return lambda v: None if v is None else int(v)
+    return lambda v: v
+
+
 def equal_width_edges(limits: QuartileLimits, scale: int, pad: int = 1,
                       first=None, last=None) -> list[Decimal | None]:
     """Edges e[0..10] rounded half up to ``scale`` decimals.

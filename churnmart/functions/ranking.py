@@ -105,7 +105,8 @@ def exact_rank(df: DataFrame, keys: Sequence[str], rank_col: str = "rank", start
     if n is None:
         n = df.count()
     ranged = with_ranges(df, keys, n, rows_per_range)
-    offsets = _range_offsets(ranged)
+    # One range needs no offsets; otherwise one small job counts each range.
+    offsets = _range_offsets(ranged) if n > rows_per_range else []
     spark = df.sparkSession
     if len(offsets) <= 1:
         offset_col = F.lit(0).cast("bigint")
@@ -137,29 +138,33 @@ def ntile_of_rank(rank: Column, n: int, k: int) -> Column:
     return F.when(r <= F.lit(big), first).otherwise(rest).cast("int")
 
 
-def value_at_rank(df: DataFrame, col: str, rank: int, n: int | None = None,
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE):
+def value_at_rank(df: DataFrame, col: str, rank: int, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, *,
+                  distinct: int | None = None, total: int | None = None, counted: bool = False):
     """The value at 1-based ascending ``rank`` of column ``col`` (ties do not matter).
 
     Values are first reduced to (value, count) with a partial aggregation, so
-    a value repeated on a third of the rows is one row. The distinct values
-    are cut into ranges; the range holding the rank is found from the small
-    table of range totals, and only that range is sorted. Returns None if the
-    rank is outside 1..n.
+    a value repeated on a third of the rows is one row (pass ``counted=True``
+    when ``df`` already is that table, with counts in ``_n``). When the
+    distinct values fit one range, one ordered running sum over them finds
+    the rank. Otherwise they are cut into ranges; the range holding the rank
+    is found from the small table of range totals, and only that range is
+    sorted. Returns None if the rank is outside 1..n.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
-    distinct = counts.count()
-    if distinct == 0 or rank < 1:
+    counts = df if counted else df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
+    if distinct is None or total is None:
+        stats = counts.agg(F.count(F.lit(1)), F.sum("_n")).first()
+        distinct, total = int(stats[0]), int(stats[1] or 0)
+    if distinct == 0 or rank < 1 or rank > total:
         return None
-    ranged = with_ranges(counts, [col], distinct, rows_per_range)
-    offsets = _range_offsets(ranged, F.col("_n"))
-    total = ranged.agg(F.sum("_n")).first()[0]
-    if rank > total:
-        return None
-    target, before = offsets[0]
-    for range_id, offset in offsets:
-        if offset < rank:
-            target, before = range_id, offset
+    if distinct <= rows_per_range:
+        ranged, target, before = counts.withColumn(RANGE_COL, F.lit(0)), 0, 0
+    else:
+        ranged = with_ranges(counts, [col], distinct, rows_per_range)
+        offsets = _range_offsets(ranged, F.col("_n"))
+        target, before = offsets[0]
+        for range_id, offset in offsets:
+            if offset < rank:
+                target, before = range_id, offset
     w = Window.orderBy(F.col(col).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One range: at most about rows_per_range distinct values in this window.
     row = (ranged.filter(F.col(RANGE_COL) == target)

@@ -13,14 +13,18 @@ class ConstraintViolation(RuntimeError):
     """Raised when a load breaks a key or not-null rule."""
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: key values occurring more than once (each counted once) and rows with a null key part."""
+def key_violations(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """(key values occurring more than once, each counted once; rows with a null key part).
+
+    One grouped aggregation by the key, then one global aggregate of it.
+    """
     keys = list(keys)
-    dup = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("duplicates")))
-    nulls = df.agg(F.count(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), 1))
-                   .alias("nulls"))
-    return dup.crossJoin(nulls)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    row = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                 F.count(F.when(any_null, 1)).alias("_nulls"))
+           .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("duplicates"),
+                F.sum("_nulls").alias("nulls")).first())
+    return int(row["duplicates"] or 0), int(row["nulls"] or 0)
 
 
 def table_rules(table: str, df: DataFrame, key: Sequence[str],
@@ -32,14 +36,11 @@ def table_rules(table: str, df: DataFrame, key: Sequence[str],
     """
     parts = []
     for cols in [list(key), *[list(u) for u in unique]]:
-        counts = key_violations(df, cols).first()
-        label = ",".join(cols)
-        parts.append((table, "unique", label, int(counts["duplicates"])))
-        if cols == list(key):
-            parts.append((table, "not_null", label, int(counts["nulls"])))
-    for col in not_null:
-        n = df.filter(F.col(col).isNull()).count()
-        parts.append((table, "not_null", col, int(n)))
+        duplicates, nulls = key_violations(df, cols)
+        label = ", ".join(cols)
+        parts.append((table, "unique", label, duplicates))
+        if cols == list(key) or cols[0] in not_null:
+            parts.append((table, "not_null", label, nulls))
     return df.sparkSession.createDataFrame(
         parts, "table_name string, rule string, column_names string, violations bigint")
 

@@ -50,6 +50,27 @@ def customer_measures(current: DataFrame, as_of: dt.date) -> DataFrame:
             .withColumn("recency", _recency(F.col("last_order_date"), as_of)))
 
 
+def pair_measures(current: DataFrame) -> DataFrame:
+    """Per (customer, rep; missing rep = -1): orders, spend, first and last order date.
+
+    The finest grain the churn measures need; customer measures roll it up.
+    """
+    return (current.groupBy("customer_id", rep_or_unknown().alias("sales_person_id"))
+            .agg(F.count(F.lit(1)).alias("sales_person_frequency"),
+                 F.sum("total_due").alias("_spent"),
+                 F.max("order_date").alias("_last"),
+                 F.min("order_date").alias("_first")))
+
+
+def customer_measures_from_pairs(pairs: DataFrame, as_of: dt.date) -> DataFrame:
+    """``customer_measures`` computed by rolling up ``pair_measures`` (far fewer rows than orders)."""
+    return (pairs.groupBy("customer_id")
+            .agg(F.max("_last").alias("last_order_date"), F.min("_first").alias("first_order_date"),
+                 F.sum("_spent").alias("total_spent"),
+                 F.sum("sales_person_frequency").cast("bigint").alias("total_frequency"))
+            .withColumn("recency", _recency(F.col("last_order_date"), as_of)))
+
+
 def customer_metrics(current: DataFrame, as_of: dt.date) -> DataFrame:
     """Latest order date, spend, order count and recency per customer."""
     return customer_measures(current, as_of).select(

@@ -150,12 +150,26 @@ def train_test_split(frame: DataFrame, test: float = 0.2, seed: int = 42, key: s
 FOREST_FEATURES = ("norm_frequency", "norm_spent")
 
 
-def fit_churn_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 10, max_bins: int = 128):
-    """Random forest regressor of ``churn_probability`` on the two normalized features."""
-    assembled = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="_features").transform(train)
+BOOTSTRAP_UNITS = 16
+
+
+def fit_churn_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 10, max_bins: int = 128,
+                     key: str = "fact_id", units: int = BOOTSTRAP_UNITS):
+    """Random forest regressor of ``churn_probability`` on the two normalized features.
+
+    Order rows of one customer share their features and label. Identical
+    training rows are merged into at most ``units`` weighted rows per feature
+    vector (by a hash of the row key), so the forest trains on far fewer rows
+    while a frequent feature vector still counts as many bootstrap units and
+    is never dropped from a tree as a whole.
+    """
+    grouped = (train.withColumn("_unit", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(units)))
+               .groupBy(*FOREST_FEATURES, "churn_probability", "_unit")
+               .agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+    assembled = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="_features").transform(grouped)
     forest = RandomForestRegressor(featuresCol="_features", labelCol="churn_probability", predictionCol="prediction",
-                                   numTrees=trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all")
+                                   weightCol="_weight", numTrees=trees, seed=seed, maxDepth=max_depth,
+                                   maxBins=max_bins, featureSubsetStrategy="all")
     return forest.fit(assembled)
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.bands import (
-    BAND_COUNT, Bands, QuartileLimits, equal_width_edges, quartile_limits,
+    BAND_COUNT, Bands, QuartileLimits, equal_width_edges, quartile_limits_many,
 )
 from churnmart.functions.joins import hot_keys, lookup_join
 from churnmart.functions.orders import normalize_orders
 from churnmart.functions.ranking import ntile_of_rank
-from churnmart.operators.metrics import customer_measures, rep_frequency
+from churnmart.operators.metrics import customer_measures_from_pairs, pair_measures
 from churnmart.session import materialize
 from churnmart.sources.schemas import LIMIT, RATIO, SPEND_LIMIT
 
@@ -145,22 +145,25 @@ class ChurnScoring:
     """Measures, bands and scores of one set of orders at one as-of date.
 
     ``orders`` is the raw order table (all versions); current versions are
-    taken here, optionally limited to those dated ``before`` a cut-off. The customer and pair aggregates are materialised once and
-    shared by the bands, the dimensions and the fact, so the order table is
-    scanned and de-duplicated once per run.
+    taken here, optionally limited to those dated ``before`` a cut-off. The
+    orders are aggregated once to (customer, rep) pairs, which is written
+    out and rolled up to customers; both small aggregates feed the bands,
+    the dimensions and the fact's lookups. The order rows themselves are
+    read again only to build order-grain results.
     """
 
     def __init__(self, orders: DataFrame, as_of: dt.date, *, before: dt.date | None = None,
-                 persist_orders: bool = True):
+                 persist_orders: bool = False):
         self.spark = orders.sparkSession
         self.as_of = as_of
         current = normalize_orders(orders)
         if before is not None:
             # The state of the feed at an earlier cut-off: current versions dated before it.
             current = current.filter(F.col("order_date") < F.lit(before))
-        self.orders = materialize(current) if persist_orders else current
-        self.customers = materialize(customer_measures(self.orders, as_of))
-        self.pairs = materialize(rep_frequency(self.orders))
+        self.orders = materialize(current, "orders") if persist_orders else current
+        pairs = materialize(pair_measures(self.orders), "pairs")
+        self.customers = materialize(customer_measures_from_pairs(pairs, as_of), "customers")
+        self.pairs = pairs.select("customer_id", "sales_person_id", "sales_person_frequency")
         self._bands: ScoreBands | None = None
 
     @property
@@ -169,10 +172,10 @@ class ChurnScoring:
             c = self.customers
             span = c.agg(F.min("recency"), F.max(F.datediff(F.lit(self.as_of), F.to_date("first_order_date"))),
                          F.sum("total_frequency")).first()
-            freq = quartile_limits(c, "total_frequency")
-            rec = quartile_limits(c, "recency")
-            spend = quartile_limits(c, "total_spent")
-            rep = quartile_limits(self.pairs, "sales_person_frequency")
+            limits = quartile_limits_many({"frequency": (c, "total_frequency"), "recency": (c, "recency"),
+                                           "spend": (c, "total_spent"),
+                                           "rep_frequency": (self.pairs, "sales_person_frequency")})
+            freq, rec, spend, rep = (limits[k] for k in ("frequency", "recency", "spend", "rep_frequency"))
             self._bands = ScoreBands(
                 frequency=Bands.from_edges(frequency_edges(freq)),
                 recency=Bands.from_edges(recency_edges(rec, span[0], span[1]), reverse=True),

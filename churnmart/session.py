@@ -60,14 +60,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/churnmart-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     """Compute ``df`` once and cut its lineage for the frames built on it.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder, so a
-    lost executor re-reads the checkpoint instead of replaying the plan. With
-    no checkpoint folder configured the frame is persisted instead (memory
-    and disk), keeping its lineage for recovery.
+    The rows are written as Parquet to a new folder under the session's
+    shared checkpoint directory and read back: a lost executor re-reads the
+    files instead of replaying the plan, and the optimizer sees real file
+    sizes (for example to broadcast a small aggregate). With no checkpoint
+    folder configured the frame is persisted (memory and disk) instead,
+    keeping its lineage for recovery.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        path = scratch_path(spark, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
