@@ -66,7 +66,8 @@ def customer_measures_from_pairs(pairs: DataFrame, as_of: dt.date) -> DataFrame:
     """``customer_measures`` computed by rolling up ``pair_measures`` (far fewer rows than orders)."""
     return (pairs.groupBy("customer_id")
             .agg(F.max("_last").alias("last_order_date"), F.min("_first").alias("first_order_date"),
-                 F.sum("_spent").alias("total_spent"),
+                 # Same type as a direct sum of order totals: decimal(29,4).
+                 F.sum("_spent").cast("decimal(29,4)").alias("total_spent"),
                  F.sum("sales_person_frequency").cast("bigint").alias("total_frequency"))
             .withColumn("recency", _recency(F.col("last_order_date"), as_of)))
 
