@@ -42,11 +42,12 @@ def quantize(value, scale: int) -> Decimal | None:
 
 @dataclass(frozen=True)
 class QuartileLimits:
-    """Count, minimum, first value above the lowest quartile, and maximum."""
+    """Count, minimum, first value above the lowest quartile, and maximum (and the sum when known)."""
     n: int
     min_value: object
     lo: object
     hi: object
+    total: object = None
 
 
 def quartile_limits(df: DataFrame, col: str) -> QuartileLimits:
@@ -87,7 +88,7 @@ def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
         stacked = part if stacked is None else stacked.unionByName(part)
     stats = {r["_m"]: r for r in stacked.groupBy("_m").agg(
         F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d"), F.min("_v").alias("mn"),
-        F.max("_v").alias("mx")).collect()}  # one row per measure
+        F.max("_v").alias("mx"), F.sum(F.col("_v") * F.col("_n")).alias("t")).collect()}  # one row per measure
     targets, result = {}, {}
     for name, (df, col) in measures.items():
         row = stats.get(name)
@@ -113,7 +114,8 @@ def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
             limits[name] = QuartileLimits(0, None, None, None)
             continue
         cast = _caster(df.schema[col].dataType)
-        limits[name] = QuartileLimits(int(row["n"]), cast(row["mn"]), cast(result.get(name)), cast(row["mx"]))
+        limits[name] = QuartileLimits(int(row["n"]), cast(row["mn"]), cast(result.get(name)), cast(row["mx"]),
+                                      row["t"])
     return limits
 
 

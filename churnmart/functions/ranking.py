@@ -98,7 +98,8 @@ def exact_rank(df: DataFrame, keys: Sequence[str], rank_col: str = "rank", start
     """Dense row numbers ``start..start+n-1`` in ascending order of ``keys``.
 
     ``keys`` must identify rows (include a unique tie-breaker) and be non-null;
-    then the numbering is the same whatever the partitioning. ``df`` is read
+    then the numbering is the same whatever the partitioning. ``n`` is the
+    row count or any upper bound of it (it only sizes the ranges). ``df`` is read
     several times (count, sample, range counts, numbering): pass a
     materialised frame when it is expensive to compute.
     """

@@ -16,15 +16,23 @@ class ConstraintViolation(RuntimeError):
 def key_violations(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """(key values occurring more than once, each counted once; rows with a null key part).
 
+    ``key_stats`` also returns the row count.
+
     One grouped aggregation by the key, then one global aggregate of it.
     """
+    duplicates, nulls, _ = key_stats(df, keys)
+    return duplicates, nulls
+
+
+def key_stats(df: DataFrame, keys: Sequence[str]) -> tuple[int, int, int]:
+    """(duplicated key values, rows with a null key part, rows) in one grouped aggregation."""
     keys = list(keys)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     row = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                  F.count(F.when(any_null, 1)).alias("_nulls"))
            .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("duplicates"),
-                F.sum("_nulls").alias("nulls")).first())
-    return int(row["duplicates"] or 0), int(row["nulls"] or 0)
+                F.sum("_nulls").alias("nulls"), F.sum("_n").alias("rows")).first())
+    return int(row["duplicates"] or 0), int(row["nulls"] or 0), int(row["rows"] or 0)
 
 
 def table_rules(table: str, df: DataFrame, key: Sequence[str],

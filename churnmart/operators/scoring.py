@@ -170,12 +170,14 @@ class ChurnScoring:
     def bands(self) -> ScoreBands:
         if self._bands is None:
             c = self.customers
-            span = c.agg(F.min("recency"), F.max(F.datediff(F.lit(self.as_of), F.to_date("first_order_date"))),
-                         F.sum("total_frequency")).first()
+            first_age = c.select(F.datediff(F.lit(self.as_of), F.to_date("first_order_date")).alias("first_age"))
             limits = quartile_limits_many({"frequency": (c, "total_frequency"), "recency": (c, "recency"),
                                            "spend": (c, "total_spent"),
-                                           "rep_frequency": (self.pairs, "sales_person_frequency")})
+                                           "rep_frequency": (self.pairs, "sales_person_frequency"),
+                                           "first_age": (first_age, "first_age")})
             freq, rec, spend, rep = (limits[k] for k in ("frequency", "recency", "spend", "rep_frequency"))
+            # Ages of the newest and the oldest order of all, and the number of orders.
+            span = (rec.min_value, limits["first_age"].hi, limits["rep_frequency"].total)
             self._bands = ScoreBands(
                 frequency=Bands.from_edges(frequency_edges(freq)),
                 recency=Bands.from_edges(recency_edges(rec, span[0], span[1]), reverse=True),

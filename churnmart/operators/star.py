@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.calendar import date_id_of, in_calendar
-from churnmart.functions.joins import hot_keys, lookup_join
-from churnmart.functions.ranking import exact_rank
+from churnmart.functions.joins import broadcast_rows_limit, hot_keys, lookup_join
+from churnmart.functions.ranking import DEFAULT_ROWS_PER_RANGE, exact_rank
 from churnmart.operators.scoring import ChurnScoring
 from churnmart.session import materialize
 from churnmart.sources.schemas import AMOUNT, STORED_RATIO
@@ -64,12 +64,15 @@ def dim_sales_person(scoring: ChurnScoring, persons: DataFrame) -> DataFrame:
     many customers never concentrates a shuffle.
     """
     pairs = scoring.pair_scores()
-    reps = materialize(pairs.select("sales_person_id").distinct())
+    reps = pairs.select("sales_person_id").distinct()
+    bound = scoring.bands.pairs  # there are no more reps than pairs
+    if bound > broadcast_rows_limit(pairs.sparkSession):
+        reps = materialize(reps, "reps")
+        bound = reps.count()
     names = rep_names(reps, persons)
-    n_reps = reps.count()
     per_rep = pairs.groupBy("sales_person_id").agg(F.count(F.lit(1)).alias("_pairs"))
     hot = hot_keys(per_rep, ["sales_person_id"], "_pairs", scoring.bands.pairs)
-    joined = lookup_join(pairs, names, ["sales_person_id"], "left", small_rows=n_reps,
+    joined = lookup_join(pairs, names, ["sales_person_id"], "left", small_rows=bound,
                          hot=hot, salt_col="customer_id")
     return joined.select(
         "sales_person_id", "first_name", "middle_name", "last_name", "customer_id",
@@ -138,6 +141,10 @@ def fact_customer_churn(scoring: ChurnScoring, customers: DataFrame, persons: Da
     ratio is stored at two decimals. Ids come from the distributed exact rank,
     so numbering never gathers the fact into one partition.
     """
-    rows = materialize(stored_fact_columns(scored_fact_rows(scoring, customers, persons, start, end)))
-    ranked = exact_rank(rows, ["date_id", "sales_order_id"], rank_col="fact_id", start=first_id)
+    rows = stored_fact_columns(scored_fact_rows(scoring, customers, persons, start, end))
+    bound = scoring.bands.orders  # fact rows are a subset of the orders
+    if bound > DEFAULT_ROWS_PER_RANGE:
+        # Several ranges: the rows are read more than once, so compute them once.
+        rows = materialize(rows, "fact_rows")
+    ranked = exact_rank(rows, ["date_id", "sales_order_id"], rank_col="fact_id", start=first_id, n=max(1, bound))
     return ranked.select(*FACT_COLUMNS)

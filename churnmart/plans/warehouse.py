@@ -102,12 +102,24 @@ def _previous_star(spark: SparkSession, root: str) -> StarBuild:
 
 
 def _key_check(table: str):
+    """A commit check: the table's key is unique and not null (for the fact, the order id too).
+
+    Returns the row count of the written version.
+    """
     keys = WAREHOUSE_KEYS[table]
-    extra = [("sales_order_id",)] if table == "fact_customer_churn" else []
 
-    def check(written: DataFrame) -> None:
-        constraints.enforce(constraints.table_rules(
-            table, written, keys, not_null=[c[0] for c in extra], unique=extra))
+    def check(written: DataFrame) -> int:
+        rows = []
+        duplicates, nulls, count = constraints.key_stats(written, keys)
+        rows += [(table, "unique", ", ".join(keys), duplicates), (table, "not_null", ", ".join(keys), nulls)]
+        if table == "fact_customer_churn":
+            duplicates, nulls, _ = constraints.key_stats(written, ["sales_order_id"])
+            rows += [(table, "unique", "sales_order_id", duplicates), (table, "not_null", "sales_order_id", nulls)]
+        bad = [r for r in rows if r[3]]
+        if bad:
+            raise constraints.ConstraintViolation(
+                "load stopped: " + "; ".join(f"{t} {rule}({cols})={v}" for t, rule, cols, v in bad))
+        return count
     return check
 
 
@@ -120,23 +132,26 @@ def _counts(spark: SparkSession, wh: Warehouse, tables) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def load_star(build: StarBuild, wh: Warehouse) -> None:
-    """Write the ten tables in dependency order; each version commits only if its keys hold."""
-    for table in LOAD_ORDER:
-        wh.write(table, build.table(table), check=_key_check(table))
+def load_star(build: StarBuild, wh: Warehouse) -> dict[str, int]:
+    """Write the ten tables in dependency order; each version commits only if its keys hold.
+
+    Returns the row count of every written table.
+    """
+    return {table: wh.write(table, build.table(table), check=_key_check(table)) for table in LOAD_ORDER}
 
 
 def full_load(spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.date = AS_OF,
               start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """Rebuild all ten warehouse tables; returns each table's row count.
 
-    The order table is de-duplicated once; customer and pair aggregates are
-    materialised once and feed the four band tables, both dimensions and the
-    fact. Fact ids are dense from 1 in (date_id, sales_order_id) order.
+    The order table is de-duplicated and aggregated to (customer, rep) pairs
+    once; the pair and customer aggregates feed the four band tables, both
+    dimensions and the fact. Fact ids are dense from 1 in (date_id,
+    sales_order_id) order.
     """
     wh = _warehouse(spark, warehouse)
-    load_star(build_star(spark, root, as_of, start, end), wh)
-    return _counts(spark, wh, LOAD_ORDER)
+    counts = load_star(build_star(spark, root, as_of, start, end), wh)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def create_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -369,33 +384,31 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
     if load_previous:
         load_star(_previous_star(spark, root), wh)
     fresh = build_star(spark, root, as_of)
+    counts: dict[str, int] = {}
+
+    def put(table: str, df: DataFrame) -> None:
+        counts[table] = wh.write(table, df, check=_key_check(table))
+
     for table in BAND_TABLES:
-        wh.write(table, refresh.refresh_band_limits(wh.read(table), fresh.table(table)), check=_key_check(table))
-    wh.write("dim_churn_ratio", refresh.refresh_ratio_grid(wh.read("dim_churn_ratio"), fresh.table("dim_churn_ratio")),
-             check=_key_check("dim_churn_ratio"))
-    wh.write("dim_churn_score", refresh.refresh_churn_bands(
-        wh.read("dim_churn_score"), fresh.table("dim_churn_score").drop("churn_score_id")),
-        check=_key_check("dim_churn_score"))
+        put(table, refresh.refresh_band_limits(wh.read(table), fresh.table(table)))
+    put("dim_churn_ratio", refresh.refresh_ratio_grid(wh.read("dim_churn_ratio"), fresh.table("dim_churn_ratio")))
+    put("dim_churn_score", refresh.refresh_churn_bands(wh.read("dim_churn_score"),
+                                                       fresh.table("dim_churn_score").drop("churn_score_id")))
     dates = wh.read("dim_date")
-    added = refresh.extend_dim_date(dates, _latest_activity(spark, root))
-    wh.write("dim_date", dates.unionByName(added), check=_key_check("dim_date"))
-    dates = wh.read("dim_date")
-    bounds = dates.agg(F.min("date_id"), F.max("date_id")).first()
+    put("dim_date", dates.unionByName(refresh.extend_dim_date(dates, _latest_activity(spark, root))))
+    last_id = wh.read("dim_date").agg(F.max("date_id")).first()[0]
     start = CALENDAR_START
-    end = start + dt.timedelta(days=int(bounds[1]) - 1) if bounds[1] is not None else None
-    wh.write("dim_customer", merge.type1_merge(wh.read("dim_customer"), fresh.table("dim_customer"),
-                                               ["customer_id"], CUSTOMER_COMPARE, null_safe),
-             check=_key_check("dim_customer"))
-    wh.write("dim_sales_person", merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
-                                                   ["sales_person_id", "customer_id"], REP_COMPARE, null_safe),
-             check=_key_check("dim_sales_person"))
+    end = start + dt.timedelta(days=int(last_id) - 1) if last_id is not None else None
+    put("dim_customer", merge.type1_merge(wh.read("dim_customer"), fresh.table("dim_customer"),
+                                          ["customer_id"], CUSTOMER_COMPARE, null_safe))
+    put("dim_sales_person", merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
+                                              ["sales_person_id", "customer_id"], REP_COMPARE, null_safe))
+    # The fresh fact rows are built once: those with a date id may update facts, all may be appended.
     rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)
     in_cal = in_calendar(F.col("order_date"), start, end) if end else F.lit(False)
     dated = rows.withColumn("date_id", F.when(in_cal, date_id_of(F.col("order_date"), start)))
-    fact = wh.read("fact_customer_churn")
-    updated = refresh.update_changed_facts(fact, dated, compare_rounded)
-    wh.write("fact_customer_churn", updated, check=_key_check("fact_customer_churn"))
+    put("fact_customer_churn", refresh.update_changed_facts(wh.read("fact_customer_churn"), dated, compare_rounded))
     fact = wh.read("fact_customer_churn")
     appended = refresh.append_new_facts(fact, rows, start, end or start - dt.timedelta(days=1))
-    wh.write("fact_customer_churn", fact.unionByName(appended), check=_key_check("fact_customer_churn"))
-    return _counts(spark, wh, LOAD_ORDER)
+    put("fact_customer_churn", fact.unionByName(appended))
+    return spark.createDataFrame([(t, counts[t]) for t in LOAD_ORDER], "table_name string, row_count bigint")

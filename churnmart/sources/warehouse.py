@@ -74,21 +74,23 @@ class Warehouse:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def write(self, table: str, df: DataFrame, check=None) -> int:
+    def write(self, table: str, df: DataFrame, check=None):
         """Write ``df`` as the next version and commit it once ``check`` passes.
 
         ``check`` receives the written rows read back and raises on a
         violation; the version is then left uncommitted and never read.
+        Returns what ``check`` returns (the version number without a check).
         """
         version = (self.versions(table, committed=False) or [0])[-1] + 1
         path = self.version_path(table, version)
         self.conform(table, df).write.mode("errorifexists").parquet(path)
+        result = version
         if check is not None:
             reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
-            check(reader.parquet(path))
+            result = check(reader.parquet(path))
         fs = self._fs(path)
         fs.create(self._path(f"{path}/{COMMIT_MARKER}")).close()
-        return version
+        return result
 
     def create_empty(self, table: str) -> int:
         """Commit an empty version with the declared schema (drop and recreate)."""
