@@ -61,13 +61,14 @@ def quartile_limits(df: DataFrame, col: str) -> QuartileLimits:
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
     row = counts.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d"),
-                     F.min(col).alias("mn"), F.max(col).alias("mx")).first()
+                     F.min(col).alias("mn"), F.max(col).alias("mx"),
+                     F.sum(F.col(col) * F.col("_n")).alias("t")).first()
     n = int(row["n"] or 0)
     lo = None
     if n > 0:
         rank = math.ceil(n / 4) + 1
         lo = value_at_rank(counts, col, rank, distinct=int(row["d"]), total=n, counted=True) if rank <= n else None
-    return QuartileLimits(n, row["mn"], lo, row["mx"])
+    return QuartileLimits(n, row["mn"], lo, row["mx"], _caster(df.schema[col].dataType)(row["t"]))
 
 
 def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
@@ -115,7 +116,7 @@ def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
             continue
         cast = _caster(df.schema[col].dataType)
         limits[name] = QuartileLimits(int(row["n"]), cast(row["mn"]), cast(result.get(name)), cast(row["mx"]),
-                                      row["t"])
+                                      cast(row["t"]))
     return limits
 
 
