@@ -26,13 +26,33 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 
 def key_stats(df: DataFrame, keys: Sequence[str]) -> tuple[int, int, int]:
     """(duplicated key values, rows with a null key part, rows) in one grouped aggregation."""
-    keys = list(keys)
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    row = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.count(F.when(any_null, 1)).alias("_nulls"))
-           .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("duplicates"),
-                F.sum("_nulls").alias("nulls"), F.sum("_n").alias("rows")).first())
-    return int(row["duplicates"] or 0), int(row["nulls"] or 0), int(row["rows"] or 0)
+    return key_stats_many({"key": (df, keys)})["key"]
+
+
+def key_stats_many(checks: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, tuple[int, int, int]]:
+    """``key_stats`` of several (frame, key) checks, computed in one query.
+
+    Each frame is grouped by its own key (map-side partial counts, so a hot
+    key value never travels as many rows). The per-key counts are tagged
+    with the check's label and stacked, and one small aggregation by label
+    gives every check's figures: the groupings run as stages of one query
+    instead of a chain of jobs per check. A frame without rows reports zeros.
+    """
+    parts = []
+    for label, (df, keys) in checks.items():
+        keys = list(keys)
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        parts.append(df.groupBy(*keys)
+                     .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(any_null, 1)).alias("_nulls"))
+                     .select(F.lit(label).alias("_check"), "_n", "_nulls"))
+    rows = (reduce(DataFrame.unionByName, parts).groupBy("_check")
+            .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("duplicates"),
+                 F.sum("_nulls").alias("nulls"), F.sum("_n").alias("rows"))
+            .collect())  # one row per check
+    stats = {label: (0, 0, 0) for label in checks}
+    stats.update({r["_check"]: (int(r["duplicates"] or 0), int(r["nulls"] or 0), int(r["rows"] or 0))
+                  for r in rows})
+    return stats
 
 
 def table_rules(table: str, df: DataFrame, key: Sequence[str],

@@ -101,26 +101,29 @@ def _previous_star(spark: SparkSession, root: str) -> StarBuild:
                       end=PREVIOUS_CALENDAR_END, before=PREVIOUS_CUTOFF)
 
 
-def _key_check(table: str):
-    """A commit check: the table's key is unique and not null (for the fact, the order id too).
+def _key_check(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """A commit check: each table's key is unique and not null (for the fact, the order id too).
 
-    Returns the row count of the written version.
+    All tables are checked in one query. Raises ConstraintViolation on any
+    violation; returns the row count of every table otherwise.
     """
-    keys = WAREHOUSE_KEYS[table]
-
-    def check(written: DataFrame) -> int:
-        rows = []
-        duplicates, nulls, count = constraints.key_stats(written, keys)
-        rows += [(table, "unique", ", ".join(keys), duplicates), (table, "not_null", ", ".join(keys), nulls)]
-        if table == "fact_customer_churn":
-            duplicates, nulls, _ = constraints.key_stats(written, ["sales_order_id"])
-            rows += [(table, "unique", "sales_order_id", duplicates), (table, "not_null", "sales_order_id", nulls)]
-        bad = [r for r in rows if r[3]]
-        if bad:
-            raise constraints.ConstraintViolation(
-                "load stopped: " + "; ".join(f"{t} {rule}({cols})={v}" for t, rule, cols, v in bad))
-        return count
-    return check
+    checks = {(table, ", ".join(WAREHOUSE_KEYS[table])): (df, WAREHOUSE_KEYS[table]) for table, df in tables.items()}
+    if "fact_customer_churn" in tables:
+        checks[("fact_customer_churn", "sales_order_id")] = (tables["fact_customer_churn"], ["sales_order_id"])
+    labels = {f"{table}:{cols}": (table, cols) for table, cols in checks}
+    stats = constraints.key_stats_many({label: checks[key] for label, key in labels.items()})
+    bad = []
+    for label, (table, cols) in labels.items():
+        duplicates, nulls, _ = stats[label]
+        bad += [f"{table} {rule}({cols})={v}" for rule, v in (("unique", duplicates), ("not_null", nulls)) if v]
+    if bad:
+        raise constraints.ConstraintViolation("load stopped: " + "; ".join(bad))
+    return {table: stats[f"{table}:{', '.join(WAREHOUSE_KEYS[table])}"][2] for table in tables}
+
+
+def _table_key_check(table: str):
+    """``_key_check`` of one table, as a check for ``Warehouse.write``."""
+    return lambda written: _key_check({table: written})[table]
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
@@ -133,11 +136,13 @@ def _counts(spark: SparkSession, wh: Warehouse, tables) -> DataFrame:
 
 
 def load_star(build: StarBuild, wh: Warehouse) -> dict[str, int]:
-    """Write the ten tables in dependency order; each version commits only if its keys hold.
+    """Write the ten tables in dependency order and commit them together once every key holds.
 
-    Returns the row count of every written table.
+    The keys of all ten written tables are checked in one query; a
+    violation leaves every table at its previous version. Returns the row
+    count of every written table.
     """
-    return {table: wh.write(table, build.table(table), check=_key_check(table)) for table in LOAD_ORDER}
+    return wh.write_many({table: build.table(table) for table in LOAD_ORDER}, check=_key_check)
 
 
 def full_load(spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.date = AS_OF,
@@ -259,7 +264,7 @@ def fact_customer_churn(spark: SparkSession, root: str, warehouse: str | None =
     """Build the fact, write it (rejected if fact_id or sales_order_id repeats or is null), read it back."""
     wh = _warehouse(spark, warehouse)
     build = build_star(spark, root, as_of, start, end)
-    wh.write("fact_customer_churn", build.table("fact_customer_churn"), check=_key_check("fact_customer_churn"))
+    wh.write("fact_customer_churn", build.table("fact_customer_churn"), check=_table_key_check("fact_customer_churn"))
     return wh.read("fact_customer_churn")
 
 
@@ -386,29 +391,33 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
     fresh = build_star(spark, root, as_of)
     counts: dict[str, int] = {}
 
-    def put(table: str, df: DataFrame) -> None:
-        counts[table] = wh.write(table, df, check=_key_check(table))
+    def put(tables: dict[str, DataFrame]) -> None:
+        counts.update(wh.write_many(tables, check=_key_check))
 
-    for table in BAND_TABLES:
-        put(table, refresh.refresh_band_limits(wh.read(table), fresh.table(table)))
-    put("dim_churn_ratio", refresh.refresh_ratio_grid(wh.read("dim_churn_ratio"), fresh.table("dim_churn_ratio")))
-    put("dim_churn_score", refresh.refresh_churn_bands(wh.read("dim_churn_score"),
-                                                       fresh.table("dim_churn_score").drop("churn_score_id")))
+    # Every table but the fact depends only on its own previous version and the
+    # fresh build, so the nine are written and checked together.
+    updated = {table: refresh.refresh_band_limits(wh.read(table), fresh.table(table)) for table in BAND_TABLES}
+    updated["dim_churn_ratio"] = refresh.refresh_ratio_grid(wh.read("dim_churn_ratio"),
+                                                            fresh.table("dim_churn_ratio"))
+    updated["dim_churn_score"] = refresh.refresh_churn_bands(wh.read("dim_churn_score"),
+                                                             fresh.table("dim_churn_score").drop("churn_score_id"))
     dates = wh.read("dim_date")
-    put("dim_date", dates.unionByName(refresh.extend_dim_date(dates, _latest_activity(spark, root))))
+    updated["dim_date"] = dates.unionByName(refresh.extend_dim_date(dates, _latest_activity(spark, root)))
+    updated["dim_customer"] = merge.type1_merge(wh.read("dim_customer"), fresh.table("dim_customer"),
+                                                ["customer_id"], CUSTOMER_COMPARE, null_safe)
+    updated["dim_sales_person"] = merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
+                                                    ["sales_person_id", "customer_id"], REP_COMPARE, null_safe)
+    put(updated)
     last_id = wh.read("dim_date").agg(F.max("date_id")).first()[0]
     start = CALENDAR_START
     end = start + dt.timedelta(days=int(last_id) - 1) if last_id is not None else None
-    put("dim_customer", merge.type1_merge(wh.read("dim_customer"), fresh.table("dim_customer"),
-                                          ["customer_id"], CUSTOMER_COMPARE, null_safe))
-    put("dim_sales_person", merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
-                                              ["sales_person_id", "customer_id"], REP_COMPARE, null_safe))
     # The fresh fact rows are built once: those with a date id may update facts, all may be appended.
     rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)
     in_cal = in_calendar(F.col("order_date"), start, end) if end else F.lit(False)
     dated = rows.withColumn("date_id", F.when(in_cal, date_id_of(F.col("order_date"), start)))
-    put("fact_customer_churn", refresh.update_changed_facts(wh.read("fact_customer_churn"), dated, compare_rounded))
     fact = wh.read("fact_customer_churn")
+    rewritten = refresh.update_changed_facts(fact, dated, compare_rounded)
+    # Rewriting keeps every fact id and order id, so new orders are found against the previous version.
     appended = refresh.append_new_facts(fact, rows, start, end or start - dt.timedelta(days=1))
-    put("fact_customer_churn", fact.unionByName(appended))
+    put({"fact_customer_churn": rewritten.unionByName(appended)})
     return spark.createDataFrame([(t, counts[t]) for t in LOAD_ORDER], "table_name string, row_count bigint")

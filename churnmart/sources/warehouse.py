@@ -81,17 +81,34 @@ class Warehouse:
         violation; the version is then left uncommitted and never read.
         Returns what ``check`` returns (the version number without a check).
         """
-        version = (self.versions(table, committed=False) or [0])[-1] + 1
-        path = self.version_path(table, version)
-        self.conform(table, df).write.mode("errorifexists").parquet(path)
-        result = version
+        wrapped = None if check is None else (lambda written: check(written[table]))
+        result = self.write_many({table: df}, wrapped)
+        return result[table] if check is None else result
+
+    def write_many(self, frames: dict[str, DataFrame], check=None):
+        """Write each frame as the next version of its table; commit them all once ``check`` passes.
+
+        ``check`` receives ``{table: written rows read back}`` and raises on
+        a violation, in which case no table is committed. Returns what
+        ``check`` returns (without a check, each table's new version number).
+        """
+        written = {}
+        for table, df in frames.items():
+            version = (self.versions(table, committed=False) or [0])[-1] + 1
+            path = self.version_path(table, version)
+            self.conform(table, df).write.mode("errorifexists").parquet(path)
+            written[table] = (version, path)
+        result = {table: version for table, (version, _) in written.items()}
         if check is not None:
-            reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
-            result = check(reader.parquet(path))
-        fs = self._fs(path)
-        fs.create(self._path(f"{path}/{COMMIT_MARKER}")).close()
+            result = check({table: self._read_path(table, path) for table, (_, path) in written.items()})
+        for _, path in written.values():
+            self._fs(path).create(self._path(f"{path}/{COMMIT_MARKER}")).close()
         return result
 
+    def _read_path(self, table: str, path: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
+        return reader.parquet(path)
+
     def create_empty(self, table: str) -> int:
         """Commit an empty version with the declared schema (drop and recreate)."""
         schema = self.schemas[table]

@@ -56,3 +56,33 @@ def test_ingest_laws(spark, odd):
     assert out.select("sales_order_id").distinct().count() == out.count()
     quarantine = spark.read.parquet(out.inputFiles()[0].rsplit("/current_orders", 1)[0] + "/quarantine")
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_key_stats_together_equal_separately(spark):
+    from churnmart.operators.constraints import key_stats, key_stats_many
+    a = spark.createDataFrame([(1, 1), (1, 1), (2, None), (None, 3), (None, 3), (4, 4)], "k int, j int")
+    b = spark.createDataFrame([(i % 5,) for i in range(23)], "k int")
+    empty = spark.createDataFrame([], "k int")
+    checks = {"a": (a, ["k", "j"]), "a_k": (a, ["k"]), "b": (b, ["k"]), "empty": (empty, ["k"])}
+    many = key_stats_many(checks)
+    for label, (df, keys) in checks.items():
+        assert many[label] == key_stats(df, keys), label
+    assert many["a"] == (2, 3, 6) and many["empty"] == (0, 0, 0)
+
+
+def test_rejected_load_commits_no_table(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.full_load(spark, sf001, root)
+    wh = Warehouse(spark, root, WAREHOUSE_SCHEMAS)
+    build = warehouse.build_star(spark, sf001)
+    frames = {t: build.table(t) for t in warehouse.LOAD_ORDER}
+    # A repeated customer row breaks the dimension key; the other nine tables are fine.
+    frames["dim_customer"] = frames["dim_customer"].unionByName(frames["dim_customer"].limit(1))
+    try:
+        wh.write_many(frames, check=warehouse._key_check)
+        raise AssertionError("the load should have been stopped")
+    except warehouse.constraints.ConstraintViolation as err:
+        assert "dim_customer unique(customer_id)=1" in str(err)
+    for t in warehouse.LOAD_ORDER:
+        assert wh.versions(t) == [1], t
+        assert wh.versions(t, committed=False) == [1, 2], t
