@@ -75,26 +75,44 @@ def standardize(df: DataFrame, cols=SEGMENT_FEATURES) -> DataFrame:
     return out
 
 
+# Seeding of successive k-means restarts.
+INIT_MODES = ("random", "k-means||")
+
+
 def kmeans_segments(features: DataFrame, k: int = 2, seed: int = 42, restarts: int = 3,
                     cols=tuple(f"z_{c}" for c in SEGMENT_FEATURES)) -> DataFrame:
     """k-means clusters of the standardized features, numbered by rising mean churn flag.
 
-    The best of ``restarts`` seeded k-means|| runs (lowest within-cluster
-    sum of squares) is kept; every row is assigned its nearest centre.
+    Order rows of one customer share spend, order count and recency score,
+    so the same feature vector repeats many times. Identical vectors are
+    merged into one point weighted by its row count (a grouped count with
+    map-side partial aggregation, so a customer holding a large share of the
+    rows never lands in one task as rows). Weighted k-means over the distinct
+    points minimises the same within-cluster sum of squares as over all
+    rows, on far fewer points. Seeding does not see the weights, so
+    k-means|| seeding over distinct points favours rare outlying vectors;
+    restarts therefore alternate random and k-means|| seeding (seeds
+    ``seed``, ``seed + 1``, ...) and the run with the lowest weighted cost
+    is kept. Every row is then assigned its nearest centre in a map-only
+    pass.
     """
-    assembled = materialize(VectorAssembler(inputCols=list(cols), outputCol="_features")
-                            .transform(features).select("fact_id", "churn_flag", "_features"))
+    assembler = VectorAssembler(inputCols=list(cols), outputCol="_features")
+    points = materialize(assembler.transform(
+        features.groupBy(*cols, "churn_flag").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+        .select("churn_flag", "_weight", "_features"), "kmeans_points")
     best = None
     for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, featuresCol="_features", predictionCol="_cluster",
-                       maxIter=100, tol=1e-8).fit(assembled)
+        model = KMeans(k=k, seed=seed + r, featuresCol="_features", predictionCol="_cluster", weightCol="_weight",
+                       initMode=INIT_MODES[r % len(INIT_MODES)], maxIter=100, tol=1e-8).fit(points)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
-    predicted = best[1].transform(assembled)
-    rates = predicted.groupBy("_cluster").agg(F.avg("churn_flag").alias("_rate")).collect()  # k rows
+    rates = (best[1].transform(points).groupBy("_cluster")
+             .agg((F.sum(F.col("churn_flag") * F.col("_weight")) / F.sum("_weight")).alias("_rate"))
+             .collect())  # k rows
     order = {r["_cluster"]: i for i, r in enumerate(sorted(rates, key=lambda r: (r["_rate"], r["_cluster"])))}
     mapping = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
+    predicted = best[1].transform(assembler.transform(features.select("fact_id", *cols)))
     return predicted.select("fact_id", mapping[F.col("_cluster")].cast("int").alias("cluster"))
 
 

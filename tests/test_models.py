@@ -29,6 +29,21 @@ def test_kmeans_rows_sit_at_their_nearest_centre(spark, flagged):
     assert rates[0]["r"] <= rates[1]["r"]
 
 
+def test_kmeans_cost_is_near_the_best_of_ten_runs(spark, flagged):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    z = ml.standardize(flagged)
+    cols = [f"z_{c}" for c in ml.SEGMENT_FEATURES]
+    pdf = ml.kmeans_segments(z).join(z, "fact_id").select("cluster", *cols).toPandas()
+    x = pdf[cols].to_numpy()
+    ours = sum(((x[pdf["cluster"] == c] - x[pdf["cluster"] == c].mean(axis=0)) ** 2).sum() for c in (0, 1))
+    # Brute force: plain k-means over every row (no merging of identical rows), ten seeds.
+    rows = VectorAssembler(inputCols=cols, outputCol="f").transform(z).select("f").cache()
+    best = min(KMeans(k=2, seed=s, featuresCol="f", maxIter=100, tol=1e-8).fit(rows).summary.trainingCost
+               for s in range(10))
+    assert ours <= best * 1.01
+
+
 def test_split_is_exact_and_partition_independent(spark, sf001, flagged):
     n = flagged.count()
     a = ml.train_test_split(flagged)
