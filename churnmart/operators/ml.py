@@ -180,6 +180,12 @@ def fit_churn_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_dep
     vector (by a hash of the row key), so the forest trains on far fewer rows
     while a frequent feature vector still counts as many bootstrap units and
     is never dropped from a tree as a whole.
+
+    With two features a node's split histogram is a few kilobytes, so a
+    1 GB aggregation budget lets one pass over the rows grow the whole
+    frontier of all trees, and cached node ids spare re-routing every row
+    from the root at each level (they are checkpointed to the session's
+    checkpoint folder). Neither changes the fitted model.
     """
     grouped = (train.withColumn("_unit", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(units)))
                .groupBy(*FOREST_FEATURES, "churn_probability", "_unit")
@@ -187,7 +193,8 @@ def fit_churn_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_dep
     assembled = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="_features").transform(grouped)
     forest = RandomForestRegressor(featuresCol="_features", labelCol="churn_probability", predictionCol="prediction",
                                    weightCol="_weight", numTrees=trees, seed=seed, maxDepth=max_depth,
-                                   maxBins=max_bins, featureSubsetStrategy="all")
+                                   maxBins=max_bins, featureSubsetStrategy="all", maxMemoryInMB=1024,
+                                   cacheNodeIds=True)
     return forest.fit(assembled)
 
 
