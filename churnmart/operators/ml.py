@@ -25,15 +25,19 @@ CHURN_THRESHOLD = Decimal("0.50")
 SEGMENT_FEATURES = ("total_spent", "total_frequency", "current_recency_score", "churn_flag")
 
 
-def model_frame(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+def model_frame(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, *,
+                customer_rows: int | None = None, fact_rows: int | None = None) -> DataFrame:
     """Fact rows joined to their customer and calendar rows (inner joins).
 
     The customer join goes through ``lookup_join``: broadcast when the
     dimension is small, salted on customers with many orders otherwise.
+    ``customer_rows`` and ``fact_rows`` are known upper bounds of the two row
+    counts (for example from the aggregates that built the tables); they
+    are counted when not given.
     """
     customers = dim_customer.select("customer_id", "current_recency_score", "current_total_freq")
-    n_customers = customers.count()
-    total = fact.count()
+    n_customers = customers.count() if customer_rows is None else customer_rows
+    total = fact.count() if fact_rows is None else fact_rows
     hot = hot_keys(customers, ["customer_id"], "current_total_freq", total)
     with_customer = lookup_join(fact, customers.drop("current_total_freq"), ["customer_id"], "inner",
                                 small_rows=n_customers, hot=hot, salt_col="fact_id")

@@ -20,8 +20,15 @@ from churnmart.session import materialize, scratch_path
 
 def model_frame(spark: SparkSession, root: str, as_of: dt.date = AS_OF, start: dt.date = CALENDAR_START,
                 end: dt.date = CALENDAR_END) -> DataFrame:
+    """Fact rows of the warehouse built from ``root``, joined to their customer and calendar rows.
+
+    Customer and fact row counts are bounded by the customers and orders
+    the scoring step has already counted, so they are not counted again.
+    """
     build = build_star(spark, root, as_of, start, end)
-    return ml.model_frame(build.table("fact_customer_churn"), build.table("dim_customer"), build.table("dim_date"))
+    bounds = build.scoring.bands
+    return ml.model_frame(build.table("fact_customer_churn"), build.table("dim_customer"), build.table("dim_date"),
+                          customer_rows=bounds.customers, fact_rows=bounds.orders)
 
 
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
