@@ -62,14 +62,19 @@ class BatchCommitLog:
         df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
         _fs(self.spark, path).create(_jvm_path(self.spark, f"{path}/{COMMIT_MARKER}")).close()
 
-    def committed_paths(self) -> list[str]:
-        """One committed attempt per batch id (the first by name; replays hold the same rows)."""
+    def committed_paths(self, after: int | None = None) -> list[str]:
+        """One committed attempt per batch id (the first by name; replays hold the same rows).
+
+        With ``after``, only batches with a higher id.
+        """
         fs = _fs(self.spark, self.root)
         base = _jvm_path(self.spark, self.root)
         if not fs.exists(base):
             return []
         paths = []
         for batch in sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()):
+            if after is not None and _batch_id(batch) <= after:
+                continue
             attempts = sorted(s.getPath().getName() for s in fs.listStatus(_jvm_path(self.spark, f"{self.root}/{batch}"))
                               if s.isDirectory())
             for attempt in attempts:
@@ -79,11 +84,57 @@ class BatchCommitLog:
                     break
         return paths
 
-    def read(self, schema: str) -> DataFrame:
-        paths = self.committed_paths()
+    def read(self, schema: str, after: int | None = None) -> DataFrame:
+        paths = self.committed_paths(after)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def last_batch(self) -> int | None:
+        """The highest committed batch id, or None."""
+        paths = self.committed_paths()
+        return _batch_id(paths[-1].split("/")[-2]) if paths else None
+
+
+def _batch_id(folder: str) -> int:
+    """The batch id of a ``batch=<id>`` or ``upto=<id>`` folder name."""
+    return int(folder.split("=", 1)[1])
+
+
+class Compactions:
+    """Compacted copies of the maintained table: ``<root>/upto=<id>/attempt=<uuid>`` with markers.
+
+    A compaction holds, per order, the newest row of every batch up to and
+    including ``upto``; readers take the newest committed compaction plus the
+    batches after it, so a read lists and scans a bounded number of folders
+    however long the stream has run. Nothing is deleted: earlier batch and
+    compaction folders stay until a retention policy removes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> tuple[int, str] | None:
+        """(upto, path) of the newest committed compaction, or None."""
+        fs = _fs(self.spark, self.root)
+        base = _jvm_path(self.spark, self.root)
+        if not fs.exists(base):
+            return None
+        for upto in sorted((s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()),
+                           key=_batch_id, reverse=True):
+            for attempt in sorted(s.getPath().getName() for s in fs.listStatus(_jvm_path(self.spark, f"{self.root}/{upto}"))
+                                  if s.isDirectory()):
+                full = f"{self.root}/{upto}/{attempt}"
+                if fs.exists(_jvm_path(self.spark, f"{full}/{COMMIT_MARKER}")):
+                    return _batch_id(upto), full
+        return None
+
+    def write(self, df: DataFrame, upto: int) -> str:
+        path = f"{self.root}/upto={upto:09d}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        _fs(self.spark, path).create(_jvm_path(self.spark, f"{path}/{COMMIT_MARKER}")).close()
+        return path
 
 
 def _current_schema() -> str:
@@ -92,13 +143,45 @@ def _current_schema() -> str:
 
 
 def read_current_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained table: per order, the row from the latest committed batch (highest revision)."""
-    changes = BatchCommitLog(spark, f"{target.rstrip('/')}/orders").read(_current_schema())
+    """The maintained table: per order, the row from the latest committed batch (highest revision).
+
+    Reads the newest compaction (if any) and the committed batches after it.
+    """
+    base = target.rstrip("/")
+    compacted = Compactions(spark, f"{base}/compacted").latest()
+    after = compacted[0] if compacted is not None else None
+    changes = BatchCommitLog(spark, f"{base}/orders").read(_current_schema(), after=after)
+    if compacted is not None:
+        changes = spark.read.schema(_current_schema()).parquet(compacted[1]).unionByName(changes)
     latest = F.max_by(F.struct(*[c for c in CURRENT_COLUMNS if c != "sales_order_id"]),
                       F.struct("revision_number", "_batch"))
     return changes.groupBy("sales_order_id").agg(latest.alias("_r")).select("sales_order_id", "_r.*")
 
 
+def compact_current_orders(spark: SparkSession, target: str) -> int | None:
+    """Write the maintained table as a compaction up to the last committed batch; returns that batch id.
+
+    Safe to run while the stream keeps writing: batches committed after the
+    listing have higher ids and are read on top of this compaction. Returns
+    None when there is nothing new to compact.
+    """
+    base = target.rstrip("/")
+    upto = BatchCommitLog(spark, f"{base}/orders").last_batch()
+    done = Compactions(spark, f"{base}/compacted").latest()
+    if upto is None or (done is not None and done[0] >= upto):
+        return None
+    log = BatchCommitLog(spark, f"{base}/orders")
+    changes = log.read(_current_schema(), after=done[0] if done is not None else None)
+    if done is not None:
+        changes = spark.read.schema(_current_schema()).parquet(done[1]).unionByName(changes)
+    changes = changes.filter(F.col("_batch") <= F.lit(upto))
+    latest = F.max_by(F.struct(*[c for c in CURRENT_COLUMNS if c != "sales_order_id"] + ["_batch"]),
+                      F.struct("revision_number", "_batch"))
+    rows = changes.groupBy("sales_order_id").agg(latest.alias("_r")).select("sales_order_id", "_r.*")
+    Compactions(spark, f"{base}/compacted").write(rows.select(*CURRENT_COLUMNS, "_batch"), upto)
+    return upto
+
+
 def start_current_orders(spark: SparkSession, feed: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the current version of every order under ``target``."""
