@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.functions.joins import lookup_join
+
 REASONS = (
     ("unknown_customer", "_unknown_customer"),
     ("total_mismatch", "_total_mismatch"),
@@ -17,12 +19,15 @@ def flag_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     A row is bad if its customer names no customers row, its total differs
     from sub_total + tax_amt + freight, or it is due before it was ordered.
-    The customer check is a left join on distinct customer ids; Spark's
-    adaptive skew handling splits a hot customer's rows on the order side.
+    The customer check is a left join on the distinct customer ids, counted
+    first: under the broadcast limit they are broadcast and the feed is never
+    shuffled; above it the join shuffles and Spark's adaptive skew handling
+    splits a hot customer's rows (even a large group of identical copies) on
+    the order side.
     """
     known = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
-    checked = (orders.join(known, "customer_id", "left")
+    checked = (lookup_join(orders, known, ["customer_id"], "left", small_rows=known.count())
                .withColumn("_unknown_customer", F.col("_known").isNull())
                .withColumn("_total_mismatch", F.coalesce(
                    F.col("total_due") != (F.col("sub_total") + F.col("tax_amt") + F.col("freight")), F.lit(True)))
