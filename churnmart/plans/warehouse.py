@@ -160,12 +160,19 @@ def full_load(spark: SparkSession, root: str, warehouse: str | None = None, as_o
 
 
 def create_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Drop and recreate the ten empty typed tables (a new empty version of each)."""
+    """Drop and recreate the ten empty typed tables (a new empty version of each, committed together).
+
+    The tables are read back and counted in one stacked query.
+    """
     wh = _warehouse(spark, warehouse)
-    for table in LOAD_ORDER:
-        wh.create_empty(table)
-    rows = [(t, wh.read(t).count(), wh.read(t).schema.simpleString()) for t in LOAD_ORDER]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, table_schema string")
+    wh.write_many({t: spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in LOAD_ORDER})
+    tables = {t: wh.read(t) for t in LOAD_ORDER}
+    counts = reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("row_count"))
+                                            .select(F.lit(t).alias("table_name"), "row_count")
+                                            for t, df in tables.items()]).collect()  # one row per table
+    rows = {r["table_name"]: r["row_count"] for r in counts}
+    return spark.createDataFrame([(t, rows[t], tables[t].schema.simpleString()) for t in LOAD_ORDER],
+                                 "table_name string, row_count bigint, table_schema string")
 
 
 def snapshot_tables(spark: SparkSession, root: str, target: str | None = None,

@@ -86,3 +86,15 @@ def test_rejected_load_commits_no_table(spark, sf001):
     for t in warehouse.LOAD_ORDER:
         assert wh.versions(t) == [1], t
         assert wh.versions(t, committed=False) == [1, 2], t
+
+
+def test_create_warehouse_recreates_empty_typed_tables(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.full_load(spark, sf001, root)
+    rows = warehouse.create_warehouse(spark, sf001, root).collect()
+    assert [r["table_name"] for r in rows] == list(warehouse.LOAD_ORDER)
+    wh = Warehouse(spark, root, WAREHOUSE_SCHEMAS)
+    for r in rows:
+        assert r["row_count"] == 0 and wh.read(r["table_name"]).count() == 0
+        assert r["table_schema"] == WAREHOUSE_SCHEMAS[r["table_name"]].simpleString()
+        assert wh.versions(r["table_name"]) == [1, 2]
