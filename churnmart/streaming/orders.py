@@ -220,3 +220,17 @@ def stream_customer_metrics(spark: SparkSession, root: str, target: str | None =
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_frequency"), F.sum("total_due").alias("total_spent"),
         F.max("order_date").alias("last_order_date"))
+
+
+def compact_stream_orders(spark: SparkSession, root: str, target: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Run the order stream over ``root``'s order table, compact what it wrote, and return the table.
+
+    The returned rows are read from the compaction alone (no batch folder
+    after it), so they show what later readers start from.
+    """
+    base = target or scratch_path(spark, "stream")
+    query = start_current_orders(spark, table_path(root, "sales_orders"), base, checkpoint or f"{base}/_checkpoint")
+    query.awaitTermination()
+    compact_current_orders(spark, base)
+    return read_current_orders(spark, base).select(*CURRENT_COLUMNS)

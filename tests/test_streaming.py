@@ -79,3 +79,10 @@ def test_compaction_keeps_the_table(spark, odd):
     got = read_current_orders(spark, target).select(*CURRENT_COLUMNS)
     expected = current_orders(read_table(spark, odd, "sales_orders")).select(*CURRENT_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "compacted")
+
+
+def test_compact_stream_orders_equals_batch(spark, odd):
+    from churnmart.streaming.orders import compact_stream_orders
+    got = compact_stream_orders(spark, odd)
+    expected = current_orders(read_table(spark, odd, "sales_orders")).select(*CURRENT_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], "compact job")
