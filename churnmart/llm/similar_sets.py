@@ -23,6 +23,8 @@ MOST_COMMON = 1 << 20
 LEAST_COMMON = 32
 #: Entries of one index list, and sets of one group, that are held in memory at once.
 LIST_ROWS, BLOCK_SETS = 50_000, 2_000
+#: Shingles of one group that are held in memory at once.
+BLOCK_SHINGLES = 1_000_000
 PIVOTS = 16
 
 
@@ -185,10 +187,10 @@ def exact_links(names: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     differ are read.
     """
     m, n = len(sets), np.array([len(s) for s in sets])
-    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    element = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     own = np.split(element, np.cumsum(n)[:-1])
     order = np.argsort(element, kind="stable")
-    owners = np.repeat(np.arange(m), n)[order]
+    owners = np.repeat(np.arange(m, dtype=np.int32), n)[order]
     starts = np.searchsorted(element[order], np.arange(element.max() + 2))
 
     def counted(elements: np.ndarray) -> np.ndarray:
@@ -230,11 +232,12 @@ def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
     """Exact links that connect what overlaps enough within each cluster of candidates.
 
     ``members`` has cluster, name and elements. A cluster of more than
-    BLOCK_SETS sets is dealt over parts that share a few pivots; nearly all
+    BLOCK_SETS sets or BLOCK_SHINGLES shingles is dealt over parts that share a few pivots; nearly all
     sets of a large cluster hang together through those. The sets that do not
     are then compared with every part.
     """
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.octet_length("elements") / 8) / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("cluster").agg(blocks.alias("parts"))
     dealt = materialize(members.join(sizes, "cluster").withColumn(
         "part", F.pmod(F.xxhash64("name"), "parts").cast("int")).withColumn("piece", F.lit(0)), "clusters")
     large = dealt.where("parts > 1")
@@ -245,13 +248,13 @@ def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return links
     found = connected_components(links)
-    placed = large.select("cluster", "name").join(found, large["name"] == found["node"], "left").withColumn(
+    placed = large.select("cluster", "name", "elements").join(found, large["name"] == found["node"], "left").withColumn(
         "component", F.coalesce("component", "name"))
     parts = placed.groupBy("cluster", "component").count()
     main = parts.groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
-    apart = placed.join(main, "cluster").where("component != main").select("cluster", "name")
-    pieces = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("pieces"))
-    apart = materialize(apart.join(pieces, "cluster"), "apart")
+    apart = placed.join(main, "cluster").where("component != main").select("cluster", "name", "elements")
+    pieces = apart.groupBy("cluster").agg(blocks.alias("pieces"))
+    apart = materialize(apart.select("cluster", "name").join(pieces, "cluster"), "apart")
     wide = large.drop("piece").join(pieces, "cluster").withColumn(
         "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
     others = to_all(large.drop("piece").join(apart.drop("cluster"), "name")).withColumn(
