@@ -201,11 +201,3 @@ class Bands:
         if expr is None:
             return F.lit(None).cast("int")
         return expr.otherwise(F.lit(None)).cast("int")
-
-
-def read_bands(df: DataFrame) -> Bands:
-    """Collect a stored band table (bounded: at most a few dozen rows)."""
-    rows = df.select("score", "lower_limit", "upper_limit").limit(1000).collect()
-    if len(rows) > 100:
-        raise ValueError(f"a band table has {len(rows)} rows; expected ten")
-    return Bands.from_rows(rows)

@@ -25,6 +25,25 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date, first_id: int =
                     F.year("_d").alias("year"), F.quarter("_d").alias("quarter")))
 
 
+def order_span(orders: DataFrame, least_share: float = 0.01) -> tuple[dt.date, dt.date]:
+    """First and last day of the years that hold orders.
+
+    Years with less than ``least_share`` of the dated orders are typing errors.
+    Without orders the span ends before it starts.
+    """
+    years = {r[0]: r[1] for r in orders.filter(F.col("order_date").isNotNull()).groupBy(F.year("order_date")).count()
+             .orderBy(F.desc("count")).limit(int(1 / least_share)).collect()}
+    total = sum(years.values())
+    real = [y for y, n in years.items() if n >= least_share * total]
+    return (dt.date(min(real), 1, 1), dt.date(max(real), 12, 31)) if real else (dt.date(2000, 1, 1), dt.date(1999, 12, 31))
+
+
+def first_day(calendar_rows: DataFrame) -> dt.date | None:
+    """The day that has date id 1 in a stored calendar (None if it is empty)."""
+    row = calendar_rows.agg(F.min_by(F.struct("date_id", "year", "month", "day"), "date_id")).first()[0]
+    return dt.date(row["year"], row["month"], row["day"]) - dt.timedelta(days=row["date_id"] - 1) if row else None
+
+
 def date_id_of(ts: Column, start: dt.date) -> Column:
     """Calendar id of a timestamp's date: days since ``start`` plus one."""
     return (F.datediff(F.to_date(ts), F.lit(start)) + 1).cast("bigint")

@@ -1,125 +1,54 @@
 """Exact global ranks, tiles and order statistics without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves the whole input into
-one task. Here the sort key space is cut into ranges at sampled split
-points, each range is numbered with a window partitioned by range, and a
-per-range offset (a prefix sum over the small table of range counts) turns
-the local numbers into global ones. Split points are literals computed once,
-so re-evaluating a partition after an executor loss gives the same ranges;
-they only affect balance, never the answer.
+one task. Here Spark's range partitioning sorts the rows over many tasks, each
+row is written with its place in its partition, and the row counts of the
+partitions before it (one small row a partition) turn that into a global rank.
+The plan has the same size whatever the number of rows.
 """
 
 from __future__ import annotations
 
-import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# Rows per range: the largest group one window task sorts.
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Sampled keys per range when choosing split points.
-SAMPLES_PER_RANGE = 40
-RANGE_COL = "_range_id"
-
-
-def _key_struct(keys: Sequence[str]) -> Column:
-    return F.struct(*[F.col(k).alias(k) for k in keys])
-
-
-def _literal_struct(point: Sequence[object], keys: Sequence[str], schema: StructType) -> Column:
-    return F.struct(*[F.lit(v).cast(schema[k].dataType).alias(k) for v, k in zip(point, keys)])
 
+from churnmart.session import materialize
 
-def _range_expression(keys: Sequence[str], points: list[tuple], schema: StructType) -> Column:
-    """Range index of each row: range i holds keys in (points[i-1], points[i]].
-
-    A balanced tree of comparisons, so a row makes log2(ranges) comparisons.
-    """
-    key = _key_struct(keys)
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        bound = _literal_struct(points[mid], keys, schema)
-        return F.when(key <= bound, build(lo, mid)).otherwise(build(mid + 1, hi))
+# Distinct values that one running sum goes over at once.
+DEFAULT_ROWS_PER_RANGE = 2_000_000
+# monotonically_increasing_id numbers the rows of each partition from a multiple of 2 ** PLACE_BITS.
+PLACE_BITS = 33
 
-    return build(0, len(points))
 
+def _placed(df: DataFrame, keys: Sequence[str], ranges: int | None) -> DataFrame:
+    """``df`` written in order of ``keys``, with each row's partition ``_part`` and place in it ``_place``."""
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    numbered = materialize(dealt.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    return (numbered.withColumn("_part", F.shiftright("_id", PLACE_BITS))
+            .withColumn("_place", F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)).drop("_id"))
 
-def split_points(df: DataFrame, keys: Sequence[str], n: int,
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE, seed: int = 7) -> list[tuple]:
-    """Sampled, sorted split points cutting ``df`` into ranges of about ``rows_per_range``.
 
-    The sample brought to the driver holds about SAMPLES_PER_RANGE keys per
-    range, so its size is bounded by n / rows_per_range, not by n.
-    """
-    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-    if ranges == 1:
-        return []
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n)
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
-    sample.sort(key=lambda t: tuple((v is not None, v) for v in t))
-    if not sample:
-        return []
-    points = []
-    for i in range(1, ranges):
-        p = sample[min(len(sample) - 1, (i * len(sample)) // ranges)]
-        if not points or p != points[-1]:
-            points.append(p)
-    return points
-
-
-def with_ranges(df: DataFrame, keys: Sequence[str], n: int,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """``df`` with a ``_range_id`` column from sampled split points on ``keys``."""
-    points = split_points(df, keys, n, rows_per_range)
-    if not points:
-        return df.withColumn(RANGE_COL, F.lit(0))
-    return df.withColumn(RANGE_COL, _range_expression(keys, points, df.schema))
-
-
-def _range_offsets(ranged: DataFrame, weight: Column | None = None) -> list[tuple[int, int]]:
-    """(range id, rows before the range) for every range, ascending."""
-    agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    counts = sorted((r[0], r[1]) for r in ranged.groupBy(RANGE_COL).agg(agg).collect())
-    offsets, running = [], 0
-    for range_id, count in counts:
-        offsets.append((range_id, running))
-        running += int(count)
-    return offsets
+def _before(placed: DataFrame, size: Column) -> DataFrame:
+    """For each partition the total of ``size`` in those before it; its rows number as many as the partitions."""
+    totals = placed.groupBy("_part").agg(size.alias("_size"))
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_part", "_size", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_before"))
 
 
 def exact_rank(df: DataFrame, keys: Sequence[str], rank_col: str = "rank", start: int = 1,
-               n: int | None = None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Dense row numbers ``start..start+n-1`` in ascending order of ``keys``.
 
     ``keys`` must identify rows (include a unique tie-breaker) and be non-null;
-    then the numbering is the same whatever the partitioning. ``n`` is the
-    row count or any upper bound of it (it only sizes the ranges). ``df`` is read
-    several times (count, sample, range counts, numbering): pass a
-    materialised frame when it is expensive to compute.
+    then the numbering is the same whatever the partitioning. ``ranges`` sets
+    the number of partitions; by default the session's settings do.
     """
-    if n is None:
-        n = df.count()
-    ranged = with_ranges(df, keys, n, rows_per_range)
-    # One range needs no offsets; otherwise one small job counts each range.
-    offsets = _range_offsets(ranged) if n > rows_per_range else []
-    spark = df.sparkSession
-    if len(offsets) <= 1:
-        offset_col = F.lit(0).cast("bigint")
-        joined = ranged
-    else:
-        # One row per range: its size is bounded by n / rows_per_range.
-        offset_df = spark.createDataFrame(offsets, f"{RANGE_COL} int, _range_offset bigint")
-        joined = ranged.join(F.broadcast(offset_df), RANGE_COL)
-        offset_col = F.col("_range_offset")
-    w = Window.partitionBy(RANGE_COL).orderBy(*[F.col(k).asc() for k in keys])
-    return (joined.withColumn(rank_col, (F.row_number().over(w) + offset_col + F.lit(start - 1)).cast("bigint"))
-            .drop(RANGE_COL, "_range_offset"))
+    placed = _placed(df, keys, ranges)
+    offsets = _before(placed, F.count(F.lit(1)))
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_before") + F.col("_place") + F.lit(start)).cast("bigint").alias(rank_col))
 
 
 def ntile_of_rank(rank: Column, n: int, k: int) -> Column:
@@ -147,9 +76,9 @@ def value_at_rank(df: DataFrame, col: str, rank: int, rows_per_range: int = DEFA
     a value repeated on a third of the rows is one row (pass ``counted=True``
     when ``df`` already is that table, with counts in ``_n``). When the
     distinct values fit one range, one ordered running sum over them finds
-    the rank. Otherwise they are cut into ranges; the range holding the rank
-    is found from the small table of range totals, and only that range is
-    sorted. Returns None if the rank is outside 1..n.
+    the rank. Otherwise they are dealt over partitions by range, and only the
+    partition that holds the rank is summed up. Returns None if the rank is
+    outside 1..n.
     """
     counts = df if counted else df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(col).isNotNull())
     if distinct is None or total is None:
@@ -157,19 +86,12 @@ def value_at_rank(df: DataFrame, col: str, rank: int, rows_per_range: int = DEFA
         distinct, total = int(stats[0]), int(stats[1] or 0)
     if distinct == 0 or rank < 1 or rank > total:
         return None
-    if distinct <= rows_per_range:
-        ranged, target, before = counts.withColumn(RANGE_COL, F.lit(0)), 0, 0
-    else:
-        ranged = with_ranges(counts, [col], distinct, rows_per_range)
-        offsets = _range_offsets(ranged, F.col("_n"))
-        target, before = offsets[0]
-        for range_id, offset in offsets:
-            if offset < rank:
-                target, before = range_id, offset
+    inside, before = counts, 0
+    if distinct > rows_per_range:
+        placed = _placed(counts, [col], -(-distinct // rows_per_range))
+        part = _before(placed, F.sum("_n")).filter(F.col("_before") < rank).orderBy(F.desc("_part")).first()
+        inside, before = placed.filter(F.col("_part") == part["_part"]), int(part["_before"])
     w = Window.orderBy(F.col(col).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One range: at most about rows_per_range distinct values in this window.
-    row = (ranged.filter(F.col(RANGE_COL) == target)
-           .withColumn("_cum", F.sum("_n").over(w) + F.lit(before))
-           .filter(F.col("_cum") >= F.lit(rank))
-           .agg(F.min(col)).first())
+    row = (inside.withColumn("_cum", F.sum("_n").over(w) + F.lit(before))
+           .filter(F.col("_cum") >= F.lit(rank)).agg(F.min(col)).first())
     return row[0]

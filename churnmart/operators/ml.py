@@ -47,15 +47,15 @@ def model_frame(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, *
                          "recency_score", "churn_ratio", "current_recency_score")
 
 
-def fill_numeric_nulls(df: DataFrame) -> DataFrame:
-    """Numeric nulls filled with 0 (decimals keep their type)."""
+def fill_numeric_nulls(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric nulls filled with 0 (decimals keep their type), but for the columns in ``keep``."""
     return df.select(*[F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name)
-                       if isinstance(f.dataType, NumericType) else F.col(f.name) for f in df.schema.fields])
+                       if isinstance(f.dataType, NumericType) and f.name not in keep else F.col(f.name) for f in df.schema.fields])
 
 
-def churn_flag(frame: DataFrame, threshold: Decimal = CHURN_THRESHOLD) -> DataFrame:
-    """Numeric nulls filled with 0, then ``churn_flag`` = 1 when the stored ratio <= threshold."""
-    filled = fill_numeric_nulls(frame)
+def churn_flag(frame: DataFrame, threshold: Decimal = CHURN_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric nulls filled with 0 (but for the columns in ``keep``), then ``churn_flag`` = 1 when the stored ratio <= threshold."""
+    filled = fill_numeric_nulls(frame, keep)
     return filled.withColumn("churn_flag", F.when(F.col("churn_ratio") <= F.lit(threshold), 1).otherwise(0))
 
 
@@ -138,7 +138,7 @@ def segment_sizes(segments: DataFrame, segment_col: str = "cluster") -> DataFram
 
 def max_normalize(frame: DataFrame) -> DataFrame:
     """Order count and spend divided by their maxima over all rows (null when a maximum is 0)."""
-    filled = fill_numeric_nulls(frame)
+    filled = fill_numeric_nulls(frame, keep)
     row = filled.agg(F.max("total_frequency").alias("f"), F.max("total_spent").alias("s")).first()
 
     def ratio(col: str, top) -> F.Column:
@@ -165,7 +165,7 @@ def train_test_split(frame: DataFrame, test: float = 0.2, seed: int = 42, key: s
     keyed = materialize(frame.select(key).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))))
     n = keyed.count()
     n_test = math.ceil(test * n - 1e-9)
-    ranked = exact_rank(keyed, ["_h", key], n=n)
+    ranked = exact_rank(keyed, ["_h", key])
     return ranked.select(key, (F.col("rank") <= F.lit(n_test)).alias("is_test"))
 
 

@@ -66,20 +66,19 @@ def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: boo
     part of the test, so unchanged orders keep their old scores. Returns the
     whole fact.
     """
-    keyed = fresh.filter(F.col("date_id").isNotNull())
-    probe = keyed.select(
-        "sales_order_id",
-        *[F.col(c).alias(f"_f_{c}") for c in ("date_id", "customer_id", "sales_person_id")],
-        *[(F.col(src).cast(AMOUNT) if compare_rounded else F.col(src)).alias(f"_f_{dst}")
-          for dst, src in AMOUNT_PAIRS])
-    compared = fact.join(probe, "sales_order_id", "left")
+    columns = [c for c in FACT_COLUMNS if c not in ("fact_id", "sales_order_id")]
+    compared = [(c, F.col(c)) for c in ("date_id", "customer_id", "sales_person_id")]
+    compared += [(dst, F.col(src).cast(AMOUNT) if compare_rounded else F.col(src)) for dst, src in AMOUNT_PAIRS]
+    dated = stored_fact_columns(fresh.filter(F.col("date_id").isNotNull()),
+                                *[value.alias(f"_now_{c}") for c, value in compared])
+    rows = dated.select("sales_order_id", F.struct(*columns).alias("_new"), *[f"_now_{c}" for c, _ in compared])
     change = F.lit(False)
-    for c in ("date_id", "customer_id", "sales_person_id", "sub_total", "tax", "freight", "total_due"):
-        change = change | differs(F.col(c), F.col(f"_f_{c}"))
-    changed_ids = compared.filter(change).select("sales_order_id")
-    rewritten = stored_fact_columns(keyed.join(changed_ids, "sales_order_id", "left_semi"))
-    cols = [c for c in FACT_COLUMNS if c not in ("fact_id", "sales_order_id")]
-    return update_by_key(fact, rewritten, ["sales_order_id"], cols).select(*FACT_COLUMNS)
+    for c, _ in compared:
+        change = change | differs(F.col(c), F.col(f"_now_{c}"))
+    # One join finds the changes and brings the new values.
+    joined = fact.join(rows, "sales_order_id", "left").withColumn("_changed", change)
+    return joined.select(*[F.when(F.col("_changed"), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in columns
+                           else F.col(c) for c in FACT_COLUMNS])
 
 
 def append_new_facts(fact: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

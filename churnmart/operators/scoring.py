@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,29 +63,30 @@ def ratio_of(*scores: Column) -> Column:
     return (total.cast("decimal(4,0)") * F.lit(RATIO_STEP)).cast(RATIO)
 
 
-def churn_ratio_grid(spark: SparkSession) -> DataFrame:
-    """All 10,000 combinations of four scores with their ratio.
+SCORE_COLUMNS = ("total_frequency_score", "recency_score", "total_spent_score", "sales_person_freq_score")
 
-    Ids follow the scores (frequency, recency, spend, rep) ascending; the top
-    combination gets ratio 2.000. The grid is fixed in size, so it is built
-    from ``spark.range`` with arithmetic ids.
+
+def churn_ratio_grid(spark: SparkSession, bands: Sequence[DataFrame] | None = None) -> DataFrame:
+    """All combinations of the scores of the four band tables with their ratio.
+
+    ``bands`` are the frequency, recency, spend and rep band tables, ten rows
+    each; without them every table is taken to hold the scores 1 to 10. Ids
+    follow the scores ascending; the top combination gets ratio 2.000.
     """
-    n = BAND_COUNT
-    i = F.col("id")
-    f = (F.floor(i / (n ** 3)) % n + 1).cast("int")
-    r = (F.floor(i / (n ** 2)) % n + 1).cast("int")
-    s = (F.floor(i / n) % n + 1).cast("int")
-    p = (i % n + 1).cast("int")
-    grid = spark.range(0, n ** 4, numPartitions=1).select(
-        (i + 1).alias("churn_ratio_id"), f.alias("total_frequency_score"), r.alias("recency_score"),
-        s.alias("total_spent_score"), p.alias("sales_person_freq_score"))
-    top = ((F.col("total_frequency_score") == n) & (F.col("recency_score") == n)
-           & (F.col("total_spent_score") == n) & (F.col("sales_person_freq_score") == n))
-    return grid.withColumn(
-        "churn_ratio",
-        F.when(top, F.lit(Decimal("2.000")).cast(RATIO)).otherwise(
-            ratio_of(F.col("total_frequency_score"), F.col("recency_score"),
-                     F.col("total_spent_score"), F.col("sales_person_freq_score"))))
+    full = list(range(1, BAND_COUNT + 1))
+    held = [sorted(r["score"] for r in table.select("score").distinct().collect()) for table in bands] if bands else [full] * 4
+    grid = spark.range(1)
+    for name, scores in zip(SCORE_COLUMNS, held):
+        grid = grid.withColumn(name, F.explode(F.array(*map(F.lit, scores))))
+    place, size = F.lit(0), 1
+    for name, scores in reversed(list(zip(SCORE_COLUMNS, held))):
+        place = place + (F.array_position(F.array(*map(F.lit, scores)), F.col(name)) - 1) * size
+        size *= len(scores)
+    top = F.lit(True)
+    for name in SCORE_COLUMNS:
+        top = top & (F.col(name) == BAND_COUNT)
+    return grid.select((place + 1).cast("bigint").alias("churn_ratio_id"), *SCORE_COLUMNS, F.when(
+        top, F.lit(Decimal("2.000")).cast(RATIO)).otherwise(ratio_of(*map(F.col, SCORE_COLUMNS))).alias("churn_ratio"))
 
 
 def churn_score_bands(grid: DataFrame, quantiles: int = 10, levels: int = 5) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.calendar import date_id_of, in_calendar
 from churnmart.functions.joins import broadcast_rows_limit, hot_keys, lookup_join
-from churnmart.functions.ranking import DEFAULT_ROWS_PER_RANGE, exact_rank
+from churnmart.functions.ranking import exact_rank
 from churnmart.operators.scoring import ChurnScoring
 from churnmart.session import materialize
 from churnmart.sources.schemas import AMOUNT, STORED_RATIO
@@ -110,8 +110,8 @@ def fact_preview(scoring: ChurnScoring, customers: DataFrame, persons: DataFrame
         "churn_ratio", "churn_score")
 
 
-def stored_fact_columns(scored: DataFrame) -> DataFrame:
-    """Round a scored order frame to the fact table's storage types (no id)."""
+def stored_fact_columns(scored: DataFrame, *more: Column) -> DataFrame:
+    """Round a scored order frame to the fact table's storage types (no id); ``more`` columns come last."""
     return scored.select(
         "date_id", "customer_id", "sales_order_id", "sales_person_id",
         F.col("sub_total").cast(AMOUNT).alias("sub_total"),
@@ -123,7 +123,7 @@ def stored_fact_columns(scored: DataFrame) -> DataFrame:
         F.col("total_spent_score").cast("double").alias("total_spent_score"),
         "total_frequency", "total_frequency_score", "recency", "recency_score",
         F.col("churn_ratio").cast(STORED_RATIO).alias("churn_ratio"),
-        "churn_score")
+        "churn_score", *more)
 
 
 FACT_COLUMNS = ("fact_id", "date_id", "customer_id", "sales_order_id", "sales_person_id",
@@ -142,9 +142,7 @@ def fact_customer_churn(scoring: ChurnScoring, customers: DataFrame, persons: Da
     so numbering never gathers the fact into one partition.
     """
     rows = stored_fact_columns(scored_fact_rows(scoring, customers, persons, start, end))
-    bound = scoring.bands.orders  # fact rows are a subset of the orders
-    if bound > DEFAULT_ROWS_PER_RANGE:
-        # Several ranges: the rows are read more than once, so compute them once.
-        rows = materialize(rows, "fact_rows")
-    ranked = exact_rank(rows, ["date_id", "sales_order_id"], rank_col="fact_id", start=first_id, n=max(1, bound))
+    # Range partitioning samples the rows before it deals them out, so compute them once.
+    rows = materialize(rows, "fact_rows")
+    ranked = exact_rank(rows, ["date_id", "sales_order_id"], rank_col="fact_id", start=first_id)
     return ranked.select(*FACT_COLUMNS)

@@ -28,16 +28,15 @@ def ingest_sales_orders(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(f"{out}/current_orders")
 
 
-def purge_orders(spark: SparkSession, root: str, from_id: int | None = None,
-                 target: str | None = None) -> DataFrame:
-    """Rewrite the order table without ids at or above ``from_id``; returns the kept rows.
+def keep_first_orders(spark: SparkSession, root: str, ids: int = 1000, target: str | None = None) -> DataFrame:
+    """Rewrite the order table with its first ``ids`` order ids only, to make a small copy for trials."""
+    smallest = read_table(spark, root, "sales_orders").agg(F.min("sales_order_id")).first()[0]
+    return purge_orders(spark, root, (smallest or 0) + ids, target)
 
-    Without ``from_id`` the 1,000 lowest ids are kept (smallest id + 1000).
-    """
+
+def purge_orders(spark: SparkSession, root: str, from_id: int, target: str | None = None) -> DataFrame:
+    """Rewrite the order table without ids at or above ``from_id``; returns the kept rows."""
     orders = read_table(spark, root, "sales_orders")
-    if from_id is None:
-        smallest = orders.agg(F.min("sales_order_id")).first()[0]
-        from_id = (smallest or 0) + 1000
     path = target or f"{scratch_path(spark, 'orders')}/sales_orders"
     batches.purge_orders(orders, from_id).write.mode("errorifexists").parquet(path)
     return (spark.read.schema(SOURCE_SCHEMAS["sales_orders"]).parquet(path)
@@ -67,6 +66,15 @@ def sample_order_batch(spark: SparkSession, root: str, n: int = 1000, seed: int
         .join(orders.select("customer_id").distinct(), "customer_id", "left_semi").select("customer_id")
     batch = batches.sample_order_batch(spark, n, seed, latest.date(), first_id, buyers,
                                        read_table(spark, root, "sales_people"), orders_per_step)
+    # The customer's territory, card and address, or the lowest ones on file where there are none.
+    placed = batches.enrich_orders(batch, read_table(spark, root, "customers"), read_table(spark, root, "person_cards"),
+                                   read_table(spark, root, "entity_addresses")).drop("customer_id")
+    territory = read_table(spark, root, "territories").agg(F.min("territory_id")).first()[0]
+    address = read_table(spark, root, "addresses").agg(F.min("address_id")).first()[0]
+    where = F.coalesce("address_id", F.lit(address))
+    batch = batch.join(placed, "sales_order_id", "left").withColumns({
+        "territory_id": F.coalesce("territory_id", F.lit(territory)), "bill_to_address_id": where,
+        "ship_to_address_id": where, "rowguid": F.md5(F.concat_ws("-", F.lit(seed), "sales_order_id"))})
     path = target
     if path is None:
         path = f"{scratch_path(spark, 'orders')}/sales_orders"

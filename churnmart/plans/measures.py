@@ -69,7 +69,7 @@ def exact_ntile(spark: SparkSession, root: str, tiles: int = 4) -> DataFrame:
     """Customers in ``tiles`` equal-count tiles by lifetime spend (ties by customer id)."""
     spend = materialize(metrics.customer_spend(_current(spark, root)))
     n = spend.count()
-    ranked = exact_rank(spend, ["total_spent", "customer_id"], n=n)
+    ranked = exact_rank(spend, ["total_spent", "customer_id"])
     return ranked.select("customer_id", "total_spent",
                          ntile_of_rank(F.col("rank"), n, tiles).alias("tile"))
 
@@ -115,12 +115,14 @@ def churn_ratio(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataF
 
 
 def churn_ratio_grid(spark: SparkSession, root: str) -> DataFrame:
-    """The 10,000-row score grid; it does not depend on the order values."""
-    return scoring.churn_ratio_grid(spark)
+    """Every combination of the scores in the four band tables of the orders, with its ratio."""
+    bands = _scoring(spark, root, AS_OF).bands
+    return scoring.churn_ratio_grid(spark, [bands.frame(spark, b) for b in ("frequency", "recency", "spend", "rep_frequency")])
 
 
 def churn_score_bands(spark: SparkSession, root: str, quantiles: int = 10, levels: int = 5) -> DataFrame:
-    return scoring.churn_score_bands(scoring.churn_ratio_grid(spark), quantiles, levels)
+    """Score limits and risk levels from the quantiles of the orders' ratio grid."""
+    return scoring.churn_score_bands(churn_ratio_grid(spark, root), quantiles, levels)
 
 
 def churn_level(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

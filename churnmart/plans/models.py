@@ -49,7 +49,8 @@ def kmeans_segments(spark: SparkSession, root: str, k: int = 2, seed: int = 42)
 
 
 def segment_churn_rate(spark: SparkSession, root: str, segment_col: str = "recency_score") -> DataFrame:
-    return ml.segment_churn_rate(_flagged(spark, root), segment_col)
+    """Rows and mean churn flag per segment; rows without a segment form one of their own."""
+    return ml.segment_churn_rate(ml.churn_flag(model_frame(spark, root), keep=(segment_col,)), segment_col)
 
 
 def flag_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.bands import BAND_COUNT, Bands
-from churnmart.functions.calendar import calendar, date_id_of, in_calendar
+from churnmart.functions.calendar import calendar, date_id_of, first_day, in_calendar, order_span
 from churnmart.operators import constraints, merge, refresh, scoring, star
 from churnmart.operators.metrics import latest_activity_date as latest_activity
 from churnmart.plans.defaults import (
@@ -240,29 +240,35 @@ def check_constraints(spark: SparkSession, root: str, warehouse: str | None = No
     return constraints.enforce(report)
 
 
-def dim_date(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
-             end: dt.date = CALENDAR_END) -> DataFrame:
-    return calendar(spark, start, end)
+def dim_date(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The calendar from ``start`` to ``end``; by default the years that hold orders."""
+    first, last = order_span(read_table(spark, root, "sales_orders")) if start is None or end is None else (start, end)
+    return calendar(spark, start or first, end or last)
 
 
-def list_dates(spark: SparkSession, root: str) -> DataFrame:
-    return dim_date(spark, root).orderBy(F.col("date_id").desc())
+def list_dates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The calendar, newest day first; that of a loaded ``warehouse`` if given."""
+    days = _warehouse(spark, warehouse).read("dim_date") if warehouse else dim_date(spark, root)
+    return days.orderBy(F.col("date_id").desc())
 
 
 def dim_customer(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return build_star(spark, root, as_of).table("dim_customer")
 
 
-def list_customers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return dim_customer(spark, root, as_of).orderBy(F.col("customer_id").desc())
+def list_customers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The customer dimension, newest customer first; that of a loaded ``warehouse`` if given."""
+    rows = _warehouse(spark, warehouse).read("dim_customer") if warehouse else dim_customer(spark, root, as_of)
+    return rows.orderBy(F.col("customer_id").desc())
 
 
 def dim_sales_person(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return build_star(spark, root, as_of).table("dim_sales_person")
 
 
-def list_sales_people(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return dim_sales_person(spark, root, as_of)
+def list_sales_people(spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The salesperson dimension; that of a loaded ``warehouse`` if given."""
+    return _warehouse(spark, warehouse).read("dim_sales_person") if warehouse else dim_sales_person(spark, root, as_of)
 
 
 def fact_customer_churn(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -280,8 +286,10 @@ def fact_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, start:
     return build_star(spark, root, as_of, start, end).fact_preview()
 
 
-def list_facts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    fact = build_star(spark, root, as_of).table("fact_customer_churn")
+def list_facts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The order facts, newest first; those of a loaded ``warehouse`` if given."""
+    name = "fact_customer_churn"
+    fact = _warehouse(spark, warehouse).read(name) if warehouse else build_star(spark, root, as_of).table(name)
     return (fact.select("fact_id", "date_id", "customer_id", "sales_order_id", "sales_person_id",
                         "total_due", "churn_ratio", "churn_score")
             .orderBy(F.col("fact_id").desc()))
@@ -289,39 +297,56 @@ def list_facts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFr
 
 # ----------------------------------------------------------------------------- refresh
 
-def refresh_score_bands(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """New limits of the four band tables loaded at the earlier cut-off, ids and scores kept."""
-    before = _previous_star(spark, root)
+def _loaded(spark: SparkSession, root: str, warehouse: str | None, tables: tuple[str, ...]) -> Warehouse:
+    """The given warehouse, or a new one with ``tables`` as a load at the earlier cut-off leaves them."""
+    wh = _warehouse(spark, warehouse)
+    if warehouse is None:
+        before = _previous_star(spark, root)
+        wh.write_many({t: before.table(t) for t in tables}, check=_key_check)
+    return wh
+
+
+def refresh_score_bands(spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Write new limits of the four stored band tables, ids and scores kept; returns them as read back."""
+    wh = _loaded(spark, root, warehouse, tuple(BAND_TABLES))
     fresh = build_star(spark, root, as_of)
-    parts = []
-    for table in BAND_TABLES:
-        updated = refresh.refresh_band_limits(before.table(table), fresh.table(table))
-        parts.append(updated.select(F.lit(BAND_NAMES[table]).alias("band"), "score",
-                                    F.col("lower_limit").cast(SPEND_LIMIT).alias("lower_limit"),
-                                    F.col("upper_limit").cast(SPEND_LIMIT).alias("upper_limit")))
-    return reduce(DataFrame.unionByName, parts)
+    wh.write_many({t: refresh.refresh_band_limits(wh.read(t), fresh.table(t)) for t in BAND_TABLES}, check=_key_check)
+    return reduce(DataFrame.unionByName, [
+        wh.read(t).select(F.lit(BAND_NAMES[t]).alias("band"), "score", F.col("lower_limit").cast(SPEND_LIMIT).alias("lower_limit"),
+                          F.col("upper_limit").cast(SPEND_LIMIT).alias("upper_limit")) for t in BAND_TABLES])
 
 
-def refresh_churn_ratio_grid(spark: SparkSession, root: str) -> DataFrame:
-    target = scoring.churn_ratio_grid(spark)
-    return refresh.refresh_ratio_grid(target, scoring.churn_ratio_grid(spark))
+def refresh_churn_ratio_grid(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write new ratios of the stored grid, from the stored band tables; returns it as read back."""
+    wh = _loaded(spark, root, warehouse, (*BAND_TABLES, "dim_churn_ratio"))
+    bands = ("dim_total_freq_score", "dim_recency_score", "dim_total_spent_score", "dim_sales_person_freq_score")
+    fresh = scoring.churn_ratio_grid(spark, [wh.read(t) for t in bands])
+    wh.write("dim_churn_ratio", refresh.refresh_ratio_grid(wh.read("dim_churn_ratio"), fresh),
+             check=_table_key_check("dim_churn_ratio"))
+    return wh.read("dim_churn_ratio")
 
 
-def refresh_churn_score_bands(spark: SparkSession, root: str, quantiles: int = 10, levels: int = 5) -> DataFrame:
-    target = scoring.churn_score_bands(scoring.churn_ratio_grid(spark))
-    fresh = scoring.churn_score_bands(scoring.churn_ratio_grid(spark), quantiles, levels)
-    return refresh.refresh_churn_bands(target, fresh)
+def refresh_churn_score_bands(spark: SparkSession, root: str, quantiles: int = 10, levels: int = 5,
+                              warehouse: str | None = None) -> DataFrame:
+    """Write new limits and levels of the stored churn bands, from the stored grid; returns them as read back."""
+    wh = _loaded(spark, root, warehouse, ("dim_churn_ratio", "dim_churn_score"))
+    fresh = scoring.churn_score_bands(wh.read("dim_churn_ratio"), quantiles, levels)
+    wh.write("dim_churn_score", refresh.refresh_churn_bands(wh.read("dim_churn_score"), fresh),
+             check=_table_key_check("dim_churn_score"))
+    return wh.read("dim_churn_score").select("churn_score", "lower_limit", "upper_limit", "churn_level")
 
 
 def _latest_activity(spark: SparkSession, root: str):
     return latest_activity(read_table(spark, root, "sales_orders")).first()["latest"]
 
 
-def extend_dim_date(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
-                    end: dt.date = PREVIOUS_CALENDAR_END) -> DataFrame:
-    """The calendar [start, end] with the days through the latest activity's year appended."""
-    target = calendar(spark, start, end)
-    return target.unionByName(refresh.extend_dim_date(target, _latest_activity(spark, root)))
+def extend_dim_date(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append the days through the latest activity's year to the stored calendar; returns it as read back."""
+    wh = _loaded(spark, root, warehouse, ("dim_date",))
+    dates = wh.read("dim_date")
+    wh.write("dim_date", dates.unionByName(refresh.extend_dim_date(dates, _latest_activity(spark, root))),
+             check=_table_key_check("dim_date"))
+    return wh.read("dim_date")
 
 
 CUSTOMER_COMPARE = ("first_name", "middle_name", "last_name", "current_recency", "current_recency_score",
@@ -331,19 +356,23 @@ REP_COMPARE = ("first_name", "middle_name", "last_name", "current_sales_person_f
                "current_sales_person_frequency_score")
 
 
-def merge_dim_customer(spark: SparkSession, root: str, null_safe: bool = False) -> DataFrame:
-    """Type-1 upsert of the customer dimension from the earlier cut-off to now."""
-    target = _previous_star(spark, root).table("dim_customer")
+def merge_dim_customer(spark: SparkSession, root: str, null_safe: bool = False, warehouse: str | None = None) -> DataFrame:
+    """Type-1 upsert of the stored customer dimension; returns it as read back."""
+    wh = _loaded(spark, root, warehouse, ("dim_customer",))
     source = build_star(spark, root).table("dim_customer")
-    return merge.type1_merge(target, source, ["customer_id"], CUSTOMER_COMPARE, null_safe)
+    wh.write("dim_customer", merge.type1_merge(wh.read("dim_customer"), source, ["customer_id"], CUSTOMER_COMPARE, null_safe),
+             check=_table_key_check("dim_customer"))
+    return wh.read("dim_customer")
 
 
-def merge_dim_sales_person(spark: SparkSession, root: str, null_safe: bool = False) -> DataFrame:
-    """Type-1 upsert of the rep dimension on (rep, customer)."""
-    target = _previous_star(spark, root).table("dim_sales_person")
+def merge_dim_sales_person(spark: SparkSession, root: str, null_safe: bool = False,
+                           warehouse: str | None = None) -> DataFrame:
+    """Type-1 upsert of the stored rep dimension on (rep, customer); returns it as read back."""
+    wh = _loaded(spark, root, warehouse, ("dim_sales_person",))
     source = build_star(spark, root).table("dim_sales_person")
-    merged = merge.type1_merge(target, source, ["sales_person_id", "customer_id"], REP_COMPARE, null_safe)
-    return merged.select("sales_person_id", "customer_id", *REP_COMPARE)
+    merged = merge.type1_merge(wh.read("dim_sales_person"), source, ["sales_person_id", "customer_id"], REP_COMPARE, null_safe)
+    wh.write("dim_sales_person", merged, check=_table_key_check("dim_sales_person"))
+    return wh.read("dim_sales_person").select("sales_person_id", "customer_id", *REP_COMPARE)
 
 
 def _fresh_rows(build: StarBuild, start: dt.date, end: dt.date | None) -> DataFrame:
@@ -367,33 +396,40 @@ def update_changed_facts(spark: SparkSession, root: str, compare_rounded: bool =
     return refresh.update_changed_facts(fact, fresh, compare_rounded)
 
 
-def append_new_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Facts for current orders missing from the fact loaded at the earlier cut-off.
+def append_new_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append current orders that the stored fact lacks; returns the appended rows as read back.
 
-    Ids continue after the loaded maximum in order-id order; orders outside
-    the loaded calendar get no date id.
+    The stored calendar is extended first. Ids continue after the loaded
+    maximum in order-id order; orders outside the calendar get no date id.
     """
-    fact = _previous_star(spark, root).table("fact_customer_churn")
-    fresh = build_star(spark, root)
-    rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, CALENDAR_START, None)
-    new = refresh.append_new_facts(fact, rows, CALENDAR_START, PREVIOUS_CALENDAR_END)
-    return new.select("fact_id", "sales_order_id", "customer_id", "date_id")
+    wh = _loaded(spark, root, warehouse, ("dim_date", "fact_customer_churn"))
+    dates = extend_dim_date(spark, root, wh.root)
+    start, last = first_day(dates), dates.agg(F.max("date_id")).first()[0]
+    start = start or CALENDAR_START
+    fact, fresh = wh.read("fact_customer_churn"), build_star(spark, root)
+    loaded = fact.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
+    rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)
+    new = refresh.append_new_facts(fact, rows, start, start + dt.timedelta(days=(last or 0) - 1))
+    wh.write("fact_customer_churn", fact.unionByName(new), check=_table_key_check("fact_customer_churn"))
+    return wh.read("fact_customer_churn").filter(F.col("fact_id") > loaded).select(
+        "fact_id", "sales_order_id", "customer_id", "date_id")
 
 
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = None,
                       as_of: dt.date = AS_OF, compare_rounded: bool = False,
-                      null_safe: bool = False, load_previous: bool = True) -> DataFrame:
+                      null_safe: bool = False, load_previous: bool | None = None) -> DataFrame:
     """Bring a loaded warehouse up to date with the sources.
 
-    With ``load_previous`` the warehouse is first loaded from the orders
-    before the earlier cut-off, as a stand-in for yesterday's load. Then, in
+    A given ``warehouse`` is refreshed as it stands. Without one, a new
+    warehouse is first loaded from the orders before the earlier cut-off, as a
+    stand-in for yesterday's load; ``load_previous`` overrides either. Then, in
     order: band limits, ratio grid and churn bands are updated by key; the
     calendar is extended; both dimensions are merged; changed facts are
     rewritten and new ones appended. Every table gets a new committed
     version; returns each table's row count after the refresh.
     """
     wh = _warehouse(spark, warehouse)
-    if load_previous:
+    if load_previous if load_previous is not None else warehouse is None:
         load_star(_previous_star(spark, root), wh)
     fresh = build_star(spark, root, as_of)
     counts: dict[str, int] = {}
@@ -415,8 +451,9 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
     updated["dim_sales_person"] = merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
                                                     ["sales_person_id", "customer_id"], REP_COMPARE, null_safe)
     put(updated)
+    # Date ids count from the stored calendar's own first day.
     last_id = wh.read("dim_date").agg(F.max("date_id")).first()[0]
-    start = CALENDAR_START
+    start = first_day(wh.read("dim_date")) or CALENDAR_START
     end = start + dt.timedelta(days=int(last_id) - 1) if last_id is not None else None
     # The fresh fact rows are built once: those with a date id may update facts, all may be appended.
     rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)

@@ -24,13 +24,13 @@ def test_exact_rank_matches_sort_for_any_partitioning(spark):
     expected = {key: pos + 1 for pos, key in enumerate(sorted(rows))}
     for parts in (1, 7):
         df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
-        got = exact_rank(df, ["a", "b"], rows_per_range=60).collect()
+        got = exact_rank(df, ["a", "b"], ranges=40).collect()
         assert {(r["a"], r["b"]): r["rank"] for r in got} == expected
 
 
 def test_exact_rank_start_offset(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "k int")
-    assert sorted(r["rank"] for r in exact_rank(df, ["k"], start=101, rows_per_range=3).collect()) == \
+    assert sorted(r["rank"] for r in exact_rank(df, ["k"], start=101, ranges=2000).collect()) == \
         list(range(101, 111))
 
 

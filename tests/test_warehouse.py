@@ -1,5 +1,6 @@
 """Load and refresh laws of the warehouse jobs on the sf0.01 tables."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ def test_full_load_counts_and_rerun(spark, sf001):
 
 def test_refresh_twice_changes_nothing(spark, sf001):
     root = tempfile.mkdtemp(prefix="wh-")
-    warehouse.refresh_warehouse(spark, sf001, root)
+    warehouse.refresh_warehouse(spark, sf001, root, load_previous=True)
     wh = Warehouse(spark, root, WAREHOUSE_SCHEMAS)
     once = {t: _rows(wh.read(t)) for t in warehouse.LOAD_ORDER}
-    warehouse.refresh_warehouse(spark, sf001, root, load_previous=False)
+    warehouse.refresh_warehouse(spark, sf001, root)
     for t in warehouse.LOAD_ORDER:
         assert_same_rows(_rows(wh.read(t)), once[t], t)
     fact = wh.read("fact_customer_churn")
@@ -48,7 +49,44 @@ def test_appended_facts_follow_the_loaded_maximum(spark, sf001):
     new = warehouse.append_new_facts(spark, sf001).orderBy("sales_order_id").collect()
     ids = [r["fact_id"] for r in new]
     assert ids == sorted(ids) and ids == list(range(ids[0], ids[0] + len(ids)))
-    assert any(r["date_id"] is None for r in new)
+    assert any(r["date_id"] is not None and r["date_id"] > 1826 for r in new)
+
+
+def test_refresh_keeps_the_stored_calendar_start(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.full_load(spark, sf001, root, start=dt.date(2018, 1, 1))
+    wh = Warehouse(spark, root, WAREHOUSE_SCHEMAS)
+    before = {r["sales_order_id"]: r["date_id"] for r in wh.read("fact_customer_churn").collect()}
+    warehouse.refresh_warehouse(spark, sf001, root)
+    after = {r["sales_order_id"]: r["date_id"] for r in wh.read("fact_customer_churn").collect()}
+    assert before and all(after[order] == day for order, day in before.items())
+
+
+def test_single_refresh_steps_write_the_stored_tables(spark, sf001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.full_load(spark, sf001, root)
+    wh = Warehouse(spark, root, WAREHOUSE_SCHEMAS)
+    for step, table in ((warehouse.refresh_score_bands, "dim_recency_score"), (warehouse.merge_dim_customer, "dim_customer"),
+                        (warehouse.refresh_churn_ratio_grid, "dim_churn_ratio")):
+        rows = _rows(wh.read(table))
+        step(spark, sf001, warehouse=root)
+        assert wh.versions(table) == [1, 2]
+        assert_same_rows(_rows(wh.read(table)), rows, table)
+    assert warehouse.list_facts(spark, "/no/such/folder", warehouse=root).count() == wh.read("fact_customer_churn").count()
+
+
+def test_purge_keeps_all_versions_of_lower_ids(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/sales_orders.parquet")
+    cut = orders.agg(F.min("sales_order_id")).first()[0] + 50
+    assert feed.purge_orders(spark, sf001, cut).count() == orders.filter(F.col("sales_order_id") < cut).count()
+
+
+def test_generated_orders_have_no_gaps(spark, sf001):
+    root = tempfile.mkdtemp(prefix="orders-") + "/sales_orders"
+    assert feed.sample_order_batch(spark, sf001, n=60, target=root).count() == 60
+    written = spark.read.parquet(root)
+    for column in ("territory_id", "bill_to_address_id", "ship_to_address_id", "rowguid"):
+        assert written.filter(F.col(column).isNull()).count() == 0
 
 
 def test_ingest_laws(spark, odd):
