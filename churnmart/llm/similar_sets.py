@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from churnmart.llm.components import connected_components
 from churnmart.llm.frames import add_columns, read_table, spread_lookup
@@ -25,6 +26,8 @@ LEAST_COMMON = 32
 LIST_ROWS, BLOCK_SETS = 50_000, 2_000
 #: Shingles of one group that are held in memory at once.
 BLOCK_SHINGLES = 1_000_000
+#: Whole sets that a task passes on at once.
+SETS_A_BATCH = 500
 PIVOTS = 16
 
 
@@ -219,13 +222,19 @@ def exact_links(names: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
 
 
 def _verified(grouped: DataFrame, percent: int) -> DataFrame:
-    """Exact links within each group (cluster, part, piece) of sets."""
+    """Exact links within each group (cluster, band, part, piece) of sets."""
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("name").sort_values("name")
         a, b = exact_links(rows.name.to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["elements"]], percent)
         return pd.DataFrame({"a": a, "b": b})
 
-    return grouped.groupBy("cluster", "part", "piece").applyInPandas(linked, "a long, b long")
+    return grouped.select("cluster", "band", "part", "piece", "name", "elements").groupBy(
+        "cluster", "band", "part", "piece").applyInPandas(linked, "a long, b long")
+
+
+def size_band(n: Column, percent: int) -> Column:
+    """Sets that overlap enough are of the same band of sizes or of two neighbouring ones."""
+    return F.floor(F.log(n) / (math.log(100 / percent) + 0.001))
 
 
 def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
@@ -234,32 +243,36 @@ def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
     ``members`` has cluster, name and elements. A cluster of more than
     BLOCK_SETS sets or BLOCK_SHINGLES shingles is dealt over parts that share a few pivots; nearly all
     sets of a large cluster hang together through those. The sets that do not
-    are then compared with every part.
+    are then compared with all sets of the cluster that are of similar size.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.octet_length("elements") / 8) / BLOCK_SHINGLES)).cast("int")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    dealt_to = lambda parts, seed: F.pmod(F.xxhash64("name", F.lit(seed)), parts).cast("int")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    members = members.withColumn("n", F.octet_length("elements") / 8)
     sizes = members.groupBy("cluster").agg(blocks.alias("parts"))
-    dealt = materialize(members.join(sizes, "cluster").withColumn(
-        "part", F.pmod(F.xxhash64("name"), "parts").cast("int")).withColumn("piece", F.lit(0)), "clusters")
+    dealt = materialize(members.join(sizes, "cluster").withColumns({
+        "band": F.lit(0).cast("long"), "part": dealt_to("parts", 0), "piece": F.lit(0)}), "clusters")
     large = dealt.where("parts > 1")
     chosen = large.groupBy("cluster", F.pmod("name", F.lit(PIVOTS)).alias("p")).agg(F.min("name").alias("name"))
-    pivots = large.join(chosen.select("name"), "name", "semi")
-    to_all = lambda rows: rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    links = materialize(_verified(dealt.unionByName(to_all(pivots)), percent), "set-links")
+    pivots = large.join(chosen.select("name"), "name", "semi").withColumn("part", each("parts"))
+    links = materialize(_verified(dealt.unionByName(pivots), percent), "set-links")
     if large.isEmpty():
         return links
     found = connected_components(links)
-    placed = large.select("cluster", "name", "elements").join(found, large["name"] == found["node"], "left").withColumn(
+    large = large.select("cluster", "name", "elements", "n", size_band(F.col("n"), percent).alias("band"))
+    placed = large.drop("elements").join(found, large["name"] == found["node"], "left").withColumn(
         "component", F.coalesce("component", "name"))
-    parts = placed.groupBy("cluster", "component").count()
-    main = parts.groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
-    apart = placed.join(main, "cluster").where("component != main").select("cluster", "name", "elements")
-    pieces = apart.groupBy("cluster").agg(blocks.alias("pieces"))
-    apart = materialize(apart.select("cluster", "name").join(pieces, "cluster"), "apart")
-    wide = large.drop("piece").join(pieces, "cluster").withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
-    others = to_all(large.drop("piece").join(apart.drop("cluster"), "name")).withColumn(
-        "piece", F.pmod(F.xxhash64("name", F.lit(1)), "pieces").cast("int")).drop("pieces")
-    return links.unionByName(_verified(wide.unionByName(others), percent))
+    main = placed.groupBy("cluster", "component").count().groupBy("cluster").agg(
+        F.max_by("component", "count").alias("main"))
+    apart = materialize(placed.join(main, "cluster").where("component != main").select(
+        "cluster", "name", "n", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")), "apart")
+    grid = materialize(apart.groupBy("cluster", "band").agg(blocks.alias("pieces")).join(
+        large.groupBy("cluster", "band").agg(blocks.alias("parts")), ["cluster", "band"]), "set-blocks")
+    all_sets = large.join(grid, ["cluster", "band"]).withColumn("part", dealt_to("parts", 0)).withColumn(
+        "piece", each("pieces"))
+    others = apart.drop("n").join(grid, ["cluster", "band"]).join(large.select("name", "elements"), "name").withColumn(
+        "piece", dealt_to("pieces", 1)).withColumn("part", each("parts"))
+    return links.unionByName(_verified(all_sets.drop("n").unionByName(others), percent))
 
 
 def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -283,9 +296,11 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_name(s), s.tobytes()) for s in document_sets(batch.column(0), size) if len(s)]
-            names, elements = zip(*found) if found else ((), ())
-            yield pa.record_batch([pa.array(names, pa.int64()), pa.array(elements, pa.binary())], ["name", "elements"])
+            for start in range(0, batch.num_rows, SETS_A_BATCH):
+                texts = batch.column(0).slice(start, SETS_A_BATCH)
+                found = [(_name(s), s.tobytes()) for s in document_sets(texts, size) if len(s)]
+                names, elements = zip(*found) if found else ((), ())
+                yield pa.record_batch([pa.array(names, pa.int64()), pa.array(elements, pa.binary())], ["name", "elements"])
 
     no_id = F.lit(-1 << 63)
     wanted = clusters.select(F.coalesce("first_doc", no_id).alias("_doc")).distinct()
