@@ -237,21 +237,23 @@ def size_band(n: Column, percent: int) -> Column:
     return F.floor(F.log(n) / (math.log(100 / percent) + 0.001))
 
 
-def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
+def verify_clusters(clusters: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Exact links that connect what overlaps enough within each cluster of candidates.
 
-    ``members`` has cluster, name and elements. A cluster of more than
-    BLOCK_SETS sets or BLOCK_SHINGLES shingles is dealt over parts that share a few pivots; nearly all
-    sets of a large cluster hang together through those. The sets that do not
-    are then compared with all sets of the cluster that are of similar size.
+    ``clusters`` has cluster, name and n, ``members`` the elements of each
+    name. A cluster of more than BLOCK_SETS sets or BLOCK_SHINGLES shingles is
+    dealt over parts that share a few pivots; nearly all sets of a large
+    cluster hang together through those. The sets that do not are then
+    compared with all sets of the cluster that are of similar size. Elements
+    are joined by name alone, so a large cluster never meets in one task.
     """
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     dealt_to = lambda parts, seed: F.pmod(F.xxhash64("name", F.lit(seed)), parts).cast("int")
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    members = members.withColumn("n", F.octet_length("elements") / 8)
-    sizes = members.groupBy("cluster").agg(blocks.alias("parts"))
-    dealt = materialize(members.join(sizes, "cluster").withColumns({
-        "band": F.lit(0).cast("long"), "part": dealt_to("parts", 0), "piece": F.lit(0)}), "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("sets"), blocks.alias("parts"))
+    named = spread_lookup(clusters.select("cluster", "name", "n"), sizes, "cluster", "sets", clusters.count())
+    dealt = materialize(named.withColumns({
+        "band": F.lit(0).cast("long"), "part": dealt_to("parts", 0), "piece": F.lit(0)}).join(members, "name"), "clusters")
     large = dealt.where("parts > 1")
     chosen = large.groupBy("cluster", F.pmod("name", F.lit(PIVOTS)).alias("p")).agg(F.min("name").alias("name"))
     pivots = large.join(chosen.select("name"), "name", "semi").withColumn("part", each("parts"))
@@ -259,20 +261,21 @@ def verify_clusters(members: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return links
     found = connected_components(links)
-    large = large.select("cluster", "name", "elements", "n", size_band(F.col("n"), percent).alias("band"))
-    placed = large.drop("elements").join(found, large["name"] == found["node"], "left").withColumn(
+    named = large.select("cluster", "name", "n", size_band(F.col("n"), percent).alias("band"))
+    placed = named.join(found, named["name"] == found["node"], "left").withColumn(
         "component", F.coalesce("component", "name"))
     main = placed.groupBy("cluster", "component").count().groupBy("cluster").agg(
         F.max_by("component", "count").alias("main"))
     apart = materialize(placed.join(main, "cluster").where("component != main").select(
         "cluster", "name", "n", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")), "apart")
     grid = materialize(apart.groupBy("cluster", "band").agg(blocks.alias("pieces")).join(
-        large.groupBy("cluster", "band").agg(blocks.alias("parts")), ["cluster", "band"]), "set-blocks")
-    all_sets = large.join(grid, ["cluster", "band"]).withColumn("part", dealt_to("parts", 0)).withColumn(
+        named.groupBy("cluster", "band").agg(blocks.alias("parts")), ["cluster", "band"]), "set-blocks")
+    every = named.join(grid, ["cluster", "band"]).withColumn("part", dealt_to("parts", 0)).withColumn(
         "piece", each("pieces"))
-    others = apart.drop("n").join(grid, ["cluster", "band"]).join(large.select("name", "elements"), "name").withColumn(
-        "piece", dealt_to("pieces", 1)).withColumn("part", each("parts"))
-    return links.unionByName(_verified(all_sets.drop("n").unionByName(others), percent))
+    others = apart.join(grid, ["cluster", "band"]).withColumn("piece", dealt_to("pieces", 1)).withColumn(
+        "part", each("parts"))
+    compared = every.drop("pieces", "parts").unionByName(others.drop("pieces", "parts"))
+    return links.unionByName(_verified(compared.join(large.select("name", "elements"), "name"), percent))
 
 
 def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -292,7 +295,7 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
         F.first("prefix").alias("prefix"), F.first("parity").alias("parity")), "sets")
     clusters = connected_components(candidate_links(sets, percent)).select(
         F.col("node").alias("name"), F.col("component").alias("cluster"))
-    clusters = materialize(clusters.join(sets.select("name", "first_doc"), "name"), "candidates")
+    clusters = materialize(clusters.join(sets.select("name", "first_doc", "n"), "name"), "candidates")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,10 +308,9 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     no_id = F.lit(-1 << 63)
     wanted = clusters.select(F.coalesce("first_doc", no_id).alias("_doc")).distinct()
     texts = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), no_id)).join(wanted, "_doc", "semi")
-    members = texts.select("text").mapInArrow(with_sets, "name long, elements binary").join(
-        clusters.select("name", "cluster"), "name").groupBy("name").agg(
-        F.first("cluster").alias("cluster"), F.first("elements").alias("elements"))
-    found = materialize(connected_components(verify_clusters(members, percent)), "components")
+    members = texts.select("text").mapInArrow(with_sets, "name long, elements binary").groupBy("name").agg(
+        F.first("elements").alias("elements"))
+    found = materialize(connected_components(verify_clusters(clusters, members, percent)), "components")
     named = sets.select("name", "copies", "first_doc").join(found, F.col("name") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "name"))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
