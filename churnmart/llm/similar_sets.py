@@ -29,6 +29,10 @@ BLOCK_SHINGLES = 1_000_000
 #: Whole sets that a task passes on at once.
 SETS_A_BATCH = 500
 PIVOTS = 16
+#: From about this size on, single shingles and bucket counts no longer tell sets apart, and sections are indexed instead.
+LONG_SET = 1_000
+#: Buckets of hash values whose shingles are counted, modulo 256, for each set.
+BUCKETS = 32
 
 
 def document_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -44,6 +48,34 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1 if n else 0
 
 
+def _band_width(percent: int) -> float:
+    return math.log(100 / percent) + 0.001
+
+
+def _band(n: int, percent: int) -> int:
+    """Sets that overlap enough are of the same band of sizes or of two neighbouring ones."""
+    return int(math.log(max(n, 1)) // _band_width(percent))
+
+
+def is_long(n: int, percent: int) -> bool:
+    return _band(n, percent) >= _band(LONG_SET, percent)
+
+
+def sections(s: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """Hashes of the sections that the range of hash values is cut into for sets of ``band`` and the next band.
+
+    There is one section more than places in which two such sets that overlap
+    enough can differ, so they have at least one whole section in common.
+    Unrelated sets have none.
+    """
+    largest = math.exp((band + 1) * _band_width(percent)) * (1 + 100 / percent)
+    count = int(largest * (100 - percent) / (100 + percent)) + 2
+    section = ((s >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    cuts = np.searchsorted(section, np.arange(count + 1, dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(mix(s), dtype=np.uint64))
+    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
+
+
 def _name(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0])
 
@@ -53,11 +85,13 @@ def common_shingles(docs: DataFrame, size: int, percent: int) -> tuple[np.ndarra
 
     Counted over all documents, in the part of each that its lowest hashes
     make up. They go last in the order of shingles, so index lists stay short
-    where many documents share a passage.
+    where many documents share a passage. Long sets are indexed by sections,
+    so they are not counted.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [s[:prefix_length(len(s), percent)] for s in document_sets(batch.column(0), size)]
+            parts = [s[:prefix_length(len(s), percent)] for s in document_sets(batch.column(0), size)
+                     if not is_long(len(s), percent)]
             keys, times = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.empty(0, np.uint64),) * 2
             yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(times.astype(np.int64))], ["k", "c"])
 
@@ -69,45 +103,64 @@ def common_shingles(docs: DataFrame, size: int, percent: int) -> tuple[np.ndarra
 
 
 def sketch_documents(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
-    """doc_id, the name and size of its set, its first shingles and a 256-bit parity map of the set."""
+    """doc_id, the name and size of its set, what it is indexed by, and how many shingles each bucket has.
+
+    A set is indexed by its first shingles. A long one is indexed by its
+    sections instead, as its own size band and the band below cut them; below
+    the lowest such band, that means by first shingles. Only sets up to that
+    lowest band have bucket counts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, levels = shared.value
-        index = HashIndex(keys)
+        index, lowest_long = HashIndex(keys), _band(LONG_SET, percent)
+
+        def first_shingles(s: np.ndarray) -> np.ndarray:
+            at = index.find(s)
+            order = np.where(at >= 0, levels[at], 0) if len(keys) else np.zeros(len(s), np.uint64)
+            return s[np.argsort(order, kind="stable")][:prefix_length(len(s), percent)]
+
+        def long_tokens(s: np.ndarray) -> np.ndarray:
+            band = _band(len(s), percent)
+            return np.concatenate([first_shingles(s) if band == lowest_long else sections(s, band - 1, percent),
+                                   sections(s, band, percent)])
+
         for batch in batches:
             names, sizes, prefixes, maps = [], [], [], []
             for s in document_sets(batch.column(1), size):
-                at = index.find(s)
-                order = np.where(at >= 0, levels[at], 0) if len(keys) else np.zeros(len(s), np.uint64)
-                first = s[np.argsort(order, kind="stable")][:prefix_length(len(s), percent)]
-                bits = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+                long = is_long(len(s), percent)
+                first = long_tokens(s) if long else first_shingles(s)
+                counts = np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=BUCKETS)
                 names.append(_name(s) if len(s) else None)
                 sizes.append(len(s))
                 prefixes.append(first.view(np.int64))
-                maps.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                maps.append(counts.astype(np.uint8).tobytes() if _band(len(s), percent) <= lowest_long else None)
             yield pa.record_batch([batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
                                    pa.array(prefixes, pa.list_(pa.int64())), pa.array(maps, pa.binary())],
-                                  ["doc_id", "name", "n", "prefix", "parity"])
+                                  ["doc_id", "name", "n", "prefix", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, name long, n long, prefix array<long>, parity binary")
+        sketched, "doc_id long, name long, n long, prefix array<long>, buckets binary")
 
 
-def may_match(n: np.ndarray, at: np.ndarray, parity: np.ndarray, a, b, percent: int) -> np.ndarray:
+def may_match(n: np.ndarray, at: np.ndarray, buckets: np.ndarray, a, b, percent: int) -> np.ndarray:
     """Whether entries a and b of an index list can belong to sets that overlap enough.
 
     By size, by how much of both sets is left from the shared shingle on, and by
-    the parity maps: sets that differ in d shingles differ in at most d bits.
+    the bucket counts, unless one has none (``at`` is -1): sets that differ in d
+    shingles have counts that differ by at most d in all.
     """
     total = n[a] + n[b]
     need = -(-total * percent // (100 + percent))
     left = np.minimum(n[a] - at[a], n[b] - at[b])
-    differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=-1, dtype=np.int64)
-    return (np.minimum(n[a], n[b]) >= need) & (left >= need) & (differ <= total - 2 * need)
+    apart = buckets[a] - buckets[b]
+    differ = np.minimum(apart, -apart).sum(axis=-1, dtype=np.int64)
+    uncounted = (at[a] < 0) | (at[b] < 0)
+    return (np.minimum(n[a], n[b]) >= need) & (left >= need) & (uncounted | (differ <= total - 2 * need))
 
 
-def _list_links(token, name, n, at, parity, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _list_links(token, name, n, at, buckets, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect, within each list, all entries that may match; rows by token, then n."""
     cuts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     lengths = np.diff(np.append(cuts, len(token)))
@@ -120,7 +173,7 @@ def _list_links(token, name, n, at, parity, percent: int) -> list[tuple[np.ndarr
         # Lists go by size: once the next entry is too large, all later ones are and the rest is skipped.
         rows = rows[(left[rows] >= step)]
         rows = rows[n[rows] * 100 >= n[rows + step] * percent]
-        good = rows[may_match(n, at, parity, rows, rows + step, percent)] if len(rows) else rows
+        good = rows[may_match(n, at, buckets, rows, rows + step, percent)] if len(rows) else rows
         links.append((name[good], name[good + step]))
         step += 1
     for cut, length in zip(cuts[lengths > 32], lengths[lengths > 32]):
@@ -133,7 +186,7 @@ def _list_links(token, name, n, at, parity, percent: int) -> list[tuple[np.ndarr
                 low = np.searchsorted(sizes, -(-sizes[a] * percent // 100))
                 high = np.searchsorted(sizes, sizes[a] * 100 // percent, "right")
                 near = low + np.flatnonzero(free[low:high])
-                near = near[may_match(n, at, parity, cut + a, cut + near, percent)] if len(near) else near
+                near = near[may_match(n, at, buckets, cut + a, cut + near, percent)] if len(near) else near
                 free[near] = False
                 queue.extend(near.tolist())
                 links.append((np.full(len(near), name[cut + a]), name[cut + near]))
@@ -142,8 +195,11 @@ def _list_links(token, name, n, at, parity, percent: int) -> list[tuple[np.ndarr
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets that may overlap enough, from the index lists of their first shingles."""
-    entries = sets.select("name", "n", "parity", F.posexplode("prefix").alias("at", "token"))
-    dealt = entries.repartition("token").sortWithinPartitions("token", "n").select("token", "name", "n", "at", "parity")
+    entries = sets.select("name", "n", "buckets", F.posexplode("prefix").alias("at", "token")).withColumns({
+        "at": F.when(F.col("buckets").isNull(), -1).when(F.col("at") > F.col("n") - F.ceil(F.col("n") * percent / 100), 0)
+        .otherwise(F.col("at")),  # sections follow the first shingles and have no place among them
+        "buckets": F.coalesce("buckets", F.lit(bytes(BUCKETS)))})
+    dealt = entries.repartition("token").sortWithinPartitions("token", "n").select("token", "name", "n", "at", "buckets")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -154,7 +210,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
                 return
             table = pa.Table.from_batches(held).combine_chunks()
             token, name, n, at = (table.column(i).to_numpy().astype(np.int64) for i in range(4))
-            parity = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint64).reshape(-1, 4)
+            buckets = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(-1, BUCKETS)
             # The last list goes on in the next batch; a very long one is cut, and its parts are tied by one entry.
             cut = len(token) if last else int(np.searchsorted(token, token[-1]))
             if cut == 0:
@@ -163,7 +219,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
             else:
                 tie = []
             if cut:
-                pairs = _list_links(token[:cut], name[:cut], n[:cut], at[:cut], parity[:cut], percent) + tie
+                pairs = _list_links(token[:cut], name[:cut], n[:cut], at[:cut], buckets[:cut], percent) + tie
                 a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
                 both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
                 both = both[:, both[0] != both[1]]
@@ -233,8 +289,8 @@ def _verified(grouped: DataFrame, percent: int) -> DataFrame:
 
 
 def size_band(n: Column, percent: int) -> Column:
-    """Sets that overlap enough are of the same band of sizes or of two neighbouring ones."""
-    return F.floor(F.log(n) / (math.log(100 / percent) + 0.001))
+    """_band as a column."""
+    return F.floor(F.log(n) / _band_width(percent))
 
 
 def verify_clusters(clusters: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -292,7 +348,7 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     rows = materialize(sketch_documents(docs, common_shingles(docs, size, percent), size, percent), "sketches")
     sets = materialize(rows.where("n > 0").groupBy("name").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("prefix").alias("prefix"), F.first("parity").alias("parity")), "sets")
+        F.first("prefix").alias("prefix"), F.first("buckets").alias("buckets")), "sets")
     clusters = connected_components(candidate_links(sets, percent)).select(
         F.col("node").alias("name"), F.col("component").alias("cluster"))
     clusters = materialize(clusters.join(sets.select("name", "first_doc", "n"), "name"), "candidates")

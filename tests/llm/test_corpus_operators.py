@@ -121,6 +121,23 @@ def test_similar_texts_are_grouped_exactly(spark, monkeypatch, block):
     assert sorted(tuple(r) for r in found.collect()) == plain_groups(rows)
 
 
+def test_long_texts_are_grouped_exactly(spark):
+    """Around the size from which sets are indexed by sections, with overlaps on both sides of the limit."""
+    draw, texts = random.Random(9), []
+    for length in (1_200, 1_330, 1_400, 1_480, 1_560, 2_500, 6_000):
+        base = text(draw, length).split()
+        for changes in (0, 0.005, 0.012, 0.016, 0.018, 0.02, 0.03):
+            words = list(base)
+            for at in draw.sample(range(length), int(changes * length)):
+                words[at] = draw.choice(WORDS) + "x"
+            texts.append(" ".join(words))
+        texts += [" ".join(base[:int(length * part)]) for part in (0.895, 0.905, 0.95)]
+        texts.append(" ".join(base[:length // 2] + text(draw, length // 2).split()))
+    rows = list(enumerate(texts))
+    found = similar_sets.join_similar(documents(spark, rows))
+    assert sorted(tuple(r) for r in found.collect()) == plain_groups(rows)
+
+
 def test_components_of_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(chain).collect()}
