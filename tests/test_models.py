@@ -72,3 +72,10 @@ def test_forest_error_and_distributions(spark, sf001):
         row = dens[("churn_pct", point)]
         brute = np.mean(np.exp(-((row["x"] - v) / h) ** 2 / 2)) / (h * math.sqrt(2 * math.pi))
         assert abs(row["density"] - brute) <= 1e-9 * max(1.0, brute)
+
+
+def test_counts_and_spend_are_divided_by_their_maxima(spark):
+    rows = [(1, 4, 50.0), (2, 1, 200.0), (3, None, None)]
+    frame = spark.createDataFrame(rows, "fact_id long, total_frequency int, total_spent double")
+    found = ml.heuristic_churn_probability(ml.max_normalize(frame)).orderBy("fact_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1.0, 0.25, 0.375), (2, 0.25, 1.0, 0.375), (3, 0.0, 0.0, 1.0)]
