@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,159 +10,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnmart.llm.frames import add_columns, read_table
-from churnmart.llm.words import byte_classes, hashed_words, mix
+from churnmart.llm.words import HashIndex, byte_classes, hashed_words, mix, run_hashes
 
 #: A passage is found if its words can be reached with edits of at most this share of the item's words.
 EDIT_SHARE = 0.2
 #: Shorter items are everyday phrases, which prove no leak; they are not searched for.
 LEAST_WORDS = 8
-#: Positions of the walk that must agree for a window to be compared with an item.
-SAMPLED = 4
-#: Share of equal positions in the walks of a passage with one edit in ten to twelve words, as measured.
-AGREEMENT = 0.8
-TARGET_RECALL = 0.95
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
+#: Words around possible passages that are looked at at once.
+WORDS_A_STEP = 1 << 20
 FOUND = "array<struct<item_id: bigint, edits: int, first_word: int>>"
 
 
-def repeats_for(recall: float, agreement: float = AGREEMENT, sampled: int = SAMPLED) -> int:
-    """How often to sample so that a passage collides at least once with probability ``recall``."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - agreement ** sampled)))
+def _ranges(low: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` on, ``length`` of them, one range after the other."""
+    return np.repeat(low - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
-class Walk:
-    """A random walk over words: it writes down the word it stands on and then stays or goes on to the next.
-
-    Which of the two depends on the word and on the step alone, so two texts
-    that differ by an edit soon stand on the same words again, and their
-    edit distance becomes the number of steps at which they differ.
-    """
-
-    def __init__(self, words: np.ndarray, seed: int) -> None:
-        self.words, self.seed, self.block, self.bits = words, seed, -1, words
-
-    def advance(self, at: np.ndarray, low: int, high: int) -> np.ndarray:
-        """Positions at step ``high`` of the walks that stand on ``at`` at step ``low``."""
-        last = len(self.words) - 1
-        for step in range(low, high):
-            if step // 64 != self.block:
-                self.block = step // 64
-                self.bits = mix(self.words + np.uint64(self.seed * 7919 + self.block + 1))
-            at = at + ((self.bits[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(at.dtype)
-            np.minimum(at, last, out=at)
-        return at
+def _owned(items: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words + mix(items.astype(np.uint64)))
 
 
 @dataclass
-class Sample:
-    """One bit sample for items of similar length: the steps looked at and what the items have there."""
+class Pieces:
+    """Pieces of items that have the same number of words: their hashes in order, and where they stand."""
 
-    seed: int
-    steps: list[int]
-    filters: list[np.ndarray]
+    there: np.ndarray
     keys: np.ndarray
     items: np.ndarray
-
-
-def _combined(seen: list[np.ndarray]) -> np.ndarray:
-    key = np.zeros(len(seen[0]), np.uint64)
-    for words in seen:
-        key = mix(key * np.uint64(31) + words)
-    return key
+    offsets: np.ndarray
 
 
 @dataclass
 class PassageIndex:
-    """Items of a benchmark, and samples of their walks for each group of similar lengths."""
+    """Items of a benchmark, cut into pieces by which they are found.
+
+    An item is cut into one piece more than edits are allowed in it. An edit
+    changes one piece at most, so every passage within the limit has a whole
+    piece of its item, wherever the edits are.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
-    samples: list[Sample]
+    most: np.ndarray
+    pieces: dict[int, Pieces]
+    owned: HashIndex
 
     @classmethod
-    def build(cls, ids: list[int], words: list[np.ndarray], repeats: int) -> PassageIndex:
-        samples, sizes = [], np.array([len(w) for w in words])
-        for level in np.unique(np.log2(np.maximum(sizes, 1)).astype(int)):
-            chosen = np.flatnonzero(np.log2(np.maximum(sizes, 1)).astype(int) == level)
-            text = np.concatenate([words[i] for i in chosen])
-            starts = np.cumsum([0, *sizes[chosen][:-1]])
-            length = int(sizes[chosen].min())  # in so many steps, no walk leaves its item
-            for seed in range(repeats):
-                draw = np.random.default_rng(seed)
-                part = length / SAMPLED
-                steps = [int(part * i + draw.integers(max(1, int(part)))) for i in range(SAMPLED)]
-                steps[0] //= 2
-                walk, at, seen, filters, before = Walk(text, seed), starts, [], [], 0
-                for step in steps:
-                    at, before = walk.advance(at, before, step), step
-                    seen.append(text[at])
-                    there = np.zeros(1 << 16, bool)
-                    there[_combined(seen) >> np.uint64(48)] = True
-                    filters.append(there)
-                keys = _combined(seen)
-                order = np.argsort(keys)
-                samples.append(Sample(seed, steps, filters, keys[order], chosen[order]))
-        return cls(ids, words, samples)
-
-    def collisions(self, words: np.ndarray) -> np.ndarray:
-        """(first word, item) of each window of ``words`` whose sampled steps are those of an item."""
-        found = [np.empty((0, 2), np.int64)]
-        for seed in {s.seed for s in self.samples}:
-            walk = Walk(words, seed)
-            for sample in (s for s in self.samples if s.seed == seed):
-                start = at = np.arange(len(words), dtype=np.int32)
-                seen, before = [], 0
-                for step, there in zip(sample.steps, sample.filters):
-                    at, before = walk.advance(at, before, step), step
-                    seen.append(words[at])
-                    # Windows that agree with no item so far need not be walked to their end.
-                    good = there[_combined(seen) >> np.uint64(48)]
-                    start, at, seen = start[good], at[good], [s[good] for s in seen]
-                key = _combined(seen)
-                low, high = np.searchsorted(sample.keys, key), np.searchsorted(sample.keys, key, "right")
-                many = high - low
-                place = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                found.append(np.stack([np.repeat(start, many).astype(np.int64), sample.items[place]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def search(self, column: pa.Array, edit_share: float) -> list[list[dict]]:
+    def build(cls, ids: list[int], words: list[np.ndarray], edit_share: float) -> PassageIndex:
+        most = np.array([min(int(edit_share * len(w)), len(w) - 1) for w in words])
+        cut: dict[int, list[tuple[int, int, int]]] = {}
+        for item, (text, edits) in enumerate(zip(words, most.tolist())):
+            cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                cut.setdefault(b - a, []).append((int(run_hashes(text[a:b], b - a)[0]), item, a))
+        pieces = {}
+        for size, rows in cut.items():
+            keys, items, offsets = zip(*sorted(rows))
+            keys = np.array(keys, np.uint64)
+            there = np.zeros(1 << 20, bool)
+            there[keys >> np.uint64(44)] = True
+            pieces[size] = Pieces(there, keys, np.array(items), np.array(offsets))
+        owners = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        return cls(ids, words, most, pieces, HashIndex(np.unique(_owned(owners, np.concatenate(words)))))
+
+    def windows(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """(row, item, first word, last word + 1) of all windows that have a piece and enough words of an item."""
+        found = [np.empty((0, 3), np.int64)]
+        for size, piece in self.pieces.items():
+            runs = run_hashes(words, size)
+            at = np.flatnonzero(piece.there[runs >> np.uint64(44)])
+            low = np.searchsorted(piece.keys, runs[at])
+            many = np.searchsorted(piece.keys, runs[at], "right") - low
+            place, at = _ranges(low, many), np.repeat(at, many)
+            row = np.searchsorted(starts, at, "right") - 1
+            found.append(np.stack([row, piece.items[place], at - piece.offsets[place]], axis=1))
+        row, item, at = np.unique(np.concatenate(found), axis=0).T
+        lengths = np.array([len(w) for w in self.words])[item]
+        low = np.maximum(starts[row], at - self.most[item])
+        high = np.minimum(starts[row + 1], at + lengths + self.most[item])
+        enough = np.zeros(len(row), bool)
+        step = np.cumsum(high - low) // WORDS_A_STEP
+        for part in np.split(np.arange(len(row)), np.flatnonzero(np.diff(step)) + 1):
+            size = high[part] - low[part]
+            known = self.owned.find(_owned(np.repeat(item[part], size), words[_ranges(low[part], size)])) >= 0
+            sums = np.append(0, np.cumsum(known))
+            ends = np.cumsum(size)
+            enough[part] = sums[ends] - sums[ends - size] >= lengths[part] - self.most[item[part]]
+        return np.stack([row, item, low, high], axis=1)[enough]
+
+    def search(self, column: pa.Array) -> list[list[dict]]:
         """For each text, the items found in it, with the fewest edits seen and where."""
         out: list[list[dict]] = []
         for first, last, words, starts in hashed_words(column, byte_classes(punctuation=True), fold=True):
+            joined: list[list[int]] = []
+            for row, item, low, high in self.windows(words, starts).tolist():
+                if joined and joined[-1][:2] == [row, item] and low <= joined[-1][3]:
+                    joined[-1][3] = max(high, joined[-1][3])
+                else:
+                    joined.append([row, item, low, high])
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            hits = self.collisions(words) if len(words) else np.empty((0, 2), np.int64)
-            rows = np.searchsorted(starts, hits[:, 0], "right") - 1
-            for row, (at, item) in zip(rows.tolist(), hits.tolist()):
-                pattern = self.words[item]
-                most = int(edit_share * len(pattern))
-                if best.get((row, item), (most + 1, 0))[0] == 0:
-                    continue
-                low, high = max(starts[row], at - most), min(starts[row + 1], at + len(pattern) + most)
-                text = words[low:high]
-                if np.isin(pattern, text).sum() < len(pattern) - most:
-                    continue
-                edits = passage_distance(pattern, text)
-                if edits <= most and edits < best.get((row, item), (most + 1, 0))[0]:
-                    best[row, item] = edits, int(at - starts[row])
+            for row, item, low, high in joined:
+                edits, at = closest_run(self.words[item], words[low:high])
+                if edits <= self.most[item] and edits < best.get((row, item), (edits + 1, 0))[0]:
+                    best[row, item] = edits, int(low + at - starts[row])
             texts: list[list[dict]] = [[] for _ in range(last - first)]
-            for (row, item), (edits, at) in sorted(best.items()):
+            for (row, item), (edits, at) in best.items():
                 texts[row].append({"item_id": self.ids[item], "edits": edits, "first_word": at})
             out += texts
         return out
 
 
-def passage_distance(pattern: np.ndarray, text: np.ndarray) -> int:
-    """Fewest words to change, add or leave out to turn ``pattern`` into some run of words of ``text``."""
-    place = np.arange(len(text) + 1)
+def closest_run(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+    """Fewest words to change, add or leave out to turn ``pattern`` into some run of words of ``text``, and its start."""
+    place, text = np.arange(len(text) + 1), text[::-1]
     row = np.zeros(len(text) + 1, np.int64)
-    for i, word in enumerate(pattern):
+    for i, word in enumerate(pattern[::-1]):
         after = np.append(i + 1, np.minimum(row[:-1] + (text != word), row[1:] + 1))
         row = np.minimum.accumulate(after - place) + place
-    return int(row.min())
+    start = int(row[::-1].argmin())
+    return int(row[len(text) - start]), start
 
 
-def passage_indexes(items: DataFrame, recall: float = TARGET_RECALL) -> Iterator[PassageIndex]:
+def passage_indexes(items: DataFrame, edit_share: float = EDIT_SHARE) -> Iterator[PassageIndex]:
     """Indexes over ``items`` (item_id, text), each of at most ITEMS_A_PASS items, so memory is bounded."""
     named = items.where("text is not null and item_id is not null").select("item_id", "text").distinct()
     parts = max(1, -(-named.count() // ITEMS_A_PASS))
@@ -177,25 +147,26 @@ def passage_indexes(items: DataFrame, recall: float = TARGET_RECALL) -> Iterator
                         ids.append(key)
                         words.append(hashes[a:b])
         if ids:
-            yield PassageIndex.build(ids, words, repeats_for(recall))
+            yield PassageIndex.build(ids, words, edit_share)
 
 
-def mark_passages(docs: DataFrame, items: DataFrame, column: str = "passages", edit_share: float = EDIT_SHARE,
-                  recall: float = TARGET_RECALL) -> DataFrame:
+def mark_passages(docs: DataFrame, items: DataFrame, column: str = "passages",
+                  edit_share: float = EDIT_SHARE) -> DataFrame:
     """``docs`` with an array of the benchmark items that each whole text contains.
 
-    Words are compared without case (Latin letters) and ASCII punctuation. Verbatim
-    passages are always found; passages with edits with about ``recall``. Each
-    hit is checked by exact edit distance, so clean documents stay unmarked.
+    Words are compared without case (Latin letters) and ASCII punctuation. Every
+    passage that differs from an item of at least LEAST_WORDS words by edits of
+    at most ``edit_share`` of them is found, and each hit is checked by exact
+    edit distance, so clean documents stay unmarked.
     Null and empty texts contain nothing. Items are taken in blocks, each a
     pass over the documents, so a benchmark of any size fits in memory.
     """
     plain = docs.columns
-    for number, index in enumerate(passage_indexes(items, recall)):
+    for number, index in enumerate(passage_indexes(items, edit_share)):
         shared = docs.sparkSession.sparkContext.broadcast(index)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("first_word", pa.int32())]))
         docs = add_columns(docs, "text", f"_part{number} {FOUND}",
-                           lambda c, shared=shared, kind=kind: [pa.array(shared.value.search(c, edit_share), kind)])
+                           lambda c, shared=shared, kind=kind: [pa.array(shared.value.search(c), kind)])
     parts = [c for c in docs.columns if c not in plain]
     every = F.concat(*parts) if parts else F.array().cast(FOUND)
     return docs.select(*plain, every.alias(column))

@@ -248,3 +248,21 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_vectors(vectors, F.lit(True)).count() == 0
+
+
+def found_passages(spark, rows, items):
+    marked = passages.mark_passages(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    return {(r["doc_id"], p["item_id"]): (p["edits"], p["first_word"]) for r in marked.collect() for p in r["passages"]}
+
+
+def test_passages_without_their_opening_or_end_are_found(spark):
+    draw = random.Random(10)
+    items, rows = [(i, text(draw, 15 + 3 * i)) for i in range(15)], []
+    for i, t in items:
+        words = t.split()
+        cut = len(words) // 5
+        for j, part in enumerate((words[cut:], ["new"] * cut + words[cut:], words[:-cut], words)):
+            rows.append((10 * i + j, f"{text(draw, 30)} {' '.join(part)} {text(draw, 30)}"))
+    found = found_passages(spark, rows, items)
+    assert set(found) == {(10 * i + j, i) for i, _ in items for j in range(4)}
+    assert all(found[10 * i + 3, i] == (0, 30) for i, _ in items)
