@@ -266,3 +266,15 @@ def test_passages_without_their_opening_or_end_are_found(spark):
     found = found_passages(spark, rows, items)
     assert set(found) == {(10 * i + j, i) for i, _ in items for j in range(4)}
     assert all(found[10 * i + 3, i] == (0, 30) for i, _ in items)
+
+
+def test_every_passage_with_as_many_edits_as_allowed_is_found(spark):
+    draw = random.Random(11)
+    items, rows = [(i, text(draw, draw.randint(8, 90))) for i in range(40)], []
+    for i in range(400):
+        words = items[i % 40][1].split()
+        for at in sorted(draw.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[at:at + 1] = draw.choice([[], ["new"], [words[at], "new"]])
+        rows.append((i, f"{text(draw, 40)} {' '.join(words)} {text(draw, 40)}"))
+    found = found_passages(spark, rows, items)
+    assert set(found) == {(i, i % 40) for i in range(400)}
