@@ -22,7 +22,7 @@ PERCENT = 90
 MOST_COMMON = 1 << 20
 #: A shingle in fewer prefixes than this is never common.
 LEAST_COMMON = 32
-#: Entries of one index list, and sets of one group, that are held in memory at once.
+#: Index entries that are compared in one go, unless more of one list are of similar size; sets of one group held in memory.
 LIST_ROWS, BLOCK_SETS = 50_000, 2_000
 #: Shingles of one group that are held in memory at once.
 BLOCK_SHINGLES = 1_000_000
@@ -202,35 +202,33 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     dealt = entries.repartition("token").sortWithinPartitions("token", "n").select("token", "name", "n", "at", "buckets")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, rows, enough = [], 0, LIST_ROWS
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal held, rows
+            nonlocal held, rows, enough
             if not held:
                 return
             table = pa.Table.from_batches(held).combine_chunks()
             token, name, n, at = (table.column(i).to_numpy().astype(np.int64) for i in range(4))
             buckets = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(-1, BUCKETS)
-            # The last list goes on in the next batch; a very long one is cut, and its parts are tied by one entry.
-            cut = len(token) if last else int(np.searchsorted(token, token[-1]))
+            # The last list goes on in the next batch. If it is the only one, its entries are compared now, and those
+            # that are large enough to match later ones are kept for these.
+            cut = keep = len(token) if last else int(np.searchsorted(token, token[-1]))
             if cut == 0:
-                cut = len(token) - 1 if len(token) > LIST_ROWS else 0
-                tie = [(name[:1], name[cut:cut + 1])] if cut else []
-            else:
-                tie = []
-            if cut:
-                pairs = _list_links(token[:cut], name[:cut], n[:cut], at[:cut], buckets[:cut], percent) + tie
-                a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
-                both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-                both = both[:, both[0] != both[1]]
-                yield pa.record_batch([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-            rest = table.slice(cut)
+                cut, keep = len(token), int(np.searchsorted(n, -(-n[-1] * percent // 100)))
+            pairs = _list_links(token[:cut], name[:cut], n[:cut], at[:cut], buckets[:cut], percent)
+            a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
+            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+            both = both[:, both[0] != both[1]]
+            yield pa.record_batch([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+            rest = table.slice(keep)
             held, rows = (rest.to_batches(), rest.num_rows) if rest.num_rows else ([], 0)
+            enough = max(LIST_ROWS, 2 * rows)  # so that kept entries are not compared again for every batch
 
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows >= LIST_ROWS:
+            if rows >= enough:
                 yield from flush(False)
         yield from flush(True)
 

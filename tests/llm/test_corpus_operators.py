@@ -278,3 +278,19 @@ def test_every_passage_with_as_many_edits_as_allowed_is_found(spark):
         rows.append((i, f"{text(draw, 40)} {' '.join(words)} {text(draw, 40)}"))
     found = found_passages(spark, rows, items)
     assert set(found) == {(i, i % 40) for i in range(400)}
+
+
+def test_long_index_lists_link_sets_on_both_sides_of_a_cut(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "LIST_ROWS", 6)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 4)
+    try:
+        # Twenty families of two sets share one shingle; the smaller sets all come before the larger ones.
+        rows = [(family + 100 * (n - 20), n, [7], bytes(n * (i == family) for i in range(32)))
+                for family in range(20) for n in (20, 21)]
+        sets = spark.createDataFrame(rows, "name long, n long, prefix array<long>, buckets binary")
+        links = similar_sets.candidate_links(sets, 90).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {(r["a"], r["b"]) for r in links} == {(i, i + 100) for i in range(20)}
