@@ -14,7 +14,7 @@ from churnmart.llm.words import HashIndex, byte_classes, hashed_words, mix, run_
 
 #: A passage is found if its words can be reached with edits of at most this share of the item's words.
 EDIT_SHARE = 0.2
-#: Shorter items are everyday phrases, which prove no leak; they are not searched for.
+#: Edited versions of shorter items are everyday phrases, which prove no leak; such items are searched for verbatim only.
 LEAST_WORDS = 8
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
@@ -59,7 +59,7 @@ class PassageIndex:
 
     @classmethod
     def build(cls, ids: list[int], words: list[np.ndarray], edit_share: float) -> PassageIndex:
-        most = np.array([min(int(edit_share * len(w)), len(w) - 1) for w in words])
+        most = np.array([min(int(edit_share * len(w)), len(w) - 1) if len(w) >= LEAST_WORDS else 0 for w in words])
         cut: dict[int, list[tuple[int, int, int]]] = {}
         for item, (text, edits) in enumerate(zip(words, most.tolist())):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -112,6 +112,8 @@ class PassageIndex:
                     joined.append([row, item, low, high])
             best: dict[tuple[int, int], tuple[int, int]] = {}
             for row, item, low, high in joined:
+                if best.get((row, item), (1, 0))[0] == 0:
+                    continue
                 edits, at = closest_run(self.words[item], words[low:high])
                 if edits <= self.most[item] and edits < best.get((row, item), (edits + 1, 0))[0]:
                     best[row, item] = edits, int(low + at - starts[row])
@@ -143,7 +145,7 @@ def passage_indexes(items: DataFrame, edit_share: float = EDIT_SHARE) -> Iterato
         for column, keys in zip(table.column(1).chunks, table.column(0).chunks):
             for first, last, hashes, starts in hashed_words(column, byte_classes(punctuation=True), fold=True):
                 for key, a, b in zip(keys[first:last].to_pylist(), starts[:-1], starts[1:]):
-                    if b - a >= LEAST_WORDS:
+                    if b > a:
                         ids.append(key)
                         words.append(hashes[a:b])
         if ids:
@@ -157,7 +159,8 @@ def mark_passages(docs: DataFrame, items: DataFrame, column: str = "passages",
     Words are compared without case (Latin letters) and ASCII punctuation. Every
     passage that differs from an item of at least LEAST_WORDS words by edits of
     at most ``edit_share`` of them is found, and each hit is checked by exact
-    edit distance, so clean documents stay unmarked.
+    edit distance, so clean documents stay unmarked. Shorter items are found
+    verbatim.
     Null and empty texts contain nothing. Items are taken in blocks, each a
     pass over the documents, so a benchmark of any size fits in memory.
     """

@@ -294,3 +294,10 @@ def test_long_index_lists_link_sets_on_both_sides_of_a_cut(spark, monkeypatch):
     finally:
         spark.conf.set(batch, before)
     assert {(r["a"], r["b"]) for r in links} == {(i, i + 100) for i in range(20)}
+
+
+def test_short_items_are_found_verbatim_only(spark):
+    items = [(1, "Who wrote den-for gat?"), (2, "zorblat"), (3, "one two three four five six seven"), (4, "?!")]
+    rows = [(1, "so: who wrote DEN for gat"), (2, "who wrote den gat"), (3, "a zorblat, zorblat"), (4, "zorblats"),
+            (5, "one two three four five six eight"), (6, "0 one two three four five six seven"), (7, "?!"), (8, None)]
+    assert found_passages(spark, rows, items) == {(1, 1): (0, 1), (3, 2): (0, 1), (6, 3): (0, 1)}
