@@ -64,16 +64,21 @@ def is_long(n: int, percent: int) -> bool:
 def sections(s: np.ndarray, band: int, percent: int) -> np.ndarray:
     """Hashes of the sections that the range of hash values is cut into for sets of ``band`` and the next band.
 
-    There is one section more than places in which two such sets that overlap
-    enough can differ, so they have at least one whole section in common.
-    Unrelated sets have none.
+    There are more sections than places in which two such sets that overlap
+    enough can differ, so they have whole sections in common. Empty sections
+    would tie unrelated sets. They are left out of sets that have at most
+    ``spare`` of them, as then one of the common sections is not empty.
     """
     largest = math.exp((band + 1) * _band_width(percent)) * (1 + 100 / percent)
-    count = int(largest * (100 - percent) / (100 + percent)) + 2
+    places = int(largest * (100 - percent) / (100 + percent)) + 1
+    spare = places // 8
+    count = places + spare + 1
     section = ((s >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     cuts = np.searchsorted(section, np.arange(count + 1, dtype=np.uint64))
     sums = np.append(np.uint64(0), np.cumsum(mix(s), dtype=np.uint64))
-    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
+    hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
+    filled = cuts[1:] > cuts[:-1]
+    return hashes[filled] if count - filled.sum() <= spare else hashes
 
 
 def _name(shingles: np.ndarray) -> int:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnmart.llm import language_model, lines, mixing, neighbours, passages, personal_data, similar_sets, toxicity, warc
 from churnmart.llm.token_files import Encoder, WaveletMatrix
 from churnmart.llm.components import connected_components
@@ -301,3 +302,16 @@ def test_short_items_are_found_verbatim_only(spark):
     rows = [(1, "so: who wrote DEN for gat"), (2, "who wrote den gat"), (3, "a zorblat, zorblat"), (4, "zorblats"),
             (5, "one two three four five six eight"), (6, "0 one two three four five six seven"), (7, "?!"), (8, None)]
     assert found_passages(spark, rows, items) == {(1, 1): (0, 1), (3, 2): (0, 1), (6, 3): (0, 1)}
+
+
+def test_near_copies_stage_drops_copies_from_four_fifths_on(spark):
+    draw = random.Random(12)
+    long = [text(draw, 200).split() for _ in range(3)]
+    scattered = ["new" if i in (40, 80, 120, 160) else w for i, w in enumerate(long[0])]  # 0.81 of all runs of five words
+    longer = long[1] + text(draw, 30).split()  # 0.87
+    half = long[2][:150] + text(draw, 50).split()  # 0.59
+    late = [text(draw, 1500).split() for _ in range(2)]
+    late.append(late[0] + text(draw, 250).split())  # 0.86
+    rows = [(i, " ".join(w)) for i, w in enumerate([*long, scattered, longer, half, *late])]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 5, 6, 7]
