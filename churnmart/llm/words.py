@@ -76,12 +76,12 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Whole texts, about SLICE_BYTES at a time: first and last+1 row, their bytes, and where each row starts."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Whole texts, about ``size`` bytes at a time: first and last+1 row, their bytes, and where each row starts."""
     data, offsets = text_bytes(column)
     row = 0
     while row < len(column):
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, last, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
 
