@@ -18,8 +18,8 @@ from churnmart.llm.frames import read_table, union_all
 from churnmart.llm.words import text_slices, word_spans
 from churnmart.session import materialize
 
-#: Texts that are counted together before their counts leave a task.
-COUNTED_BYTES = 4 << 20
+#: Bytes of text that are counted at once, and counts that a task holds and adds up before they leave it.
+COUNTED_BYTES, HELD_COUNTS = 16 << 20, 2_000_000
 #: Documents of a language that must hold a term, and terms reported for each source.
 MIN_DOCUMENTS, TOP_TERMS = 30, 50
 
@@ -41,9 +41,22 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def collapse_texts(docs: DataFrame) -> DataFrame:
-    """One row for each distinct text of a language: lang, text, and ``held``, the copies in each source."""
-    columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    copies = docs.select(*columns).groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("copies"))
+    """One row for each distinct text of a language: lang, text, and ``held``, the copies in each source.
+
+    Copies that a task reads together are counted there, so a text that makes
+    up a third of all rows is shuffled a few times only. One shuffle by
+    language and text then serves both groupings.
+    """
+    names = ["lang", "text", "source"]
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(names).aggregate([([], "count_all")])
+            yield from copies.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
+
+    rows = docs.select([F.coalesce(c, F.lit("")).alias(c) for c in names]).mapInArrow(
+        merged, "lang string, text string, source string, copies long")
+    copies = rows.repartition("lang", "text").groupBy(names).agg(F.sum("copies").alias("copies"))
     return copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("held"))
 
 
@@ -51,10 +64,25 @@ def count_terms(texts: DataFrame) -> DataFrame:
     """Partial counts of ``collapse_texts``: lang, source, term, its occurrences and the documents that hold it.
 
     A term is a run of letters and of characters beyond ASCII, with A-Z in
-    lower case. Every task adds up the counts of about COUNTED_BYTES of text
-    before they are shuffled.
+    lower case. Every task adds up its counts before they are shuffled.
     """
-    names, classes = ["lang", "source", "term", "occurrences", "documents"], term_bytes()
+    keys = ["lang", "source", "term"]
+    names, classes = [*keys, "occurrences", "documents"], term_bytes()
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in counted(batches):
+            held.append(batch)
+            if sum(part.num_rows for part in held) > 2 * HELD_COUNTS:
+                held = total(held)
+                if sum(part.num_rows for part in held) > HELD_COUNTS:
+                    yield from held
+                    held = []
+        yield from total(held) if len(held) > 1 else held
+
+    def total(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(parts).group_by(keys).aggregate([("occurrences", "sum"), ("documents", "sum")])
+        return sums.select([*keys, "occurrences_sum", "documents_sum"]).rename_columns(names).to_batches()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,13 +107,13 @@ def count_terms(texts: DataFrame) -> DataFrame:
                 many = bounds[text + 1] - bounds[text]
                 entry = np.repeat(np.arange(len(text)), many)
                 place = np.repeat(bounds[text] - np.cumsum(many) + many, many) + np.arange(len(entry))
-                keys, occurrences, documents = _summed(group[place] * size + term[entry], times[entry] * copies[place], copies[place])
-                of = keys // size
+                pairs, occurrences, documents = _summed(group[place] * size + term[entry], times[entry] * copies[place], copies[place])
+                of = pairs // size
                 yield pa.record_batch([langs.dictionary.take(pa.array(of // width)), sources.dictionary.take(pa.array(of % width)),
-                                       coded.dictionary.take(pa.array(keys % size)), pa.array(occurrences), pa.array(documents)], names)
+                                       coded.dictionary.take(pa.array(pairs % size)), pa.array(occurrences), pa.array(documents)], names)
 
     return texts.select("lang", "text", "held").mapInArrow(
-        counted, "lang string, source string, term string, occurrences long, documents long")
+        added, "lang string, source string, term string, occurrences long, documents long")
 
 
 def _share(count: str, total: str, terms: str) -> F.Column:
@@ -111,7 +139,8 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     both sources of a pair have them: the rest of the sum follows from how many
     terms of a source have which count.
     """
-    counts = count_terms(collapse_texts(docs)).groupBy("lang", "source", "term").agg(
+    # One shuffle by language and term serves both groupings.
+    counts = count_terms(collapse_texts(docs)).repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("occurrences").alias("count"), F.sum("documents").alias("documents"))
     kept = materialize(counts.groupBy("lang", "term").agg(
         F.collect_list(F.struct("source", "count")).alias("found"), F.sum("documents").alias("documents"))

@@ -217,35 +217,45 @@ def page_host(url: str | None) -> str:
         return ""
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, html) in blocks: page_id, url, blocks, main, subtrees and ``content``.
+def _number(*parts: bytes) -> int:
+    return int.from_bytes(blake2b(b"\0".join(parts), digest_size=8).digest(), "little", signed=True)
+
+
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """``pages`` (row, url, html) to row, ``subtrees`` and ``content``.
 
     A subtree's ``key`` names its hash and the host. ``content`` stands for the
     page's own text: the hash of the longest block that may be main text.
     """
-    kinds = pages.select("page_id", "url").schema
-    names = ["page_id", "url", "blocks", "main", "subtrees", "content"]
     subtree = pa.struct([("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
-    def number(*parts: bytes) -> int:
-        return int.from_bytes(blake2b(b"\0".join(parts), digest_size=8).digest(), "little", signed=True)
-
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, main, subtrees, content = [], [], [], []
-            for url, html in zip(batch.column(1).to_pylist(), batch.column(2)):
+            subtrees, content = [], []
+            for url, html in zip(batch.column("url").to_pylist(), batch.column("html")):
                 page, host = parse_page(html.as_py() or ""), page_host(url).encode("utf-8", "replace")
                 own = max((b for b, good in zip(page.blocks, page.main) if good), key=len, default="")
-                blocks.append(page.blocks)
-                main.append(page.main)
-                subtrees.append([(number(host, d), first, last) for d, first, last in page.subtrees] if host else [])
-                content.append(number(own.encode("utf-8", "replace")))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.string())), pa.array(main, pa.list_(pa.bool_())),
-                                   pa.array(subtrees, pa.list_(subtree)), pa.array(content, pa.int64())], names)
+                subtrees.append([(_number(host, d), first, last) for d, first, last in page.subtrees] if host else [])
+                content.append(_number(own.encode("utf-8", "replace")))
+            yield pa.record_batch([batch.column("row"), pa.array(subtrees, pa.list_(subtree)), pa.array(content, pa.int64())],
+                                  ["row", "subtrees", "content"])
+
+    return pages.select("row", "url", "html").mapInArrow(
+        parsed, "row binary, subtrees array<struct<key: long, first: int, last: int>>, content long")
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """``pages`` (row, page_id, url, html) with the page's blocks in place of html; null for those that aren't main text."""
+    names = ["row", "page_id", "url"]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (parse_page(html.as_py() or "") for html in batch.column("html"))
+            blocks = [[b if good else None for b, good in zip(page.blocks, page.main)] for page in found]
+            yield pa.record_batch([*(batch.column(name) for name in names), pa.array(blocks, pa.list_(pa.string()))], [*names, "blocks"])
 
-    return pages.select("page_id", "url", "html").mapInArrow(
-        parsed, f"page_id {kinds['page_id'].dataType.simpleString()}, url string, blocks array<string>, main array<boolean>, "
-                "subtrees array<struct<key: long, first: int, last: int>>, content long")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return pages.select(*names, "html").mapInArrow(parsed, f"row binary, page_id {kind}, url string, blocks array<string>")
 
 
 def template_subtrees(uses: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -264,26 +274,29 @@ def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFra
     without main text. Repeated rows are returned as often as they occur; a
     page without a host is cleaned by the meaning of its elements alone.
     """
-    rows = materialize(parse_pages(pages).withColumn("row", F.monotonically_increasing_id()), "pages")
-    uses = rows.select("row", "content", F.inline("subtrees"))
+    # Pages are parsed twice, so that their texts are shuffled once and never stored in between.
+    row = F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "html")).cast("binary")))
+    rows = pages.select(row.alias("row"), "page_id", "url", "html")
+    subtrees = materialize(page_subtrees(rows), "subtrees")
+    uses = subtrees.select("row", "content", F.inline("subtrees"))
     templates = materialize(template_subtrees(uses, least_pages).select("key", "uses", F.lit(True).alias("recurs")), "templates")
-    total = rows.agg(F.sum(F.size("subtrees"))).first()[0] or 0
+    total = subtrees.agg(F.sum(F.size("subtrees"))).first()[0] or 0
     found = spread_lookup(uses.select("key", "row", "first", "last"), templates, "key", "uses", total).where("recurs")
-    deleted = found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("deleted"))
+    deleted = found.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("deleted"))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, template = [], []
-            for blocks, main, spans in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
-                gone = _covered(len(blocks), [(s["first"], s["last"]) for s in spans or ()])
-                texts.append("\n".join(b for b, good, bad in zip(blocks, main, gone) if good and not bad))
+            texts, template, pages_blocks = [], [], batch.column("blocks").to_pylist()
+            for blocks, spans in zip(pages_blocks, batch.column("deleted").to_pylist()):
+                gone = _covered(len(blocks), [(span["first"], span["last"]) for span in spans or ()])
+                texts.append("\n".join(block for block, bad in zip(blocks, gone) if block is not None and not bad))
                 template.append(sum(gone))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
-                                   pa.array([len(b) for b in batch.column(2)], pa.int32()), pa.array(template, pa.int32())],
+            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
+                                   pa.array([len(blocks) for blocks in pages_blocks], pa.int32()), pa.array(template, pa.int32())],
                                   ["page_id", "url", "text", "n_blocks", "n_template"])
 
-    kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(deleted, "row", "left").select("page_id", "url", "blocks", "main", "deleted").mapInArrow(
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return page_blocks(rows).join(deleted, "row", "left").select("page_id", "url", "blocks", "deleted").mapInArrow(
         joined, f"page_id {kind}, url string, text string, n_blocks int, n_template int")
 
 
