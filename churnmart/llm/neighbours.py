@@ -15,10 +15,12 @@ from churnmart.session import materialize
 DEGREE = 30
 #: Orders by random projections that the graph starts from, and the vectors compared in each stretch of one.
 ORDERS, STRETCH = 3, 1000
-#: Rounds of NN-descent, and the neighbours whose neighbours are tried in each.
-ROUNDS, TRIED = 2, 12
-#: Greedy search: vectors kept for a query, those followed in a step, and steps.
-KEPT, FOLLOWED, STEPS = 400, 150, 4
+#: Neighbours whose neighbours are tried in each round of NN-descent.
+TRIED = 12
+#: Greedy search: vectors kept for a query, and those followed in a step.
+KEPT, FOLLOWED = 400, 150
+#: The graph is done when at most this share of its neighbours is new after a round, the search at this share of its answers.
+GRAPH_SETTLED, SEARCH_SETTLED = 0.05, 0.01
 #: Vectors of one block, and the requests that are answered from it at once.
 BLOCK_VECTORS, BLOCK_REQUESTS = 8192, 50_000
 #: Nearest first: the negative inner product, then the node.
@@ -49,8 +51,14 @@ def _lists(rows: np.ndarray, d: np.ndarray, node: np.ndarray, count: int, keep:
 
 
 def merged(lists: Column, keep: int) -> Column:
-    """The ``keep`` nearest of several lists of found vectors, each vector once."""
-    return F.slice(F.array_sort(F.array_distinct(F.flatten(lists))), 1, keep)
+    """The ``keep`` nearest of several lists of found vectors that have no vector in common."""
+    return F.slice(F.array_sort(F.flatten(lists)), 1, keep)
+
+
+def new_share(found: DataFrame) -> float:
+    """The share of all entries that the last round added: ``fresh`` of ``size``."""
+    fresh, size = found.agg(F.sum("fresh"), F.sum("size")).first()
+    return (fresh or 0) / max(1, size or 0)
 
 
 def first_neighbours(vectors: DataFrame, seed: int, size: int) -> DataFrame:
@@ -162,28 +170,38 @@ def neighbour_graph(vectors: DataFrame, count: int) -> DataFrame:
     """
     bits = max(0, int(np.log2(max(1, count / STRETCH))))
     starts = union_all([first_neighbours(vectors, seed, bits) for seed in range(ORDERS)])
-    gathered = lambda found: found.groupBy("node").agg(merged(F.collect_list("near"), DEGREE).alias("near"))
-    graph = materialize(gathered(starts), "graph")
-    for number in range(ROUNDS):
+    # Different orders find some neighbours twice: at most ORDERS * DEGREE entries are compared here.
+    near = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, DEGREE)
+    graph, number = materialize(starts.groupBy("node").agg(near.alias("near")), "graph"), 0
+    while True:
         # The nearest half of what is followed, and others that differ from round to round.
         nodes = F.col("near.node")
-        follow = F.array_distinct(F.concat(F.slice(nodes, 1, TRIED // 2), F.slice(nodes, TRIED // 2 * (number + 1) + 1, TRIED // 2)))
-        wanted = followed(graph.select("node", follow.alias("follow")), graph).join(vectors, "node").select(
-            "node", "vec", F.array_except("wanted", F.array("node")).alias("wanted"))
+        other = TRIED // 2 * (1 + number % (DEGREE // (TRIED // 2) - 1)) + 1
+        follow = F.concat(F.slice(nodes, 1, TRIED // 2), F.slice(nodes, other, TRIED // 2))
+        known = graph.select("node", F.concat(nodes, F.array("node")).alias("known"))
+        wanted = followed(graph.select("node", follow.alias("follow")), graph).join(known, "node").join(vectors, "node").select(
+            "node", "vec", F.array_except("wanted", "known").alias("wanted"))
         better = measure(wanted, vectors, count, TRIED * DEGREE, DEGREE)
-        graph = materialize(gathered(graph.unionByName(better)), "graph")
-    return graph
+        found = better.groupBy("node").agg(merged(F.collect_list("near"), DEGREE).alias("better"))
+        both = graph.select("node", F.col("near").alias("old")).join(found, "node", "left").withColumn(
+            "near", merged(F.array("old", F.coalesce("better", F.array().cast(FOUND))), DEGREE))
+        graph = materialize(both.select("node", "near", F.size(F.array_except("near.node", "old.node")).alias("fresh"),
+                                        F.size("near").alias("size")), "graph")
+        number += 1
+        if new_share(graph) <= GRAPH_SETTLED:
+            return graph.select("node", "near")
 
 
-def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame, count: int) -> DataFrame:
+def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame, count: int, top: int) -> DataFrame:
     """Greedy search from each query's own node: node, and its KEPT nearest nodes as ``pool``.
 
-    Every step follows the nearest nodes that have not been followed yet.
+    Every step follows the nearest nodes that have not been followed yet. The
+    search ends when the ``top`` nearest nodes of the queries hardly change.
     """
     state = queries.join(graph, "node", "left").select(
         "node", "vec", F.coalesce("near", F.array().cast(FOUND)).alias("pool"), F.array("node").alias("done"))
     state = materialize(state, "search")
-    for _ in range(STEPS):
+    while True:
         follow = F.slice(F.array_except(F.col("pool.node"), F.col("done")), 1, FOLLOWED)
         heads = state.withColumn("follow", follow)
         # The own node is measured as well: equal vectors with other ids stand for it.
@@ -192,10 +210,14 @@ def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame, count
             "node", "vec", F.array_except(tried, F.col("pool.node")).alias("wanted"))
         found = measure(wanted, vectors, count, FOLLOWED * DEGREE, KEPT).groupBy("node").agg(
             F.flatten(F.collect_list("near")).alias("near"))
-        state = materialize(heads.join(found, "node", "left").select(
+        both = heads.join(found, "node", "left").withColumn("old", F.slice("pool.node", 1, top)).select(
             "node", "vec", merged(F.array("pool", F.coalesce("near", F.array().cast(FOUND))), KEPT).alias("pool"),
-            F.concat("done", "follow").alias("done")), "search")
-    return state.select("node", "pool")
+            F.concat("done", "follow").alias("done"), "old")
+        best = F.slice("pool.node", 1, top)
+        state = materialize(both.select("node", "vec", "pool", "done", F.size(F.array_except(best, "old")).alias("fresh"),
+                                        F.size(best).alias("size")), "search")
+        if new_share(state) <= SEARCH_SETTLED:
+            return state.select("node", "pool")
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> DataFrame:
@@ -204,22 +226,27 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     Returns query_id, rank from 1, vec_id and score, the inner product of the
     original vectors in double precision; ties go to the smaller vec_id, and a
     query is never its own answer. Null and zero vectors, those that hold a
-    null or a number that is not finite, and rows without an id take no part.
+    null or a number that is not finite, those of another length than most,
+    and rows without an id take no part.
     Equal vectors are one node of the graph, however many there are.
     """
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vec"), is_query.alias("asks")).distinct()
+    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    rows = rows.where(F.size("embedding") == (usual["n"] if usual else 0)).select(
+        F.col("vec_id").cast("long"), F.col("embedding").alias("vec"), is_query.alias("asks")).distinct()
     # Of equal vectors, only the smallest ids can be answers.
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("vec").orderBy("vec_id")))
-    nodes = ranked.where("place = 1").select("vec", F.monotonically_increasing_id().alias("node"))
+    # Nodes are numbered in order of vec_id, so that every cut among equal products keeps the smaller ids.
+    nodes = ranked.where("place = 1").repartitionByRange("vec_id").sortWithinPartitions("vec_id", "vec").select(
+        "vec", F.monotonically_increasing_id().alias("node"))
     nodes = materialize(nodes, "vectors").select("node", "vec")
     count = nodes.count()
     graph = neighbour_graph(nodes, count)
     members = materialize(ranked.where(F.col("place") <= top + 1).join(nodes, "vec").select("node", "vec_id"), "members")
     asked = materialize(rows.where("asks").join(nodes, "vec").select("node", F.col("vec_id").alias("query_id")), "queries")
     starts = asked.select("node").distinct().join(nodes, "node")
-    pools = search_graph(starts, nodes, graph, count)
+    pools = search_graph(starts, nodes, graph, count, 2 * top)
     near = pools.select(F.col("node").alias("own"), F.inline(F.slice("pool", 1, 2 * top))).groupBy("own", "node").agg(
         F.min("d").alias("d"))
     last = F.row_number().over(Window.partitionBy("own").orderBy("d", "vec_id"))

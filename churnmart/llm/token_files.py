@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,18 +153,25 @@ def open_shard(data: bytes) -> tuple[int, int, list[int | None], np.ndarray, Wav
 
 
 class Encoder:
-    """Token ids of whole texts. Each distinct word is encoded once and then looked up.
+    """Token ids of whole texts. Each distinct piece is encoded once and then looked up.
 
-    Texts are cut before a single blank between two other signs. The byte-level
-    vocabularies always start a new piece there, so the ids are those of the
-    whole text.
+    Texts are cut where the byte-level vocabularies always start a new piece,
+    so the ids are those of the whole text: before white space, after a single
+    line end, and between letters, digits and other signs, except within the
+    name of a special token and after an apostrophe. Of the characters beyond
+    ASCII, only the accented letters of U+00C0 to U+00FF are told apart.
     """
 
     MOST_WORDS = 1_000_000  # then the words start anew, which bounds memory
 
-    def __init__(self, model: str) -> None:
+    def __init__(self, model: str, plain_names: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [] if plain_names else [token.content.encode() for token in added]
+        # 0 for white space, then digits, letters and other signs; 4 for bytes beyond ASCII.
+        self.kinds = np.array([4 if b > 127 else 0 if chr(b).isspace() else 1 if chr(b).isdigit() else 2 if chr(b).isalpha() else 3
+                               for b in range(256)], np.uint8)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         signs = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in signs]
@@ -173,24 +181,40 @@ class Encoder:
 
     def clear(self) -> None:
         self.places: dict[int, int] = {}
-        self.starts, self.ids, self.used = [0], np.empty(1 << 16, np.uint32), 0
+        self.starts, self.ids, self.used = array("q", [0]), np.empty(1 << 16, np.uint32), 0
 
     def _encode(self, word: bytes) -> list[int]:
         text = word.decode()
-        if text[:1] == " " and text[1:].isalpha():  # one piece, which needs no further cutting
+        bare = text.removeprefix(" ")
+        if bare.isalpha() or bare.isdecimal():  # one piece, which needs no further cutting
             return [t.id for t in self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, word)))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _cuts(self, part: np.ndarray) -> np.ndarray:
+        """Where a new piece starts in any case: True for its first byte."""
+        kinds, cut = self.kinds[part], np.zeros(len(part) + 1, bool)
+        accented = np.flatnonzero((part[:-1] == 0xC3) & (part[1:] != 0x97) & (part[1:] != 0xB7))
+        kinds[accented] = kinds[accented + 1] = 2
+        before, after = kinds[:-1], kinds[1:]
+        known = (before > 0) & (before < 4)
+        cut[1:-1] = known & (after < 4) & (before != after) & ~((part[:-1] == ord("'")) & (after == 2))
+        # Other signs that can't be white space, which starts with these bytes.
+        other = kinds == 4
+        other[1:] &= part[:-1] != 0xC2
+        other[2:] &= (part[:-2] < 0xE1) | (part[:-2] > 0xE3)
+        cut[1:-1] |= other[:-1] & (after == 0)
+        cut[2:-1] |= known[:-1] & (part[1:-1] == ord("\n")) & (after[1:] > 0) & (after[1:] < 4)
+        raw = part.tobytes() if self.names else b""
+        for name in self.names:
+            at = raw.find(name)
+            while at >= 0:
+                cut[at + 1:at + len(name)] = False
+                at = raw.find(name, at + len(name))
+        return cut
+
     def encode(self, part: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts part[bounds[i]:bounds[i + 1]], each with END_ID after it, and their numbers of ids."""
-        blank = (part == 32) | (part >= 9) & (part <= 13) | (part >= 28) & (part <= 31)
-        # Last bytes of signs that may be blanks of more than one byte, and first bytes of such signs.
-        lead2, lead3 = part == 0xC2, (part >= 0xE1) & (part <= 0xE3)
-        wide_end = np.zeros(len(part), bool)
-        wide_end[1:] |= lead2[:-1]
-        wide_end[2:] |= lead3[:-2]
-        cut = np.zeros(len(part) + 1, bool)
-        cut[1:-2] = (part[1:-1] == 32) & ~(blank | wide_end)[:-2] & ~(blank | lead2 | lead3)[2:]
+        cut = self._cuts(part)
         full = bounds[:-1][bounds[:-1] < bounds[1:]]
         cut[full] = True
         starts = np.flatnonzero(cut[:-1])
@@ -210,7 +234,7 @@ class Encoder:
                 place = self.places[key] = len(self.starts) - 1
                 self.starts.append(self.used)
             places[i] = place
-        known = np.array(self.starts)
+        known = np.array(self.starts)  # a copy, as the array still grows
         sizes = np.diff(known)[places[inverse]]
         # Each word's ids go behind those before it, and one place is left after each text for its end.
         rows = np.searchsorted(bounds, starts, "right") - 1
@@ -223,29 +247,31 @@ class Encoder:
         return out, counts
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[tuple[int, bool], Encoder] = {}
 
 
-def worker_encoder(model: str) -> Encoder:
+def worker_encoder(model: str, plain_names: bool) -> Encoder:
     """This process's encoder; workers live on from task to task, and so do the words they know."""
-    key = zlib.crc32(model.encode())
+    key = zlib.crc32(model.encode()), plain_names
     if key not in _encoders:
-        _encoders[key] = Encoder(model)
+        _encoders[key] = Encoder(model, plain_names)
     return _encoders[key]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS, plain_names: bool = False) -> None:
     """Write the ids of every text of ``docs`` (doc_id, text) as token files under ``path``.
 
     Files are ordered by ascending doc_id, nulls first; equal ids stand next to
     each other in the order of their texts' hashes. A null or empty text is its
-    end id alone. ``tokenizer`` is the file of a byte-level vocabulary.
+    end id alone. ``tokenizer`` is the file of a byte-level vocabulary. The name
+    of a special token in a text becomes that token, as the tokenizer has it;
+    with ``plain_names`` it is ordinary text.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = worker_encoder(model.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = worker_encoder(model.value, plain_names), TaskContext.get().partitionId(), 0
         kind = np.uint16 if encoder.bits <= 16 else np.uint32
         keys, lengths, ids, held = [], [], [], 0
 

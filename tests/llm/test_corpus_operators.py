@@ -207,6 +207,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(found) == set(range(0, 900, 20)) and hits >= 0.95 * 45 * 20
 
 
+def test_equally_near_vectors_are_answered_by_the_smallest_ids(spark):
+    angles = np.random.default_rng(9).permutation(300) / 50
+    rows = [(1000 - i, [1.0, float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    rows += [(5000, [2.0, 0.0, 0.0]), (5001, [9.0] * 4), (5002, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors, F.col("vec_id") == 5000).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, 2.0) for i in range(701, 721)]
+
+
 def test_personal_data_in_strict_and_other_forms(spark):
     rows = [(0, "é ann.lee@mail.example.com, +1 (202) 555-0143 and 10.0.0.256"), (1, "4539 1488 0343 6467 at 10.1.2.3."),
             (2, "write to bob.ray(at)example[dot]org"), (3, "version 2024-10-11, total 1234567"), (4, None), (5, "a" * 200_000)]
