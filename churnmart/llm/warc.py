@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -14,8 +15,10 @@ from churnmart.session import materialize, scratch_path
 
 #: Responses shorter than this many bytes are stored again: a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 1000
-#: Payload bytes for which one archive file is planned; a file is read back whole.
-ARCHIVE_BYTES = 16 << 20
+#: Payload bytes for which one archive file is planned, and records it holds at most; a file is read back whole.
+ARCHIVE_BYTES, ARCHIVE_RECORDS = 16 << 20, 10_000
+#: A record is compressed in parts below this size, so that the length that ends each part has a zero as its last byte.
+MEMBER_BYTES = (1 << 24) - 1
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
@@ -46,7 +49,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None,
     fresh headers that name it. Every row that holds that largest page_id is a
     response, so verbatim repeated rows of it stay. A null html is an empty
     payload; a null page_id sorts before all others; a null url is an empty
-    one. Files are uncompressed and hold about ``archive_bytes`` of payload.
+    one. Each record is compressed by itself, as readers of such archives
+    expect, and files hold about ``archive_bytes`` of payload.
     """
     spark = pages.sparkSession
     body = F.coalesce(F.col("html"), F.lit(""))
@@ -76,13 +80,26 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None,
         .otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(RECORD_END), block)
-    # The text writer stores the record's bytes as they are and ends each record as the format asks.
-    dealt.select(text.alias("value")).write.option("lineSep", RECORD_END).text(path)
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([compress_record(record.as_buffer())[:-1] for record in batch.column(0)], pa.binary())], ["value"])
+
+    records = dealt.select(F.concat(text, F.lit(RECORD_END)).cast("binary").alias("value")).mapInArrow(compressed, "value binary")
+    # The text writer stores bytes as they are; its line end is the zero that ends each compressed record.
+    records.select(F.col("value").cast("string")).write.option("lineSep", "\0").option(
+        "maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+
+
+def compress_record(record: bytes | pa.Buffer) -> bytes:
+    """One record in gzip format; its last byte is always zero."""
+    data = memoryview(record)
+    return b"".join(gzip.compress(data[i:i + MEMBER_BYTES], 6, mtime=0) for i in range(0, len(data), MEMBER_BYTES))
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
     """The records of one archive file, as RECORD_FIELDS plus the payload (None for revisits)."""
-    at = 0
+    at, data = 0, gzip.decompress(data)
     while at < len(data):
         head_end = data.index(b"\r\n\r\n", at)
         head = dict(line.split(": ", 1) for line in data[at:head_end].decode().split("\r\n")[1:])

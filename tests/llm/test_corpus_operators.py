@@ -3,18 +3,22 @@
 All texts, ids and personal data are made up for the tests.
 """
 
+import gzip
 import hashlib
+import os
 import random
 import re
 import tempfile
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from churnmart.llm import language_model, lines, mixing, neighbours, passages, personal_data, similar_sets, toxicity, warc
+from churnmart.llm import language_model, lines, mixing, neighbours, passages, personal_data, similar_sets, token_files, toxicity, warc
 from churnmart.llm.token_files import Encoder, WaveletMatrix
 from churnmart.llm.components import connected_components
 
@@ -45,6 +49,15 @@ def test_archives_store_repeated_payloads_once(spark):
         revisit = html == big and page != 2
         assert (row["record_type"], row["refers_to"]) == (("revisit", 2) if revisit else ("response", None))
         assert row["payload"] is None if revisit else bytes(row["payload"]) == data
+    warc.write_archives(pages.limit(0), path + "-empty")
+    assert warc.read_archives(spark, path + "-empty").count() == 0
+
+
+def test_every_compressed_record_ends_with_a_zero():
+    for size in (0, 1, warc.MEMBER_BYTES, warc.MEMBER_BYTES + 1, 40_000_000):
+        record = b"x" * size + b"\r\n\r\n"
+        packed = warc.compress_record(record)
+        assert packed[-1] == 0 and gzip.decompress(packed * 2) == record * 2
 
 
 def plain_lines(rows):
@@ -226,6 +239,20 @@ def test_personal_data_in_strict_and_other_forms(spark):
     assert [s["kind"] for s in found[2]["added"]] == ["email"] and not found[3]["added"] and not found[5]["added"]
 
 
+def test_token_files_hold_the_ids_of_the_library(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, draw = Tokenizer.from_file(file), random.Random(10)
+    signs = ["a", "Be", "é", "'", "'s", "'ll", " ", "  ", "\n", "\n\n", "\t", "1", "23", "²", "<|endoftext|>", "<|", ".", "!?", "\u00a0", "\u3000", "日", "_", "\0"]
+    rows = [(i, "".join(draw.choices(signs, k=draw.randint(0, 15)))) for i in range(2000)] + [(-5, None), (5000, "a b " * 50_000)]
+    found, start = token_files.tokenize_documents(documents(spark, rows), file).orderBy("doc_id").collect(), 0
+    assert len(found) == len(rows)
+    for (doc, text), row in zip(sorted(rows), found):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        assert tuple(row) == (doc, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    assert token_files.tokenize_documents(documents(spark, rows).limit(0), file).count() == 0
+
+
 def test_wavelet_matrix_answers_like_the_ids():
     ids = np.random.default_rng(8).integers(0, 40, 5000).astype(np.uint16)
     matrix = WaveletMatrix.build(ids, 6)
