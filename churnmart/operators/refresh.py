@@ -56,16 +56,8 @@ AMOUNT_PAIRS = (("sub_total", "sub_total"), ("tax", "tax_amt"), ("freight", "fre
                 ("total_due", "total_due"))
 
 
-def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
-    """Rewrite facts whose date, customer, rep or amounts changed, keeping their ids.
-
-    ``fresh`` is scored order rows (four-decimal amounts) that have a date id.
-    By default stored two-decimal amounts are compared with the fresh
-    four-decimal ones, so sub-cent digits count as a change; with
-    ``compare_rounded`` the fresh amounts are rounded first. Scores are not
-    part of the test, so unchanged orders keep their old scores. Returns the
-    whole fact.
-    """
+def _with_changes(fact: DataFrame, fresh: DataFrame, compare_rounded: bool) -> tuple[DataFrame, list[str]]:
+    """``fact`` with the current values of each order as ``_new`` and whether they count as ``_changed``; their names."""
     columns = [c for c in FACT_COLUMNS if c not in ("fact_id", "sales_order_id")]
     compared = [(c, F.col(c)) for c in ("date_id", "customer_id", "sales_person_id")]
     compared += [(dst, F.col(src).cast(AMOUNT) if compare_rounded else F.col(src)) for dst, src in AMOUNT_PAIRS]
@@ -76,11 +68,31 @@ def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: boo
     for c, _ in compared:
         change = change | differs(F.col(c), F.col(f"_now_{c}"))
     # One join finds the changes and brings the new values.
-    joined = fact.join(rows, "sales_order_id", "left").withColumn("_changed", change)
+    return fact.join(rows, "sales_order_id", "left").withColumn("_changed", change), columns
+
+
+def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
+    """Rewrite facts whose date, customer, rep or amounts changed, keeping their ids.
+
+    ``fresh`` is scored order rows (four-decimal amounts) that have a date id.
+    By default stored two-decimal amounts are compared with the fresh
+    four-decimal ones, so sub-cent digits count as a change; with
+    ``compare_rounded`` the fresh amounts are rounded first. Scores are not
+    part of the test, so unchanged orders keep their old scores. Returns the
+    whole fact.
+    """
+    joined, columns = _with_changes(fact, fresh, compare_rounded)
     return joined.select(*[F.when(F.col("_changed"), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in columns
                            else F.col(c) for c in FACT_COLUMNS])
 
 
+def changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
+    """Only the facts that ``update_changed_facts`` rewrites: their new rows, and the old ones as struct ``before``."""
+    joined, columns = _with_changes(fact, fresh, compare_rounded)
+    return joined.filter("_changed").select(
+        *[F.col("_new")[c].alias(c) if c in columns else F.col(c) for c in FACT_COLUMNS], F.struct(*FACT_COLUMNS).alias("before"))
+
+
 def append_new_facts(fact: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Fact rows for fresh orders absent from ``fact``, ids after its maximum in order-id order.
 

@@ -81,15 +81,18 @@ def dim_sales_person(scoring: ChurnScoring, persons: DataFrame) -> DataFrame:
 
 
 def scored_fact_rows(scoring: ChurnScoring, customers: DataFrame, persons: DataFrame,
-                     start: dt.date, end: dt.date | None) -> DataFrame:
+                     start: dt.date, end: dt.date | None, members: DataFrame | None = None) -> DataFrame:
     """Scored current orders of dimension customers, with their calendar id.
 
+    ``members`` are the dimension's customers, if not all that have a person.
+
     With an ``end`` date only orders dated in [start, end] are kept; with
     ``end=None`` every order is kept and ``date_id`` is left for the caller.
     The dimension membership travels with the customer scores, so the orders
     are joined to customer-grain data once.
     """
-    eligible = customers_with_person(customers, persons).select("customer_id").withColumn("_in_dim", F.lit(True))
+    eligible = customers_with_person(customers, persons) if members is None else members
+    eligible = eligible.select("customer_id").withColumn("_in_dim", F.lit(True))
     lookup = scoring.customer_scores().join(eligible, "customer_id", "left")
     orders = scoring.orders
     if end is not None:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.bands import BAND_COUNT, Bands
@@ -23,7 +23,7 @@ from churnmart.operators.metrics import latest_activity_date as latest_activity
 from churnmart.plans.defaults import (
     AS_OF, CALENDAR_END, CALENDAR_START, PREVIOUS_CALENDAR_END, PREVIOUS_CUTOFF,
 )
-from churnmart.session import scratch_path
+from churnmart.session import materialize, scratch_path
 from churnmart.sources.schemas import (
     LIMIT, SNAPSHOT_TABLES, SPEND_LIMIT, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS,
 )
@@ -39,6 +39,7 @@ BAND_TABLES = {
 }
 BAND_NAMES = {"dim_total_freq_score": "frequency", "dim_recency_score": "recency",
               "dim_total_spent_score": "spend", "dim_sales_person_freq_score": "rep_frequency"}
+FACT = "fact_customer_churn"
 LOAD_ORDER = ("dim_total_freq_score", "dim_recency_score", "dim_total_spent_score",
               "dim_sales_person_freq_score", "dim_churn_ratio", "dim_churn_score", "dim_date",
               "dim_customer", "dim_sales_person", "fact_customer_churn")
@@ -130,9 +131,10 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or scratch_path(spark, "warehouse"), WAREHOUSE_SCHEMAS)
 
 
-def _counts(spark: SparkSession, wh: Warehouse, tables) -> DataFrame:
-    rows = [(t, wh.read(t).count()) for t in tables]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+def fact_year(start: dt.date) -> Column:
+    """The part of the fact table that a row belongs to: the year of its order in a calendar from ``start``."""
+    year = F.year(F.date_add(F.lit(start), F.col("date_id").cast("int") - 1))
+    return F.coalesce(year.cast("string"), F.lit("undated"))
 
 
 def load_star(build: StarBuild, wh: Warehouse) -> dict[str, int]:
@@ -142,7 +144,7 @@ def load_star(build: StarBuild, wh: Warehouse) -> dict[str, int]:
     violation leaves every table at its previous version. Returns the row
     count of every written table.
     """
-    return wh.write_many({table: build.table(table) for table in LOAD_ORDER}, check=_key_check)
+    return wh.write_many({table: build.table(table) for table in LOAD_ORDER}, check=_key_check, parts={FACT: fact_year(build.start)})
 
 
 def full_load(spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.date = AS_OF,
@@ -165,7 +167,7 @@ def create_warehouse(spark: SparkSession, root: str, warehouse: str | None = Non
     The tables are read back and counted in one stacked query.
     """
     wh = _warehouse(spark, warehouse)
-    wh.write_many({t: spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in LOAD_ORDER})
+    wh.write_many({t: spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in LOAD_ORDER}, parts={FACT: fact_year(CALENDAR_START)})
     tables = {t: wh.read(t) for t in LOAD_ORDER}
     counts = reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("row_count"))
                                             .select(F.lit(t).alias("table_name"), "row_count")
@@ -277,8 +279,8 @@ def fact_customer_churn(spark: SparkSession, root: str, warehouse: str | None =
     """Build the fact, write it (rejected if fact_id or sales_order_id repeats or is null), read it back."""
     wh = _warehouse(spark, warehouse)
     build = build_star(spark, root, as_of, start, end)
-    wh.write("fact_customer_churn", build.table("fact_customer_churn"), check=_table_key_check("fact_customer_churn"))
-    return wh.read("fact_customer_churn")
+    wh.write_many({FACT: build.table(FACT)}, check=_key_check, parts={FACT: fact_year(start)})
+    return wh.read(FACT)
 
 
 def fact_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, start: dt.date = CALENDAR_START,
@@ -302,7 +304,7 @@ def _loaded(spark: SparkSession, root: str, warehouse: str | None, tables: tuple
     wh = _warehouse(spark, warehouse)
     if warehouse is None:
         before = _previous_star(spark, root)
-        wh.write_many({t: before.table(t) for t in tables}, check=_key_check)
+        wh.write_many({t: before.table(t) for t in tables}, check=_key_check, parts={FACT: fact_year(before.start)})
     return wh
 
 
@@ -396,23 +398,71 @@ def update_changed_facts(spark: SparkSession, root: str, compare_rounded: bool =
     return refresh.update_changed_facts(fact, fresh, compare_rounded)
 
 
+def _stored_span(wh: Warehouse) -> tuple[dt.date, dt.date]:
+    """First and last day of the stored calendar; an empty one ends before it starts."""
+    dates = wh.read("dim_date")
+    start, last = first_day(dates) or CALENDAR_START, dates.agg(F.max("date_id")).first()[0] or 0
+    return start, start + dt.timedelta(days=last - 1)
+
+
+def _change_facts(wh: Warehouse, start: dt.date, changed: DataFrame | None, appended: DataFrame | None = None) -> None:
+    """Commit a fact version with the rows of ``changed`` in place of their ``before``, and those of ``appended``.
+
+    Only years that lose rows are written anew; a year that only gains some
+    gets one more folder, and all other years keep their files.
+    """
+    year, rows, years = fact_year(start), appended, []
+    if changed is not None:
+        new = changed.drop("before")
+        old = changed.select("before.date_id").select(year.alias("year")).distinct()
+        years = [row["year"] for row in old.collect()]  # one row a year
+        kept = wh.read_parts(FACT, years) if wh.folders(FACT) is not None else wh.read(FACT).filter(year.isin(*years))
+        rows = kept.join(changed.select("fact_id"), "fact_id", "left_anti").unionByName(new)
+        rows = rows if appended is None else rows.unionByName(appended)
+    wh.change_parts(FACT, rows, year, years, check=_table_key_check(FACT))
+
+
 def append_new_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append current orders that the stored fact lacks; returns the appended rows as read back.
 
     The stored calendar is extended first. Ids continue after the loaded
     maximum in order-id order; orders outside the calendar get no date id.
+    Only the new rows are written: the files of all earlier facts stay.
     """
-    wh = _loaded(spark, root, warehouse, ("dim_date", "fact_customer_churn"))
-    dates = extend_dim_date(spark, root, wh.root)
-    start, last = first_day(dates), dates.agg(F.max("date_id")).first()[0]
-    start = start or CALENDAR_START
-    fact, fresh = wh.read("fact_customer_churn"), build_star(spark, root)
+    wh = _loaded(spark, root, warehouse, ("dim_date", FACT))
+    extend_dim_date(spark, root, wh.root)
+    start, end = _stored_span(wh)
+    fact, fresh = wh.read(FACT), build_star(spark, root)
     loaded = fact.agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
     rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)
-    new = refresh.append_new_facts(fact, rows, start, start + dt.timedelta(days=(last or 0) - 1))
-    wh.write("fact_customer_churn", fact.unionByName(new), check=_table_key_check("fact_customer_churn"))
-    return wh.read("fact_customer_churn").filter(F.col("fact_id") > loaded).select(
-        "fact_id", "sales_order_id", "customer_id", "date_id")
+    _change_facts(wh, start, None, refresh.append_new_facts(fact, rows, start, end))
+    return wh.read(FACT).filter(F.col("fact_id") > loaded).select("fact_id", "sales_order_id", "customer_id", "date_id")
+
+
+def apply_order_corrections(spark: SparkSession, root: str, warehouse: str, as_of: dt.date = AS_OF,
+                            compare_rounded: bool = False) -> DataFrame:
+    """Bring corrected orders into the facts of a stored warehouse and list the facts they changed.
+
+    The stored band limits are renewed first, as the rewritten facts are
+    scored by them. Facts keep their ids, none is added or removed, and only
+    the years that hold changed facts are written. An order whose customer
+    isn't in the stored dimension, or whose date isn't in the stored calendar,
+    leaves its fact as it is. Returns one row for each fact whose stored date,
+    customer, rep or amounts are different now; a second run returns none.
+    """
+    wh = _warehouse(spark, warehouse)
+    fresh = build_star(spark, root, as_of)
+    wh.write_many({t: refresh.refresh_band_limits(wh.read(t), fresh.table(t)) for t in BAND_TABLES}, check=_key_check)
+    start, end = _stored_span(wh)
+    rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, end, members=wh.read("dim_customer"))
+    changed = materialize(refresh.changed_facts(wh.read(FACT), rows, compare_rounded), "corrections")
+    if not changed.isEmpty():
+        _change_facts(wh, start, changed)
+    stored = ("date_id", "customer_id", "sales_person_id", "sub_total", "tax", "freight", "total_due")
+    moved = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col("before")[c]) for c in stored])
+    pairs = [column for c in ("customer_id", "sales_person_id", "total_due", "churn_ratio")
+             for column in (F.col("before")[c].alias(f"{c}_before"), F.col(c).alias(f"{c}_after"))]
+    return changed.filter(moved).select("fact_id", "sales_order_id", *pairs)
 
 
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -425,18 +475,14 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
     stand-in for yesterday's load; ``load_previous`` overrides either. Then, in
     order: band limits, ratio grid and churn bands are updated by key; the
     calendar is extended; both dimensions are merged; changed facts are
-    rewritten and new ones appended. Every table gets a new committed
-    version; returns each table's row count after the refresh.
+    rewritten and new ones appended; years without changes keep their files.
+    Returns each table's number of rows before and after the refresh.
     """
     wh = _warehouse(spark, warehouse)
     if load_previous if load_previous is not None else warehouse is None:
         load_star(_previous_star(spark, root), wh)
     fresh = build_star(spark, root, as_of)
-    counts: dict[str, int] = {}
-
-    def put(tables: dict[str, DataFrame]) -> None:
-        counts.update(wh.write_many(tables, check=_key_check))
-
+    before = {table: wh.read(table).count() for table in LOAD_ORDER}
     # Every table but the fact depends only on its own previous version and the
     # fresh build, so the nine are written and checked together.
     updated = {table: refresh.refresh_band_limits(wh.read(table), fresh.table(table)) for table in BAND_TABLES}
@@ -450,18 +496,15 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = No
                                                 ["customer_id"], CUSTOMER_COMPARE, null_safe)
     updated["dim_sales_person"] = merge.type1_merge(wh.read("dim_sales_person"), fresh.table("dim_sales_person"),
                                                     ["sales_person_id", "customer_id"], REP_COMPARE, null_safe)
-    put(updated)
+    after = wh.write_many(updated, check=_key_check)
     # Date ids count from the stored calendar's own first day.
-    last_id = wh.read("dim_date").agg(F.max("date_id")).first()[0]
-    start = first_day(wh.read("dim_date")) or CALENDAR_START
-    end = start + dt.timedelta(days=int(last_id) - 1) if last_id is not None else None
+    start, end = _stored_span(wh)
     # The fresh fact rows are built once: those with a date id may update facts, all may be appended.
     rows = star.scored_fact_rows(fresh.scoring, fresh.customers, fresh.persons, start, None)
-    in_cal = in_calendar(F.col("order_date"), start, end) if end else F.lit(False)
-    dated = rows.withColumn("date_id", F.when(in_cal, date_id_of(F.col("order_date"), start)))
-    fact = wh.read("fact_customer_churn")
-    rewritten = refresh.update_changed_facts(fact, dated, compare_rounded)
+    dated = rows.withColumn("date_id", F.when(in_calendar(F.col("order_date"), start, end), date_id_of(F.col("order_date"), start)))
+    fact = wh.read(FACT)
+    changed = materialize(refresh.changed_facts(fact, dated, compare_rounded), "changed")
     # Rewriting keeps every fact id and order id, so new orders are found against the previous version.
-    appended = refresh.append_new_facts(fact, rows, start, end or start - dt.timedelta(days=1))
-    put({"fact_customer_churn": rewritten.unionByName(appended)})
-    return spark.createDataFrame([(t, counts[t]) for t in LOAD_ORDER], "table_name string, row_count bigint")
+    _change_facts(wh, start, changed, refresh.append_new_facts(fact, rows, start, end))
+    after[FACT] = wh.read(FACT).count()
+    return spark.createDataFrame([(t, before[t], after[t]) for t in LOAD_ORDER], "table_name string, rows_before bigint, rows_after bigint")

@@ -5,15 +5,27 @@ it is reading. Each write therefore goes to a new version folder
 ``<root>/<table>/v<NNNNNN>``; a ``_COMMITTED`` marker is added only after
 the written rows pass the table's key checks, and readers take the newest
 committed version. A failed load leaves the previous version current.
+
+A large table can be kept in parts, such as the years of its rows. Its marker
+then lists the folders that make up the version. Appending writes the new rows
+alone, and changing some parts rewrites those parts; all other folders are
+shared with earlier versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
+# Column and folder name of a table's parts.
+PART = "part"
+# A part that consists of this many folders is written anew when rows are added to it.
+MOST_FOLDERS = 16
 
 
 class Warehouse:
@@ -62,10 +74,33 @@ class Warehouse:
         if not versions:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         v = versions[-1] if version is None else version
-        reader = self.spark.read
-        if table in self.schemas:
-            reader = reader.schema(self.schemas[table])
-        return reader.parquet(self.version_path(table, v))
+        folders = self.folders(table, v)
+        return self._read_path(table, self.version_path(table, v)) if folders is None else self._read_folders(table, folders)
+
+    def folders(self, table: str, version: int | None = None) -> list[str] | None:
+        """The folders of a version kept in parts, relative to the table's; None if the version is one folder."""
+        v = (self.versions(table) or [0])[-1] if version is None else version
+        marker = self._path(f"{self.version_path(table, v)}/{COMMIT_MARKER}")
+        fs = self._fs(marker.toString())
+        size = fs.getFileStatus(marker).getLen() if fs.exists(marker) else 0
+        if not size:
+            return None
+        stream = fs.open(marker)
+        try:
+            lines = bytes(stream.readNBytes(size)).decode().split("\n")
+        finally:
+            stream.close()
+        return [line for line in lines[1:] if line]
+
+    def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        """The rows of some parts of the newest version."""
+        wanted = set(parts)
+        return self._read_folders(table, [f for f in self.folders(table) or [] if part_of(f) in wanted])
+
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(*[f"{self.table_root(table)}/{f}" for f in folders])
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
         """Cast ``df`` to the table's declared columns; narrowing decimals round half up."""
@@ -85,26 +120,71 @@ class Warehouse:
         result = self.write_many({table: df}, wrapped)
         return result[table] if check is None else result
 
-    def write_many(self, frames: dict[str, DataFrame], check=None):
+    def write_many(self, frames: dict[str, DataFrame], check=None, parts: dict[str, Column] | None = None):
         """Write each frame as the next version of its table; commit them all once ``check`` passes.
 
         ``check`` receives ``{table: written rows read back}`` and raises on
         a violation, in which case no table is committed. Returns what
         ``check`` returns (without a check, each table's new version number).
+        Tables in ``parts`` are kept in parts, named by that text column.
         """
-        written = {}
-        for table, df in frames.items():
-            version = (self.versions(table, committed=False) or [0])[-1] + 1
-            path = self.version_path(table, version)
-            self.conform(table, df).write.mode("errorifexists").parquet(path)
-            written[table] = (version, path)
+        written = {table: self._write_version(table, df, (parts or {}).get(table)) for table, df in frames.items()}
         result = {table: version for table, (version, _) in written.items()}
         if check is not None:
-            result = check({table: self._read_path(table, path) for table, (_, path) in written.items()})
-        for _, path in written.values():
-            self._fs(path).create(self._path(f"{path}/{COMMIT_MARKER}")).close()
+            result = check({table: self._read_path(table, self.version_path(table, version)) if folders is None
+                            else self._read_folders(table, folders) for table, (version, folders) in written.items()})
+        for table, (version, folders) in written.items():
+            self._commit(table, version, folders)
         return result
 
+    def change_parts(self, table: str, rows: DataFrame, part: Column, replaced: Iterable[str] = (),
+                     check: Callable[[DataFrame], object] | None = None) -> int:
+        """Commit a version with ``rows`` added and the earlier rows of the ``replaced`` parts left out.
+
+        Only ``rows`` are written; ``check`` receives them as read back. The
+        other parts' folders stay as they are, unless rows come to a part that
+        has MOST_FOLDERS of them: it is then written anew as one. A version
+        that is not kept in parts yet is written anew in parts.
+        """
+        replaced, old = set(replaced), self.folders(table)
+        if old is None:
+            kept = self.read(table).filter(~part.isin(*replaced)) if replaced else self.read(table)
+            rows, replaced, old = kept.unionByName(self.conform(table, rows)), set(), []
+        full = {name for name, n in Counter(map(part_of, old)).items() if n >= MOST_FOLDERS} - replaced
+        version, new = self._write_version(table, rows, part)
+        if check is not None:
+            check(self._read_folders(table, new))
+        if full := full & set(map(part_of, new)):
+            merged = [f for f in [*old, *new] if part_of(f) in full]
+            _, whole = self._write_version(table, self._read_folders(table, merged), part)
+            new = [f for f in new if part_of(f) not in full] + whole
+            version = self.versions(table, committed=False)[-1]
+        self._commit(table, version, [f for f in old if part_of(f) not in replaced | full] + new)
+        return version
+
+    def _write_version(self, table: str, df: DataFrame, part: Column | None) -> tuple[int, list[str] | None]:
+        """Write ``df`` as the next version without committing it; its number, and its folders if kept in parts."""
+        version = (self.versions(table, committed=False) or [0])[-1] + 1
+        path, rows = self.version_path(table, version), self.conform(table, df)
+        if part is None:
+            rows.write.mode("errorifexists").parquet(path)
+            return version, None
+        rows.withColumn(PART, part).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        found = [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))]
+        return version, sorted(f"v{version:06d}/{name}" for name in found if name.startswith(f"{PART}="))
+
+    def _commit(self, table: str, version: int, folders: list[str] | None) -> None:
+        """Add the marker, in one step, that makes a version current; it names the folders of a table kept in parts."""
+        marker = f"{self.version_path(table, version)}/{COMMIT_MARKER}"
+        if folders is None:
+            self._fs(marker).create(self._path(marker)).close()
+            return
+        draft = f"{marker}.draft"
+        stream = self._fs(marker).create(self._path(draft))
+        stream.write(bytearray("\n".join(["parts", *folders, ""]).encode()))
+        stream.close()
+        self._fs(marker).rename(self._path(draft), self._path(marker))
+
     def _read_path(self, table: str, path: str) -> DataFrame:
         reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
         return reader.parquet(path)
@@ -113,3 +193,8 @@ class Warehouse:
         """Commit an empty version with the declared schema (drop and recreate)."""
         schema = self.schemas[table]
         return self.write(table, self.spark.createDataFrame([], schema))
+
+
+def part_of(folder: str) -> str:
+    """The part that a folder of ``Warehouse.folders`` belongs to."""
+    return folder.rsplit(f"{PART}=", 1)[1]
