@@ -25,7 +25,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from churnmart.functions.ranking import DEFAULT_ROWS_PER_RANGE, value_at_rank
 
@@ -76,22 +76,32 @@ def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
     """``quartile_limits`` of several measures, computed together.
 
     Each measure is reduced to (value, count) and the reductions are stacked
-    with a measure tag, so one job gives every measure's n, min, max and
-    distinct count, and one window partitioned by measure finds every rank.
-    A measure with more distinct values than ``rows_per_range`` falls back
-    to the range-partitioned order statistic.
+    with a measure tag for ``limits_of_counts``.
     """
     stacked = None
     for name, (df, col) in measures.items():
-        part = (df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_v").isNotNull())
-                .select(F.lit(name).alias("_m"), F.col("_v").cast(_COMMON).alias("_v"), "_n"))
+        part = (df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(name).alias("measure"), F.col("value").cast(_COMMON).alias("value"), "n"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    stats = {r["_m"]: r for r in stacked.groupBy("_m").agg(
-        F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d"), F.min("_v").alias("mn"),
-        F.max("_v").alias("mx"), F.sum(F.col("_v") * F.col("_n")).alias("t")).collect()}  # one row per measure
+    return limits_of_counts(stacked, {name: df.schema[col].dataType for name, (df, col) in measures.items()}, rows_per_range)
+
+
+def limits_of_counts(counts: DataFrame, types: dict[str, DataType],
+                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> dict[str, QuartileLimits]:
+    """Quartile limits of the measures in ``counts``: measure, value (decimal) and the number ``n`` of rows with it.
+
+    One job gives every measure's n, min, max and distinct count, and one
+    window partitioned by measure finds every rank. A measure with more
+    distinct values than ``rows_per_range`` falls back to the
+    range-partitioned order statistic. ``types`` names the measures and the
+    types of their values.
+    """
+    stacked = counts.filter(F.col("value").isNotNull())
+    stats = {r["measure"]: r for r in stacked.groupBy("measure").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"), F.min("value").alias("mn"),
+        F.max("value").alias("mx"), F.sum(F.col("value") * F.col("n")).alias("t")).collect()}  # one row per measure
     targets, result = {}, {}
-    for name, (df, col) in measures.items():
+    for name in types:
         row = stats.get(name)
         n = int(row["n"]) if row is not None else 0
         rank = math.ceil(n / 4) + 1
@@ -99,22 +109,23 @@ def quartile_limits_many(measures: dict[str, tuple[DataFrame, str]],
             if int(row["d"]) <= rows_per_range:
                 targets[name] = rank
             else:
-                result[name] = value_at_rank(df, col, rank, rows_per_range)
+                own = stacked.filter(F.col("measure") == name).select("value", F.col("n").alias("_n"))
+                result[name] = value_at_rank(own, "value", rank, rows_per_range, distinct=int(row["d"]), total=n, counted=True)
     if targets:
-        w = Window.partitionBy("_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         target = F.create_map(*[x for m, r in targets.items() for x in (F.lit(m), F.lit(r))])
-        found = (stacked.filter(F.col("_m").isin(*targets))
-                 .withColumn("_cum", F.sum("_n").over(w))
-                 .filter(F.col("_cum") >= target[F.col("_m")])
-                 .groupBy("_m").agg(F.min("_v").alias("lo")).collect())
-        result.update({r["_m"]: r["lo"] for r in found})
+        found = (stacked.filter(F.col("measure").isin(*targets))
+                 .withColumn("_cum", F.sum("n").over(w))
+                 .filter(F.col("_cum") >= target[F.col("measure")])
+                 .groupBy("measure").agg(F.min("value").alias("lo")).collect())
+        result.update({r["measure"]: r["lo"] for r in found})
     limits = {}
-    for name, (df, col) in measures.items():
+    for name, kind in types.items():
         row = stats.get(name)
         if row is None:
             limits[name] = QuartileLimits(0, None, None, None)
             continue
-        cast = _caster(df.schema[col].dataType)
+        cast = _caster(kind)
         limits[name] = QuartileLimits(int(row["n"]), cast(row["mn"]), cast(result.get(name)), cast(row["mx"]),
                                       cast(row["t"]))
     return limits

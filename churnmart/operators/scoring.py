@@ -143,6 +143,21 @@ class ScoreBands:
         return getattr(self, band).frame(spark, limit_type)
 
 
+def bands_of_limits(limits: dict[str, QuartileLimits]) -> ScoreBands:
+    """The band sets from the limits of the measures frequency, recency, spend, rep_frequency and first_age.
+
+    ``first_age`` is the age of each customer's first order; only its maximum counts.
+    """
+    freq, rec, spend, rep = (limits[k] for k in ("frequency", "recency", "spend", "rep_frequency"))
+    return ScoreBands(
+        frequency=Bands.from_edges(frequency_edges(freq)),
+        # The outer limits are the ages of the newest and the oldest order of all.
+        recency=Bands.from_edges(recency_edges(rec, rec.min_value, limits["first_age"].hi), reverse=True),
+        spend=Bands.from_edges(spend_edges(spend)),
+        rep_frequency=Bands.from_edges(frequency_edges(rep)),
+        customers=freq.n, pairs=rep.n, orders=int(rep.total or 0))
+
+
 class ChurnScoring:
     """Measures, bands and scores of one set of orders at one as-of date.
 
@@ -177,15 +192,7 @@ class ChurnScoring:
                                            "spend": (c, "total_spent"),
                                            "rep_frequency": (self.pairs, "sales_person_frequency"),
                                            "first_age": (first_age, "first_age")})
-            freq, rec, spend, rep = (limits[k] for k in ("frequency", "recency", "spend", "rep_frequency"))
-            # Ages of the newest and the oldest order of all, and the number of orders.
-            span = (rec.min_value, limits["first_age"].hi, limits["rep_frequency"].total)
-            self._bands = ScoreBands(
-                frequency=Bands.from_edges(frequency_edges(freq)),
-                recency=Bands.from_edges(recency_edges(rec, span[0], span[1]), reverse=True),
-                spend=Bands.from_edges(spend_edges(spend)),
-                rep_frequency=Bands.from_edges(frequency_edges(rep)),
-                customers=freq.n, pairs=rep.n, orders=int(span[2] or 0))
+            self._bands = bands_of_limits(limits)
         return self._bands
 
     def churn_bands(self) -> Bands:

@@ -118,6 +118,18 @@ WAREHOUSE_KEYS: dict[str, tuple[str, ...]] = {
     "fact_customer_churn": ("fact_id",),
 }
 
+# Measures that are kept up to date from batches of order rows.
+MEASURE_SCHEMAS: dict[str, StructType] = {
+    "order_versions": _schema(
+        ("sales_order_id", L), ("revision_number", I), ("customer_id", L), ("sales_person_id", L), ("order_date", T),
+        ("total_due", DecimalType(19, 4))),
+    "customer_measures": _schema(
+        ("customer_id", L), ("total_frequency", L), ("total_spent", DecimalType(29, 4)), ("last_order_date", T)),
+    "pair_measures": _schema(("customer_id", L), ("sales_person_id", L), ("sales_person_frequency", L)),
+    # How many customers, pairs or orders have each value of a measure.
+    "measure_values": _schema(("measure", S), ("value", DecimalType(38, 4)), ("n", L)),
+}
+
 # Store tables of the store analytics (not part of the ten-table warehouse).
 STORE_SCHEMAS: dict[str, StructType] = {
     "dim_store": _schema(

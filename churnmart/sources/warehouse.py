@@ -92,10 +92,10 @@ class Warehouse:
             stream.close()
         return [line for line in lines[1:] if line]
 
-    def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
-        """The rows of some parts of the newest version."""
+    def read_parts(self, table: str, parts: Iterable[str], version: int | None = None) -> DataFrame:
+        """The rows of some parts of the newest version, or of ``version``."""
         wanted = set(parts)
-        return self._read_folders(table, [f for f in self.folders(table) or [] if part_of(f) in wanted])
+        return self._read_folders(table, [f for f in self.folders(table, version) or [] if part_of(f) in wanted])
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
@@ -150,28 +150,52 @@ class Warehouse:
         if old is None:
             kept = self.read(table).filter(~part.isin(*replaced)) if replaced else self.read(table)
             rows, replaced, old = kept.unionByName(self.conform(table, rows)), set(), []
-        full = {name for name, n in Counter(map(part_of, old)).items() if n >= MOST_FOLDERS} - replaced
-        version, new = self._write_version(table, rows, part)
-        if check is not None:
-            check(self._read_folders(table, new))
-        if full := full & set(map(part_of, new)):
-            merged = [f for f in [*old, *new] if part_of(f) in full]
-            _, whole = self._write_version(table, self._read_folders(table, merged), part)
-            new = [f for f in new if part_of(f) not in full] + whole
-            version = self.versions(table, committed=False)[-1]
-        self._commit(table, version, [f for f in old if part_of(f) not in replaced | full] + new)
+        version, folders = self._change_version(table, rows, part, replaced, old, None, check)
+        self._commit(table, version, folders)
+        return version
+
+    def common_version(self, tables: Iterable[str]) -> int:
+        """The newest version that all ``tables`` have committed (0 if none)."""
+        return max(set.intersection(*[set(self.versions(table)) for table in tables]), default=0)
+
+    def change_together(self, changes: dict[str, tuple[DataFrame, Column, Iterable[str]]]) -> int:
+        """``change_parts`` of several tables (rows, part, replaced parts) that always change together.
+
+        They build on ``common_version`` and get the same new number. A change
+        that stops before all tables have committed is as if it never was.
+        """
+        base = self.common_version(changes)
+        version = max(max(self.versions(table, committed=False), default=0) for table in changes) + 1
+        written = {table: self._change_version(table, rows, part, set(replaced), (self.folders(table, base) or []) if base else [], version)
+                   for table, (rows, part, replaced) in changes.items()}
+        for table, (_, folders) in written.items():
+            self._commit(table, version, folders)
         return version
 
-    def _write_version(self, table: str, df: DataFrame, part: Column | None) -> tuple[int, list[str] | None]:
+    def _change_version(self, table: str, rows: DataFrame, part: Column, replaced: set[str], old: list[str], version: int | None,
+                        check: Callable[[DataFrame], object] | None = None) -> tuple[int, list[str]]:
+        """Write the next version as ``old`` folders without ``replaced`` parts, plus ``rows``; don't commit it."""
+        version, new = self._write_version(table, rows, part, version)
+        if check is not None:
+            check(self._read_folders(table, new))
+        gained = set(map(part_of, new)) - replaced
+        full = {name for name, n in Counter(map(part_of, old)).items() if n >= MOST_FOLDERS and name in gained}
+        if full:
+            merged = self._read_folders(table, [f for f in [*old, *new] if part_of(f) in full])
+            new = [f for f in new if part_of(f) not in full] + self._write_version(table, merged, part, version, "/merged")[1]
+        return version, [f for f in old if part_of(f) not in replaced | full] + new
+
+    def _write_version(self, table: str, df: DataFrame, part: Column | None, version: int | None = None,
+                       inside: str = "") -> tuple[int, list[str] | None]:
         """Write ``df`` as the next version without committing it; its number, and its folders if kept in parts."""
-        version = (self.versions(table, committed=False) or [0])[-1] + 1
-        path, rows = self.version_path(table, version), self.conform(table, df)
+        version = version or (self.versions(table, committed=False) or [0])[-1] + 1
+        path, rows = self.version_path(table, version) + inside, self.conform(table, df)
         if part is None:
             rows.write.mode("errorifexists").parquet(path)
             return version, None
         rows.withColumn(PART, part).write.mode("errorifexists").partitionBy(PART).parquet(path)
         found = [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))]
-        return version, sorted(f"v{version:06d}/{name}" for name in found if name.startswith(f"{PART}="))
+        return version, sorted(f"v{version:06d}{inside}/{name}" for name in found if name.startswith(f"{PART}="))
 
     def _commit(self, table: str, version: int, folders: list[str] | None) -> None:
         """Add the marker, in one step, that makes a version current; it names the folders of a table kept in parts."""
