@@ -1,7 +1,8 @@
-"""Segmentation and prediction jobs over the loaded warehouse of a source folder.
+"""Segmentation and prediction jobs over the facts of a churn warehouse.
 
-The warehouse is built as in the load job (as of the default date, over
-the default calendar); rows are fact rows.
+With a ``warehouse`` folder the jobs read its stored tables and no orders.
+Without one, the warehouse is built from the source folder as in the load job
+(as of the default date, over the default calendar). Rows are fact rows.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import os
 import datetime as dt
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,116 +18,151 @@ from churnmart.operators import ml
 from churnmart.plans.defaults import AS_OF, CALENDAR_END, CALENDAR_START
 from churnmart.plans.warehouse import build_star
 from churnmart.session import materialize, scratch_path
+from churnmart.sources.schemas import WAREHOUSE_SCHEMAS
+from churnmart.sources.warehouse import Warehouse
 
 
 def model_frame(spark: SparkSession, root: str, as_of: dt.date = AS_OF, start: dt.date = CALENDAR_START,
-                end: dt.date = CALENDAR_END) -> DataFrame:
-    """Fact rows of the warehouse built from ``root``, joined to their customer and calendar rows.
+                end: dt.date = CALENDAR_END, warehouse: str | None = None) -> DataFrame:
+    """Fact rows of ``warehouse``, or of one built from ``root``, joined to their customer and calendar rows.
 
     Customer and fact row counts are bounded by the customers and orders
     the scoring step has already counted, so they are not counted again.
     """
+    if warehouse:
+        stored = Warehouse(spark, warehouse, WAREHOUSE_SCHEMAS)
+        return ml.model_frame(stored.read("fact_customer_churn"), stored.read("dim_customer"), stored.read("dim_date"))
     build = build_star(spark, root, as_of, start, end)
     bounds = build.scoring.bands
     return ml.model_frame(build.table("fact_customer_churn"), build.table("dim_customer"), build.table("dim_date"),
                           customer_rows=bounds.customers, fact_rows=bounds.orders)
 
 
-def _flagged(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(ml.churn_flag(model_frame(spark, root)))
+def _flagged(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return materialize(ml.churn_flag(model_frame(spark, root, warehouse=warehouse)))
 
 
-def churn_flag(spark: SparkSession, root: str) -> DataFrame:
-    return _flagged(spark, root).select("fact_id", "customer_id", "churn_ratio", "churn_flag")
+def churn_flag(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _flagged(spark, root, warehouse=warehouse).select("fact_id", "customer_id", "churn_ratio", "churn_flag")
 
 
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    z = ml.standardize(_flagged(spark, root))
+def standardize_features(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    z = ml.standardize(_flagged(spark, root, warehouse=warehouse))
     return z.select("fact_id", *[f"z_{c}" for c in ml.SEGMENT_FEATURES])
 
 
-def kmeans_segments(spark: SparkSession, root: str, k: int = 2, seed: int = 42) -> DataFrame:
-    return ml.kmeans_segments(ml.standardize(_flagged(spark, root)), k=k, seed=seed)
+def kmeans_segments(spark: SparkSession, root: str, k: int = 2, seed: int = 42, warehouse: str | None = None) -> DataFrame:
+    return ml.kmeans_segments(ml.standardize(_flagged(spark, root, warehouse=warehouse)), k=k, seed=seed)
 
 
-def segment_churn_rate(spark: SparkSession, root: str, segment_col: str = "recency_score") -> DataFrame:
+def segment_churn_rate(spark: SparkSession, root: str, segment_col: str = "recency_score", warehouse: str | None = None) -> DataFrame:
     """Rows and mean churn flag per segment; rows without a segment form one of their own."""
-    return ml.segment_churn_rate(ml.churn_flag(model_frame(spark, root), keep=(segment_col,)), segment_col)
+    return ml.segment_churn_rate(ml.churn_flag(model_frame(spark, root, warehouse=warehouse), keep=(segment_col,)), segment_col)
 
 
-def flag_segments(spark: SparkSession, root: str) -> DataFrame:
-    return ml.flag_segments(_flagged(spark, root))
+def flag_segments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return ml.flag_segments(_flagged(spark, root, warehouse=warehouse))
 
 
-def segment_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return ml.segment_sizes(flag_segments(spark, root))
+def segment_sizes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return ml.segment_sizes(flag_segments(spark, root, warehouse=warehouse))
 
 
-def max_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return ml.max_normalize(model_frame(spark, root))
+def max_normalize(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return ml.max_normalize(model_frame(spark, root, warehouse=warehouse))
 
 
-def heuristic_churn_probability(spark: SparkSession, root: str) -> DataFrame:
-    return ml.heuristic_churn_probability(max_normalize(spark, root)).select("fact_id", "churn_probability")
+def heuristic_churn_probability(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return ml.heuristic_churn_probability(max_normalize(spark, root, warehouse=warehouse)).select("fact_id", "churn_probability")
 
 
-def train_test_split(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42) -> DataFrame:
-    return ml.train_test_split(model_frame(spark, root), test, seed)
+def train_test_split(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42, warehouse: str | None = None) -> DataFrame:
+    return ml.train_test_split(model_frame(spark, root, warehouse=warehouse), test, seed)
 
 
-def _model_rows(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+def _model_rows(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42, warehouse: str | None = None) -> DataFrame:
     """Normalized features, heuristic label and split flag per fact row."""
-    frame = materialize(model_frame(spark, root))
+    frame = materialize(model_frame(spark, root, warehouse=warehouse))
     labelled = ml.heuristic_churn_probability(ml.max_normalize(frame))
     labelled = labelled.select("fact_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ml.FOREST_FEATURES],
                                F.coalesce("churn_probability", F.lit(1.0)).alias("churn_probability"))
     return materialize(labelled.join(ml.train_test_split(frame, test, seed), "fact_id"))
 
 
-def _fit(spark: SparkSession, root: str, trees: int = 100, seed: int = 42):
-    rows = _model_rows(spark, root)
+def _fit(spark: SparkSession, root: str, trees: int = 100, seed: int = 42, warehouse: str | None = None):
+    rows = _model_rows(spark, root, warehouse=warehouse)
     model = ml.fit_churn_forest(rows.filter(~F.col("is_test")), trees=trees, seed=seed)
     return model, rows
 
 
-def fit_churn_forest(spark: SparkSession, root: str, trees: int = 100, seed: int = 42) -> DataFrame:
+def fit_churn_forest(spark: SparkSession, root: str, trees: int = 100, seed: int = 42, warehouse: str | None = None) -> DataFrame:
     """Held-out rows with the heuristic label and the forest's prediction (clipped to [0, 1])."""
-    model, rows = _fit(spark, root, trees, seed)
+    model, rows = _fit(spark, root, trees, seed, warehouse)
     held_out = ml.predict(model, rows.filter(F.col("is_test")))
     return held_out.select("fact_id", F.col("churn_probability").alias("label"),
                            F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("prediction"))).alias("prediction"))
 
 
-def predict_churn_percentages(spark: SparkSession, root: str, trees: int = 100, seed: int = 42) -> DataFrame:
+def predict_churn_percentages(spark: SparkSession, root: str, trees: int = 100, seed: int = 42, warehouse: str | None = None) -> DataFrame:
     """Churn and stay percentages for every model row from the fitted forest."""
-    model, rows = _fit(spark, root, trees, seed)
+    model, rows = _fit(spark, root, trees, seed, warehouse)
     pred = ml.predict(model, rows)
     churn = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("prediction") * 100))
     return pred.select("fact_id", churn.alias("churn_pct"), (F.lit(100.0) - churn).alias("stay_pct"))
 
 
-def regression_mse(spark: SparkSession, root: str) -> DataFrame:
-    return ml.regression_mse(materialize(fit_churn_forest(spark, root)))
+def save_churn_forest(spark: SparkSession, warehouse: str, model: str, trees: int = 100, seed: int = 42) -> None:
+    """Fit the churn forest on a stored warehouse and save it in the new folder ``model``.
+
+    The highest fact id goes with it, so that scoring can tell later facts.
+    """
+    forest, _ = _fit(spark, "", trees, seed, warehouse)
+    forest.save(f"{model}/forest")
+    facts = Warehouse(spark, warehouse, WAREHOUSE_SCHEMAS).read("fact_customer_churn")
+    facts.agg(F.max("fact_id").alias("last_fact_id")).write.parquet(f"{model}/facts")
+
+
+def score_with_saved_model(spark: SparkSession, warehouse: str, model: str) -> DataFrame:
+    """Churn and stay percentages of every stored fact from a forest saved by ``save_churn_forest``.
+
+    Nothing is fitted, and only the warehouse is read. ``label`` is the
+    heuristic probability that the forest learned, over the present maxima;
+    ``is_new`` marks facts that came after the fit.
+    """
+    forest = RandomForestRegressionModel.load(f"{model}/forest")
+    last = spark.read.parquet(f"{model}/facts").first()["last_fact_id"]
+    frame = model_frame(spark, "", warehouse=warehouse)
+    features = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ml.FOREST_FEATURES]
+    rows = ml.heuristic_churn_probability(ml.max_normalize(frame).select("fact_id", *features))
+    churn = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("prediction") * 100))
+    scored = ml.predict(forest, rows).select("fact_id", F.col("churn_probability").alias("label"), churn.alias("churn_pct"))
+    return frame.select("fact_id", "sales_order_id").join(scored, "fact_id").select(
+        "fact_id", "sales_order_id", (F.col("fact_id") > F.lit(last or 0)).alias("is_new"), "label", "churn_pct",
+        (F.lit(100.0) - F.col("churn_pct")).alias("stay_pct"))
+
+
+def regression_mse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return ml.regression_mse(materialize(fit_churn_forest(spark, root, warehouse=warehouse)))
 
 
-def probability_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
-    pct = materialize(predict_churn_percentages(spark, root))
+def probability_histogram(spark: SparkSession, root: str, bins: int = 20, warehouse: str | None = None) -> DataFrame:
+    pct = materialize(predict_churn_percentages(spark, root, warehouse=warehouse))
     return ml.probability_histogram(ml.long_series(pct, ["churn_pct", "stay_pct"]), bins)
 
 
-def probability_density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
-    pct = materialize(predict_churn_percentages(spark, root))
+def probability_density(spark: SparkSession, root: str, points: int = 200, warehouse: str | None = None) -> DataFrame:
+    pct = materialize(predict_churn_percentages(spark, root, warehouse=warehouse))
     return ml.probability_density(ml.long_series(pct, ["churn_pct", "stay_pct"]), points)
 
 
-def export_segments_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def export_segments_csv(spark: SparkSession, root: str, target: str | None = None, warehouse: str | None = None) -> DataFrame:
     """One CSV folder per cluster (header, six columns, cluster kept in the files); returns them read back.
 
     The rows are partitioned on a copy of the cluster column, so each
     cluster lands in its own folder while the files still carry it.
     """
     out = target or f"{scratch_path(spark, 'segments')}/segments"
-    rows = flag_segments(spark, root)
+    rows = flag_segments(spark, root, warehouse=warehouse)
     rows.withColumn("segment", F.col("cluster")).write.partitionBy("segment").option("header", True) \
         .mode("errorifexists").csv(out)
     return read_segments_csv(spark, out)
@@ -140,14 +177,14 @@ def read_segments_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path).drop("segment"))
 
 
-def export_combined_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def export_combined_csv(spark: SparkSession, root: str, target: str | None = None, warehouse: str | None = None) -> DataFrame:
     """All segment rows as one CSV data set with a header, sorted by cluster then fact id.
 
     The global sort is a range-partitioned sort: part files are written in
     key order, so reading them in file-name order gives the sorted rows.
     """
     out = target or f"{scratch_path(spark, 'segments')}/combined"
-    flag_segments(spark, root).orderBy("cluster", "fact_id").write.option("header", True) \
+    flag_segments(spark, root, warehouse=warehouse).orderBy("cluster", "fact_id").write.option("header", True) \
         .mode("errorifexists").csv(out)
     return (spark.read.option("header", True).schema(SEGMENT_CSV_SCHEMA).csv(out)
             .withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())

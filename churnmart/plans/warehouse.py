@@ -465,6 +465,60 @@ def apply_order_corrections(spark: SparkSession, root: str, warehouse: str, as_o
     return changed.filter(moved).select("fact_id", "sales_order_id", *pairs)
 
 
+def rescore_stored_customers(spark: SparkSession, root: str, warehouse: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rescore the customers of a stored warehouse without a full refresh and list those whose scores moved.
+
+    Renews the limits of the three customer band tables, then merges the
+    customer dimension; all other tables stay. Returns the new customers and
+    those with another score, with the scores before and after.
+    """
+    wh, fresh = _warehouse(spark, warehouse), build_star(spark, root, as_of)
+    bands = ("dim_total_freq_score", "dim_recency_score", "dim_total_spent_score")
+    old = wh.read("dim_customer")
+    changed = {t: refresh.refresh_band_limits(wh.read(t), fresh.table(t)) for t in bands}
+    changed["dim_customer"] = merge.type1_merge(old, fresh.table("dim_customer"), ["customer_id"], CUSTOMER_COMPARE)
+    wh.write_many(changed, check=_key_check)
+    scores = {"current_total_freq_score": "frequency_score", "current_recency_score": "recency_score", "current_total_spent_score": "spent_score"}
+    before = old.select("customer_id", F.lit(True).alias("_known"), *[F.col(c).alias(f"{name}_before") for c, name in scores.items()])
+    after = wh.read("dim_customer").select("customer_id", *[F.col(c).alias(f"{name}_after") for c, name in scores.items()])
+    moved = reduce(lambda a, b: a | b, [~F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in scores.values()])
+    return after.join(before, "customer_id", "left").filter(F.col("_known").isNull() | moved).select(
+        "customer_id", F.col("_known").isNull().alias("is_new"), *[f"{name}_{side}" for name in scores.values() for side in ("before", "after")])
+
+
+def report_stored_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Facts, customers, money and flagged facts by quarter and churn level, from the stored tables alone."""
+    wh = _warehouse(spark, warehouse)
+    facts = wh.read(FACT).select("date_id", "churn_score", "customer_id", "total_due", "churn_ratio")
+    named = facts.join(wh.read("dim_date").select("date_id", "year", "quarter"), "date_id", "left").join(
+        wh.read("dim_churn_score").select("churn_score", "churn_level"), "churn_score", "left")
+    low = F.coalesce("churn_ratio", F.lit(0)) <= Decimal("0.5")
+    return named.groupBy("year", "quarter", "churn_level").agg(
+        F.count(F.lit(1)).alias("facts"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_due").cast("decimal(38,2)").alias("total_due"), F.count_if(low).alias("flagged"))
+
+
+def compare_with_reload(spark: SparkSession, root: str, warehouse: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How far the stored facts have drifted from those that a reload would write, column by column.
+
+    Refreshes leave old scores on facts that they don't rewrite. Orders are
+    matched by id; their row counts the orders that only one side has. Nothing
+    is written to the warehouse.
+    """
+    wh = _warehouse(spark, warehouse)
+    start, end = _stored_span(wh)
+    reload = wh.conform(FACT, build_star(spark, root, as_of, start, end).table(FACT))
+    columns = [c for c in WAREHOUSE_SCHEMAS[FACT].fieldNames() if c not in ("fact_id", "sales_order_id")]
+    side = lambda facts, name: facts.select("sales_order_id", F.struct(*columns).alias(name))
+    both = side(wh.read(FACT), "stored").join(side(reload, "fresh"), "sales_order_id", "full")
+    matched = F.col("stored").isNotNull() & F.col("fresh").isNotNull()
+    row = both.agg(F.count(F.lit(1)).alias("orders"), F.count_if(matched).alias("matched"),
+                   *[F.count_if(matched & ~F.col("stored")[c].eqNullSafe(F.col("fresh")[c])).alias(c) for c in columns]).first()
+    rows = [("sales_order_id", row["orders"], row["orders"] - row["matched"])] + [(c, row["matched"], row[c]) for c in columns]
+    return spark.createDataFrame([(*r, r[2] / r[1] if r[1] else None) for r in rows],
+                                 "column_name string, compared bigint, differing bigint, differing_share double")
+
+
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = None,
                       as_of: dt.date = AS_OF, compare_rounded: bool = False,
                       null_safe: bool = False, load_previous: bool | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from churnmart.plans import warehouse
+from churnmart.plans import models, warehouse
 from churnmart.sources.schemas import WAREHOUSE_SCHEMAS
 from churnmart.sources.warehouse import MOST_FOLDERS, Warehouse, part_of
 
@@ -88,3 +88,22 @@ def test_parts_are_merged_when_they_have_many_folders(spark):
     assert sorted(r["i"] for r in wh.read("t").collect()) == [1, 99]
     wh.change_parts("t", spark.createDataFrame([], schema), year, replaced=["2", "3"])
     assert wh.read("t").count() == 0
+
+
+def test_reports_scores_and_models_read_the_stored_tables(spark, corrected):
+    before, after = corrected
+    root, model = tempfile.mkdtemp(prefix="wh-"), tempfile.mkdtemp(prefix="model-") + "/churn"
+    warehouse.full_load(spark, before, root)
+    facts = Warehouse(spark, root, WAREHOUSE_SCHEMAS).read("fact_customer_churn").count()
+    assert sum(r["facts"] for r in warehouse.report_stored_warehouse(spark, root).collect()) == facts
+    assert all(r["differing"] == 0 for r in warehouse.compare_with_reload(spark, before, root).collect())
+    models.save_churn_forest(spark, root, model, trees=10)
+    first = {r["fact_id"]: r for r in models.score_with_saved_model(spark, root, model).collect()}
+    assert len(first) == facts and not any(r["is_new"] for r in first.values())
+    assert sum((r["churn_pct"] / 100 - r["label"]) ** 2 for r in first.values()) / facts < 0.002
+    assert warehouse.rescore_stored_customers(spark, after, root).count() > 0
+    assert warehouse.rescore_stored_customers(spark, after, root).count() == 0
+    new = warehouse.append_new_facts(spark, after, root).filter("date_id is not null").count()
+    again = models.score_with_saved_model(spark, root, model).collect()
+    assert sum(r["is_new"] for r in again) == new > 0
+    assert models.churn_flag(spark, "/no/such/folder", warehouse=root).count() == len(again)
