@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from churnmart.llm.components import connected_components
 from churnmart.llm.frames import add_columns, read_table, spread_lookup
-from churnmart.llm.words import HashIndex, byte_classes, hashed_words, mix, run_hashes
+from churnmart.llm.words import SLICE_BYTES, HashIndex, byte_classes, hashed_words, mix, run_hashes, text_slices
 from churnmart.session import materialize
 
 SHINGLE_WORDS = 3
@@ -26,8 +26,6 @@ LEAST_COMMON = 32
 LIST_ROWS, BLOCK_SETS = 50_000, 2_000
 #: Shingles of one group that are held in memory at once.
 BLOCK_SHINGLES = 1_000_000
-#: Whole sets that a task passes on at once.
-SETS_A_BATCH = 500
 PIVOTS = 16
 #: From about this size on, single shingles and bucket counts no longer tell sets apart, and sections are indexed instead.
 LONG_SET = 1_000
@@ -236,6 +234,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
             if rows >= enough:
                 yield from flush(False)
         yield from flush(True)
+        pa.default_memory_pool().release_unused()  # the process lives on and would keep it for later tasks
 
     return dealt.mapInArrow(linked, "a long, b long").distinct()
 
@@ -358,8 +357,8 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SETS_A_BATCH):
-                texts = batch.column(0).slice(start, SETS_A_BATCH)
+            for first, last, _, _ in text_slices(batch.column(0), SLICE_BYTES):
+                texts = batch.column(0).slice(first, last - first)
                 found = [(_name(s), s.tobytes()) for s in document_sets(texts, size) if len(s)]
                 names, elements = zip(*found) if found else ((), ())
                 yield pa.record_batch([pa.array(names, pa.int64()), pa.array(elements, pa.binary())], ["name", "elements"])
