@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 
@@ -99,7 +100,8 @@ def compress_record(record: bytes | pa.Buffer) -> bytes:
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
     """The records of one archive file, as RECORD_FIELDS plus the payload (None for revisits)."""
-    at, data = 0, gzip.decompress(data)
+    # A reader goes through many compressed records in one pass; gzip.decompress would copy the rest for each.
+    at, data = 0, gzip.GzipFile(fileobj=io.BytesIO(data)).read()
     while at < len(data):
         head_end = data.index(b"\r\n\r\n", at)
         head = dict(line.split(": ", 1) for line in data[at:head_end].decode().split("\r\n")[1:])
