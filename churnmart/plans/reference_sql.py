@@ -270,3 +270,53 @@ per AS (SELECT sales_person_id, count(DISTINCT customer_id) AS customers,
 SELECT per.sales_person_id, trim(p.first_name || ' ' || p.last_name), customers, at_risk,
        at_risk / customers, spend
 FROM per LEFT JOIN persons p ON p.business_entity_id = per.sales_person_id"""
+
+
+def _year_end(year: int) -> str:
+    """Each customer's latest order with its scores, over the orders up to the end of ``year``."""
+    after = f"DATE '{year + 1}-01-01'"
+    scores = SCORES.replace("FROM current_orders)", f"FROM current_orders WHERE order_date < {after})").replace(AS_OF, after)
+    return f"""SELECT * FROM (WITH {scores}
+        SELECT customer_id, {year} AS year, churn_ratio, churn_score, churn_level FROM leveled
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, sales_order_id DESC) = 1)"""
+
+
+HISTORY = CURRENT + """,
+history AS MATERIALIZED (""" + " UNION ALL ".join(map(_year_end, range(2019, 2025))) + """),
+spent AS (SELECT customer_id, year(order_date) AS year, sum(total_due) AS spend FROM current_orders GROUP BY ALL),
+outcomes AS (SELECT h.*, s.spend FROM history h
+             LEFT JOIN spent s ON s.customer_id = h.customer_id AND s.year = h.year + 1 WHERE h.year < 2024)"""
+
+CHURN_LEVEL_HISTORY_SQL = "WITH " + HISTORY + " SELECT customer_id, year, churn_score, churn_level FROM history"
+CHURN_BACKTEST_SQL = "WITH " + HISTORY + """ SELECT year, churn_ratio, churn_level, count(*), count(*) - count(spend),
+    (count(*) - count(spend)) / count(*), coalesce(sum(spend), 0) FROM outcomes GROUP BY ALL"""
+REVENUE_AT_RISK_SQL = "WITH " + HISTORY + """,
+rates AS (SELECT churn_ratio, (count(*) - count(spend)) / count(*) AS rate FROM outcomes GROUP BY ALL),
+losses AS (
+    SELECT c.territory_id, coalesce(s.spend, 0) AS spend,
+           coalesce(r.rate, (SELECT (count(*) - count(spend)) / count(*) FROM outcomes)) AS rate
+    FROM history h LEFT JOIN spent s ON s.customer_id = h.customer_id AND s.year = 2024
+    LEFT JOIN rates r ON r.churn_ratio IS NOT DISTINCT FROM h.churn_ratio
+    LEFT JOIN customers c ON c.customer_id = h.customer_id WHERE h.year = 2024)
+SELECT l.territory_id, any_value(t.name), count(*), sum(l.spend), sum(l.spend::DOUBLE * l.rate),
+       sum(l.spend::DOUBLE * l.rate) / nullif(sum(l.spend), 0)::DOUBLE
+FROM losses l LEFT JOIN territories t ON t.territory_id = l.territory_id GROUP BY l.territory_id"""
+RETENTION_CALL_LIST_SQL = "WITH " + SCORES + """,
+latest AS (SELECT * FROM leveled
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, sales_order_id DESC) = 1)
+SELECT l.sales_person_id, row_number() OVER (PARTITION BY l.sales_person_id ORDER BY l.total_spent DESC, l.customer_id),
+       l.customer_id, p.first_name, p.last_name, s.name, l.churn_level, l.order_date, l.total_spent
+FROM latest l LEFT JOIN customers c ON c.customer_id = l.customer_id
+LEFT JOIN persons p ON p.business_entity_id = c.person_id LEFT JOIN stores s ON s.business_entity_id = c.store_id
+WHERE l.churn_level IN ('Very High', 'High')"""
+COHORT_RETENTION_SQL = "WITH " + CURRENT + """,
+dated AS (SELECT *, year(order_date) * 4 + quarter(order_date) - 1 AS q,
+                 min(year(order_date) * 4 + quarter(order_date) - 1) OVER (PARTITION BY customer_id) AS c FROM current_orders),
+sizes AS (SELECT c, count(DISTINCT customer_id) AS customers FROM dated GROUP BY c)
+SELECT c // 4, c % 4 + 1, q - c, customers, count(DISTINCT customer_id), count(DISTINCT customer_id) / customers, sum(total_due)
+FROM dated JOIN sizes USING (c) GROUP BY c, q, customers"""
+CUSTOMER_ORDER_RHYTHM_SQL = "WITH " + CURRENT + f""",
+days AS (SELECT DISTINCT customer_id, order_date::DATE AS d FROM current_orders WHERE order_date < {AS_OF}),
+gaps AS (SELECT *, date_diff('day', lag(d) OVER (PARTITION BY customer_id ORDER BY d), d) AS gap FROM days)
+SELECT customer_id, count(*), median(gap), max(gap), max(d), date_diff('day', max(d), {AS_OF}),
+       date_diff('day', max(d), {AS_OF}) / median(gap) FROM gaps GROUP BY customer_id HAVING count(*) >= 2"""
