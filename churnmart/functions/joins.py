@@ -10,7 +10,7 @@ join would send that share to one task. ``lookup_join`` therefore:
    share of all rows (a bounded list, since at most 1/share keys can) are
    spread over ``salt_buckets`` tasks on the big side, and their lookup rows
    are replicated once per bucket. Cold keys keep salt 0, so the join stays
-   exact and one-to-one.
+   exact and one-to-one. Rows with a null key match nothing and are spread too.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
 
     ``small_rows`` is the checked size of ``small``. ``hot`` lists the hot keys
     (see ``hot_keys``); ``salt_col`` is a column of ``big`` that spreads a hot
-    key's rows (for example the order id).
+    key's rows, and those without a key (for example the order id).
     """
     on = list(on)
     if small_rows <= broadcast_rows_limit(big.sparkSession):
@@ -53,9 +53,12 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
         return big.join(small, on, how)
     # The hot-key list is bounded by 1 / HOT_SHARE rows, so broadcasting it is safe.
     flagged_hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    spread = F.col("_hot")
+    for key in on:
+        spread = spread | F.col(key).isNull()
     salted_big = (big.join(flagged_hot, on, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_col)),
-                                                                     F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"))
+                  .withColumn("_salt", F.when(spread, F.pmod(F.xxhash64(F.col(salt_col)),
+                                                                F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"))
                   .drop("_hot"))
     salted_small = (small.join(flagged_hot, on, "left")
                     .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.bands import Bands, QuartileLimits, equal_width_edges, quartile_limits
+from churnmart.functions.joins import hot_keys, lookup_join
 from churnmart.operators.merge import overwrite_merge
 from churnmart.operators.reports import _store_fanout
 from churnmart.operators.scoring import churn_level
@@ -113,6 +114,19 @@ def upsert_dim_store(target: DataFrame, source: DataFrame) -> DataFrame:
     return overwrite_merge(target, source, ["business_entity_id"])
 
 
+def store_places(stores: DataFrame, entity_addresses: DataFrame, addresses: DataFrame, state_provinces: DataFrame,
+                 address_types: DataFrame) -> DataFrame:
+    """Each store with its addresses, their provinces and types; one row with nulls for a store without any."""
+    store_rows = stores.select(F.col("business_entity_id").alias("store_id"), F.col("name").alias("store_name"))
+    provinces = state_provinces.select("state_province_id", "country_region_code", F.col("name").alias("state_province_name"), "territory_id")
+    located = (entity_addresses.select(F.col("business_entity_id").alias("store_id"), "address_id", "address_type_id")
+               .join(store_rows, "store_id", "left_semi")
+               .join(addresses.select("address_id", "address_line1", "address_line2", "state_province_id"), "address_id", "left")
+               .join(provinces, "state_province_id", "left")
+               .join(address_types.select("address_type_id", F.col("name").alias("address_type_name")), "address_type_id", "left"))
+    return store_rows.join(located, "store_id", "left")
+
+
 def store_purchase_geography(current: DataFrame, stores: DataFrame, entity_addresses: DataFrame,
                              addresses: DataFrame, state_provinces: DataFrame,
                              address_types: DataFrame) -> DataFrame:
@@ -120,22 +134,16 @@ def store_purchase_geography(current: DataFrame, stores: DataFrame, entity_addre
 
     Orders are reduced to (customer, rep) counts before fanning out to the
     rep's stores and each store's addresses; an order counts once per store
-    address. Missing matches give nulls, which group together.
+    address. Missing matches give nulls, which group together. The places are
+    put together per store first, so that counts without a store, which may be
+    a third of them, go through one join and are spread in it.
     """
     counts = materialize(current.groupBy("customer_id", "sales_person_id").agg(F.count(F.lit(1)).alias("_c")))
     total = counts.agg(F.sum("_c")).first()[0] or 0
-    with_store = _store_fanout(counts, stores, "_c", total)
-    store_rows = stores.select(F.col("business_entity_id").alias("store_id"), F.col("name").alias("store_name"))
-    store_addr = entity_addresses.select(F.col("business_entity_id").alias("store_id"), "address_id", "address_type_id")
-    geo = (with_store.join(store_rows, "store_id", "left")
-           .join(store_addr, "store_id", "left")
-           .join(addresses.select("address_id", "address_line1", "address_line2", "state_province_id"),
-                 "address_id", "left")
-           .join(state_provinces.select("state_province_id", "country_region_code",
-                                        F.col("name").alias("state_province_name"), "territory_id"),
-                 "state_province_id", "left")
-           .join(address_types.select("address_type_id", F.col("name").alias("address_type_name")),
-                 "address_type_id", "left"))
+    reached = (_store_fanout(counts, stores, "_c", total).groupBy("customer_id", "store_id").agg(F.sum("_c").alias("_c")))
+    places = materialize(store_places(stores, entity_addresses, addresses, state_provinces, address_types), "places")
+    hot = hot_keys(reached.groupBy("store_id").agg(F.sum("_c").alias("_c")), ["store_id"], "_c", total)
+    geo = lookup_join(reached, places, ["store_id"], "left", small_rows=places.count(), hot=hot, salt_col="customer_id")
     keys = ["customer_id", "store_id", "store_name", "address_line1", "address_line2", "country_region_code",
             "state_province_name", "territory_id", "address_type_id", "address_type_name"]
     return geo.groupBy(*keys).agg(F.sum("_c").cast("bigint").alias("purchase_count"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -92,6 +93,24 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert got == plain
 
 
+def test_rows_without_a_key_are_spread_in_a_shuffled_join(spark):
+    big = spark.createDataFrame([(None if i % 3 == 0 else i, i) for i in range(3000)], "k int, id int")  # a third has no key
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(3000)], "k int, v string")
+    changed = {"churnmart.broadcastRows": "0", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        joined = lookup_join(big, small, ["k"], "left", small_rows=3000, hot=spark.createDataFrame([(1,)], "k int"), salt_col="id")
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted((r.id, r.v) for r in rows) == [(i, None if i % 3 == 0 else f"v{i}") for i in range(3000)]
+    per_task = Counter(r.task for r in rows)
+    assert len(per_task) > 1 and max(per_task.values()) < 2 * 3000 / len(per_task)
+
+
 def test_type1_merge_semantics(spark):
     schema = "k int, a string, b int"
     target = spark.createDataFrame([(1, "x", 1), (2, "y", None), (3, "z", 3), (4, "w", 4)], schema)
