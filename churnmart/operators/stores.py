@@ -17,9 +17,15 @@ from churnmart.session import materialize
 from churnmart.sources.schemas import LIMIT
 
 
-def store_counts(current: DataFrame, stores: DataFrame) -> DataFrame:
-    """Orders per (customer, store); an order counts once for each store of its rep, null store when none."""
-    counts = materialize(current.groupBy("customer_id", "sales_person_id").agg(F.count(F.lit(1)).alias("_c")))
+def _rep_counts(current: DataFrame) -> DataFrame:
+    return materialize(current.groupBy("customer_id", "sales_person_id").agg(F.count(F.lit(1)).alias("_c")))
+
+
+def store_counts(counts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders ``_c`` per customer and rep as ``store_count`` per customer and store.
+
+    An order counts once for each store of its rep, and for the null store when there is none.
+    """
     total = counts.agg(F.sum("_c")).first()[0] or 0
     return (_store_fanout(counts, stores, "_c", total)
             .groupBy("customer_id", "store_id").agg(F.sum("_c").alias("store_count")))
@@ -31,8 +37,9 @@ def store_share(current: DataFrame, stores: DataFrame) -> DataFrame:
     The rounding is done in integers, floor((200a + b) / 2b) / 100, so it is
     exact; shares of one customer may add to more than 1.
     """
-    totals = current.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_total"))
-    counts = store_counts(current, stores).join(totals, "customer_id", "inner")
+    per_rep = _rep_counts(current)
+    totals = per_rep.groupBy("customer_id").agg(F.sum("_c").alias("_total"))
+    counts = store_counts(per_rep, stores).join(totals, "customer_id", "inner")
     hundredths = F.expr("(200 * store_count + _total) div (2 * _total)")
     return counts.select("customer_id", "store_id",
                          (hundredths.cast("decimal(20,0)") / F.lit(100)).cast(LIMIT).alias("share"))
@@ -138,9 +145,9 @@ def store_purchase_geography(current: DataFrame, stores: DataFrame, entity_addre
     put together per store first, so that counts without a store, which may be
     a third of them, go through one join and are spread in it.
     """
-    counts = materialize(current.groupBy("customer_id", "sales_person_id").agg(F.count(F.lit(1)).alias("_c")))
+    counts = _rep_counts(current)
     total = counts.agg(F.sum("_c")).first()[0] or 0
-    reached = (_store_fanout(counts, stores, "_c", total).groupBy("customer_id", "store_id").agg(F.sum("_c").alias("_c")))
+    reached = store_counts(counts, stores).withColumnRenamed("store_count", "_c")
     places = materialize(store_places(stores, entity_addresses, addresses, state_provinces, address_types), "places")
     hot = hot_keys(reached.groupBy("store_id").agg(F.sum("_c").alias("_c")), ["store_id"], "_c", total)
     geo = lookup_join(reached, places, ["store_id"], "left", small_rows=places.count(), hot=hot, salt_col="customer_id")
