@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A missing salesperson is counted as this rep in the churn measures.
 UNKNOWN_REP = -1
+# Order ids of one part of a stored order table.
+ORDERS_PER_PART = 5_000_000
 
 
 def current_orders(orders: DataFrame) -> DataFrame:
@@ -38,3 +40,8 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
         "sales_order_id", "order_date", "customer_id",
         rep_or_unknown().alias("sales_person_id"),
         "sub_total", "tax_amt", "freight", "total_due")
+
+
+def order_part() -> Column:
+    """The part of a stored order table that a row belongs to."""
+    return F.floor(F.col("sales_order_id") / ORDERS_PER_PART).cast("string")

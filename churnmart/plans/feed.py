@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmart.functions.orders import current_orders
+from churnmart.functions.joins import lookup_join
+from churnmart.functions.orders import ORDERS_PER_PART, current_orders, order_part
 from churnmart.operators import batches
 from churnmart.operators.metrics import latest_activity_date
 from churnmart.operators.star import customers_with_person
-from churnmart.session import scratch_path
+from churnmart.session import materialize, scratch_path
 from churnmart.sources import ingest
 from churnmart.sources.schemas import SOURCE_SCHEMAS
 from churnmart.sources.tables import read_table
+from churnmart.sources.warehouse import Warehouse, part_of
 
 
 def ingest_sales_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -89,6 +91,41 @@ def sample_order_batch(spark: SparkSession, root: str, n: int = 1000, seed: int
         "online_order_flag", "sub_total", "tax_amt", "freight", "total_due")
 
 
+def store_orders(spark: SparkSession, root: str, store: str) -> None:
+    """Keep the order table under ``store`` in parts by order id, so that later changes write few of them."""
+    Warehouse(spark, store, SOURCE_SCHEMAS).write_many({"sales_orders": read_table(spark, root, "sales_orders")},
+                                                       parts={"sales_orders": order_part()})
+
+
+def replace_order_batch(spark: SparkSession, root: str, store: str, from_id: int, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Replace all stored orders from ``from_id`` on by ``n`` seeded synthetic ones; returns these.
+
+    ``store`` was written by ``store_orders``. The new orders are dated after
+    the latest activity of those that stay. They go to customers with a
+    person, an earlier order and an address, and carry the customer's
+    territory, card (if any) and address. One commit removes the old batch
+    and adds the new one; parts with smaller ids alone are not written again.
+    """
+    wh = Warehouse(spark, store, SOURCE_SCHEMAS)
+    kept = batches.purge_orders(wh.read("sales_orders"), from_id)
+    latest = latest_activity_date(kept).first()["latest"]
+    if latest is None:
+        raise ValueError(f"no order below {from_id} to date new ones after")
+    customers = read_table(spark, root, "customers")
+    lookups = materialize(batches.customer_lookups(customers, read_table(spark, root, "person_cards"), read_table(spark, root, "entity_addresses"))
+                          .filter(F.col("address_id").isNotNull()), "lookups")
+    buyers = (lookups.join(customers_with_person(customers, read_table(spark, root, "persons")), "customer_id", "left_semi")
+              .join(kept.select("customer_id").distinct(), "customer_id", "left_semi").select("customer_id"))
+    batch = batches.sample_order_batch(spark, n, seed, latest.date(), from_id, buyers, read_table(spark, root, "sales_people"))
+    placed = lookup_join(batch, lookups, ["customer_id"], "inner", small_rows=lookups.count()).withColumns({
+        "bill_to_address_id": F.col("address_id"), "ship_to_address_id": F.col("address_id"), "comment": F.lit(None).cast("string"),
+        "rowguid": F.md5(F.concat_ws("-", F.lit(seed), "sales_order_id"))})
+    changed = {part for part in map(part_of, wh.folders("sales_orders")) if int(part) >= from_id // ORDERS_PER_PART}
+    rest = batches.purge_orders(wh.read_parts("sales_orders", changed), from_id)
+    wh.change_parts("sales_orders", rest.unionByName(wh.conform("sales_orders", placed)), order_part(), changed)
+    return wh.read("sales_orders").filter(F.col("sales_order_id") >= from_id)
+
+
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     """Violations per source key and reference rule; raises if a key rule fails."""
     from churnmart.operators.constraints import enforce_source_keys, validate_sources as rules

@@ -15,22 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from churnmart.functions.bands import limits_of_counts
+from churnmart.functions.orders import order_part
 from churnmart.operators import deltas
 from churnmart.operators.scoring import ScoreBands, bands_of_limits
 from churnmart.session import materialize
 from churnmart.sources.schemas import MEASURE_SCHEMAS
 from churnmart.sources.warehouse import Warehouse
 
-#: Order ids of one part of the stored versions, and parts of the customers' measures.
-ORDERS_PER_PART, CUSTOMER_PARTS = 5_000_000, 64
+#: Parts of the customers' measures.
+CUSTOMER_PARTS = 64
 #: Dates are counted as days from this one.
 EPOCH = dt.date(1970, 1, 1)
 
 
-def _order_part() -> Column:
-    return F.floor(F.col("sales_order_id") / ORDERS_PER_PART).cast("string")
-
-
 def _customer_part() -> Column:
     return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("string")
 
@@ -70,7 +67,7 @@ def update_customer_measures(spark: SparkSession, orders: DataFrame, store: str)
         return wh.read(table, base) if parts is None else wh.read_parts(table, parts, base)
 
     batch = materialize(deltas.order_versions(orders), "batch")
-    changes = materialize(deltas.version_changes(batch, stored("order_versions", _parts(batch, _order_part()))), "changes")
+    changes = materialize(deltas.version_changes(batch, stored("order_versions", _parts(batch, order_part()))), "changes")
     signed = deltas.signed_versions(changes)
     parts = _parts(signed, _customer_part())
     versions = changes.select("new.*")
@@ -110,7 +107,7 @@ def update_customer_measures(spark: SparkSession, orders: DataFrame, store: str)
 
     if not changes.isEmpty():
         wh.change_together({
-            "order_versions": (versions, _order_part(), ()),
+            "order_versions": (versions, order_part(), ()),
             "customer_measures": (kept(measures, customers, ["customer_id"]).unionByName(new_customers), _customer_part(), parts),
             "pair_measures": (kept(pairs, moved, pair).unionByName(new_pairs), _customer_part(), parts),
             "measure_values": (counted, F.col("measure"), ("frequency", "spend", "last_day", "order_day", "rep_frequency"))})
