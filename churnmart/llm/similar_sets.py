@@ -59,9 +59,11 @@ def is_long(n: int, percent: int) -> bool:
     return _band(n, percent) >= _band(LONG_SET, percent)
 
 
-def sections(s: np.ndarray, band: int, percent: int) -> np.ndarray:
+def sections(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, int]:
     """Hashes of the sections that the range of hash values is cut into for sets of ``band`` and the next band.
 
+    Also the least number of them that any set which overlaps enough has too.
+
     There are more sections than places in which two such sets that overlap
     enough can differ, so they have whole sections in common. Empty sections
     would tie unrelated sets. They are left out of sets that have at most
@@ -76,7 +78,9 @@ def sections(s: np.ndarray, band: int, percent: int) -> np.ndarray:
     sums = np.append(np.uint64(0), np.cumsum(mix(s), dtype=np.uint64))
     hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
     filled = cuts[1:] > cuts[:-1]
-    return hashes[filled] if count - filled.sum() <= spare else hashes
+    empty = int(count - filled.sum())
+    # At least spare + 1 sections are equal. A set with more empty ones may meet one that leaves its own out.
+    return (hashes[filled], spare + 1 - empty) if empty <= spare else (hashes, 1)
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -111,7 +115,8 @@ def sketch_documents(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], siz
     A set is indexed by its first shingles. A long one is indexed by its
     sections instead, as its own size band and the band below cut them; below
     the lowest such band, that means by first shingles. Only sets up to that
-    lowest band have bucket counts.
+    lowest band have bucket counts. ``least`` has the length of the first of
+    these two parts, and how many entries of each part a similar set shares.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -124,27 +129,47 @@ def sketch_documents(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], siz
             order = np.where(at >= 0, levels[at], 0) if len(keys) else np.zeros(len(s), np.uint64)
             return s[np.argsort(order, kind="stable")][:prefix_length(len(s), percent)]
 
-        def long_tokens(s: np.ndarray) -> np.ndarray:
+        def long_tokens(s: np.ndarray) -> tuple[np.ndarray, list[int]]:
             band = _band(len(s), percent)
-            return np.concatenate([first_shingles(s) if band == lowest_long else sections(s, band - 1, percent),
-                                   sections(s, band, percent)])
+            below, shared_below = (first_shingles(s), 0) if band == lowest_long else sections(s, band - 1, percent)
+            own, shared_own = sections(s, band, percent)
+            return np.concatenate([below, own]), [len(below), shared_below, shared_own]
 
         for batch in batches:
-            names, sizes, prefixes, maps = [], [], [], []
+            names, sizes, prefixes, leasts, maps = [], [], [], [], []
             for s in document_sets(batch.column(1), size):
-                long = is_long(len(s), percent)
-                first = long_tokens(s) if long else first_shingles(s)
+                first, least = long_tokens(s) if is_long(len(s), percent) else (first_shingles(s), None)
                 counts = np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=BUCKETS)
                 names.append(_name(s) if len(s) else None)
                 sizes.append(len(s))
                 prefixes.append(first.view(np.int64))
+                leasts.append(least)
                 maps.append(counts.astype(np.uint8).tobytes() if _band(len(s), percent) <= lowest_long else None)
             yield pa.record_batch([batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(prefixes, pa.list_(pa.int64())), pa.array(maps, pa.binary())],
-                                  ["doc_id", "name", "n", "prefix", "buckets"])
+                                   pa.array(prefixes, pa.list_(pa.int64())), pa.array(leasts, pa.list_(pa.int32())),
+                                   pa.array(maps, pa.binary())], ["doc_id", "name", "n", "prefix", "least", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, name long, n long, prefix array<long>, buckets binary")
+        sketched, "doc_id long, name long, n long, prefix array<long>, least array<int>, buckets binary")
+
+
+def without_lone_sections(sets: DataFrame) -> DataFrame:
+    """``sets`` without the sections of long sets that share too few of them with all others to be similar to any.
+
+    Long texts that only quote the same passages have a few small sections in
+    common. Those would tie thousands of them into one cluster.
+    """
+    sizes = F.col("least")[0]
+    parts = F.array(F.struct(F.lit(0).alias("part"), F.slice("prefix", F.lit(1), sizes).alias("tokens")),
+                    F.struct(F.lit(1).alias("part"), F.slice("prefix", sizes + 1, F.size("prefix")).alias("tokens")))
+    entries = sets.where("least is not null").select("name", F.inline(parts)).select("name", "part", F.explode("tokens").alias("token"))
+    lone = (entries.groupBy("token").agg(F.count("*").alias("sets"), F.min("name").alias("name"), F.min("part").alias("part"))
+            .where("sets = 1").groupBy("name").agg(F.count_if(F.col("part") == 0).alias("below"), F.count_if(F.col("part") == 1).alias("own")))
+    enough = lambda part, size, least: F.when(size - F.coalesce(part, F.lit(0)) >= F.col("least")[least], size).otherwise(0).cast("int")
+    below, own = enough(F.col("below"), sizes, 1), enough(F.col("own"), F.size("prefix") - sizes, 2)
+    kept = F.concat(F.slice("prefix", F.lit(1), below), F.slice("prefix", sizes + 1, own))
+    return sets.join(lone, "name", "left").withColumn(
+        "prefix", F.when(F.col("least").isNull(), F.col("prefix")).otherwise(kept)).drop("least", "below", "own")
 
 
 def may_match(n: np.ndarray, at: np.ndarray, buckets: np.ndarray, a, b, percent: int) -> np.ndarray:
@@ -350,8 +375,8 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     rows = materialize(sketch_documents(docs, common_shingles(docs, size, percent), size, percent), "sketches")
     sets = materialize(rows.where("n > 0").groupBy("name").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("prefix").alias("prefix"), F.first("buckets").alias("buckets")), "sets")
-    clusters = connected_components(candidate_links(sets, percent)).select(
+        F.first("prefix").alias("prefix"), F.first("least").alias("least"), F.first("buckets").alias("buckets")), "sets")
+    clusters = connected_components(candidate_links(without_lone_sections(sets), percent)).select(
         F.col("node").alias("name"), F.col("component").alias("cluster"))
     clusters = materialize(clusters.join(sets.select("name", "first_doc", "n"), "name"), "candidates")
 

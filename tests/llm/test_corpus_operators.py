@@ -103,16 +103,16 @@ def test_mixture_keeps_every_document_and_its_limits(spark):
     assert abs(-(weights * np.log(weights)).sum() - 0.5) < 1e-3
 
 
-def plain_groups(rows):
+def plain_groups(rows, size=3, percent=90):
     sets = []
     for _, t in rows:
         w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
-        sets.append({tuple(w[j:j + 3]) for j in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[j:j + size]) for j in range(max(1, len(w) - size + 1))} if w else set())
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             both = len(sets[a] & sets[b])
-            if sets[a] and sets[b] and 100 * both >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * both >= percent * len(sets[a] | sets[b]):
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
     first = {g: min(r[0] for r, h in zip(rows, group) if h == g) for g in group}
@@ -152,6 +152,21 @@ def test_long_texts_are_grouped_exactly(spark):
     assert sorted(tuple(r) for r in found.collect()) == plain_groups(rows)
 
 
+def test_long_texts_with_the_same_quotes_are_no_candidates(spark):
+    """Unrelated texts share passages; near copies of some of them are still found, on both sides of the limit."""
+    draw = random.Random(4)
+    quotes, texts = [text(draw, 60).split() for _ in range(4)], []
+    for i in range(24):
+        words = [f"{word}{i}" for word in text(draw, 1_500 + 60 * i).split()] + sum(quotes, [])
+        texts.append(" ".join(words))
+        for share in (0.02, 0.04, 0.045, 0.06) if i % 4 == 0 else ():
+            changed = set(draw.sample(range(len(words)), int(share * len(words) / 2)))
+            texts.append(" ".join(word + "x" if at in changed else word for at, word in enumerate(words)))
+    rows = list(enumerate(texts))
+    found = similar_sets.join_similar(documents(spark, rows), 5, 80)
+    assert sorted(tuple(r) for r in found.collect()) == plain_groups(rows, 5, 80)
+
+
 def test_components_of_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(chain).collect()}
