@@ -153,6 +153,17 @@ def sketch_documents(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], siz
         sketched, "doc_id long, name long, n long, prefix array<long>, least array<int>, buckets binary")
 
 
+def name_sets(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, and the name and size of its set."""
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(_name(s) if len(s) else None, len(s)) for s in document_sets(batch.column(1), size)]
+            names, sizes = zip(*found) if found else ((), ())
+            yield pa.record_batch([batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "name", "n"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(named, "doc_id long, name long, n long")
+
+
 def without_lone_sections(sets: DataFrame) -> DataFrame:
     """``sets`` without the sections of long sets that share too few of them with all others to be similar to any.
 
@@ -168,8 +179,8 @@ def without_lone_sections(sets: DataFrame) -> DataFrame:
     enough = lambda part, size, least: F.when(size - F.coalesce(part, F.lit(0)) >= F.col("least")[least], size).otherwise(0).cast("int")
     below, own = enough(F.col("below"), sizes, 1), enough(F.col("own"), F.size("prefix") - sizes, 2)
     kept = F.concat(F.slice("prefix", F.lit(1), below), F.slice("prefix", sizes + 1, own))
-    return sets.join(lone, "name", "left").withColumn(
-        "prefix", F.when(F.col("least").isNull(), F.col("prefix")).otherwise(kept)).drop("least", "below", "own")
+    cleaned = sets.where("least is not null").join(lone, "name", "left").withColumn("prefix", kept).drop("below", "own")
+    return sets.where("least is null").unionByName(cleaned).drop("least")
 
 
 def may_match(n: np.ndarray, at: np.ndarray, buckets: np.ndarray, a, b, percent: int) -> np.ndarray:
@@ -372,8 +383,10 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     the smallest. Equal sets are joined once, so copies cost one row each.
     """
     docs = docs.select("doc_id", "text")
-    rows = materialize(sketch_documents(docs, common_shingles(docs, size, percent), size, percent), "sketches")
-    sets = materialize(rows.where("n > 0").groupBy("name").agg(
+    # Sketches are made again for the sets: written for every copy of a text, they would take more room than all else.
+    rows = materialize(name_sets(docs, size), "names")
+    sketches = sketch_documents(docs, common_shingles(docs, size, percent), size, percent)
+    sets = materialize(sketches.where("n > 0").groupBy("name").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("n").alias("n"),
         F.first("prefix").alias("prefix"), F.first("least").alias("least"), F.first("buckets").alias("buckets")), "sets")
     clusters = connected_components(candidate_links(without_lone_sections(sets), percent)).select(
@@ -418,11 +431,14 @@ def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     leads = leads.groupBy("component").agg(F.min("name").alias("_lead"), F.first("doc_id").alias("_id"))
     named = add_columns(docs, "text", "_name long", lambda c: [pa.array(
         [_name(s) if len(s) else None for s in document_sets(c, size)], pa.int64())])
-    rows = named.join(leads.select("_lead", "_id"),
-                      (F.col("_name") == F.col("_lead")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    copy = F.row_number().over(Window.partitionBy("_name", "doc_id").orderBy(F.lit(0)))
-    return rows.withColumn("_copy", copy).where(
-        F.col("_name").isNull() | F.col("_lead").isNotNull() & (F.col("_copy") == 1)).select(*docs.columns)
+    # The join and the window go by one key, so that the texts are shuffled once.
+    wordless = F.col("_name").isNull()
+    rows = named.withColumn("_key", F.when(wordless, F.monotonically_increasing_id()).otherwise(F.xxhash64("_name", "doc_id")))
+    leads = leads.select("_lead", "_id", F.xxhash64("_lead", F.col("_id").cast(docs.schema["doc_id"].dataType)).alias("_key"))
+    copy = F.row_number().over(Window.partitionBy("_key", "_name", "doc_id").orderBy(F.lit(0)))
+    leading = (F.col("_name") == F.col("_lead")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return rows.join(leads, "_key", "left").where(wordless | leading).withColumn("_copy", copy).where(
+        wordless | (F.col("_copy") == 1)).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,7 +162,7 @@ class Encoder:
     ASCII, only the accented letters of U+00C0 to U+00FF are told apart.
     """
 
-    MOST_WORDS = 1_000_000  # then the words start anew, which bounds memory
+    MOST_WORDS = 200_000  # then the words start anew, which bounds memory
 
     def __init__(self, model: str, plain_names: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(model)

@@ -43,3 +43,8 @@ def assert_same_rows(spark_rows, sql_rows, label: str = "") -> None:
         only_b = list((b - a).elements())[:5]
         raise AssertionError(f"{label}: {sum(a.values())} vs {sum(b.values())} rows; "
                              f"only in Spark {only_a}; only in SQL {only_b}")
+
+
+def plan_of(df) -> str:
+    """The physical plan of a frame as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

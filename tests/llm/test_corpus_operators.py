@@ -21,6 +21,7 @@ import corpus_pipeline
 from churnmart.llm import language_model, lines, mixing, neighbours, passages, personal_data, similar_sets, token_files, toxicity, warc
 from churnmart.llm.token_files import Encoder, WaveletMatrix
 from churnmart.llm.components import connected_components
+from helpers import plan_of
 
 WORDS = [a + b for a in "ba ke li mo nu pe ra so tu vi".split() for b in "den for gat hil jor kun".split()]
 
@@ -217,6 +218,21 @@ def test_markov_model_is_exact_and_beats_word_frequencies(spark):
     assert np.allclose(model.log_likelihood(classes, np.array([0, 3, 5])), [plain[:3].sum(), plain[3:].sum()])
 
 
+def test_only_one_copy_stays_and_texts_are_shuffled_once(spark):
+    draw = random.Random(17)
+    a, b = text(draw, 40), text(draw, 40)
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, None), (None, " "), (4, None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many groups of similar texts
+    try:
+        kept = similar_sets.keep_one_of_each(documents(spark, rows))
+        plan = plan_of(kept)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (3, b), (None, None), (None, " "), (4, None)], key=str)
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_name" in line]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(7)
     x = draw.standard_normal((900, 16)).astype("f4")
