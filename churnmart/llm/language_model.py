@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnmart.llm.frames import read_table, unit_hash
+from churnmart.llm.frames import read_table
 from churnmart.llm.words import HashIndex, byte_classes, mix, span_hasher, text_slices, word_spans
 from churnmart.session import materialize
 
@@ -18,8 +18,8 @@ STATES = 8
 OWN_WORDS, ENDINGS = 4095, 1024
 #: Frequent words whose counts every task holds; the counts of all others are joined.
 HEAD_WORDS = 600_000
-#: Passes over all training texts, after a start on about START_DOCUMENTS of them.
-PASSES, START_DOCUMENTS, START_PASSES = 2, 1000, 12
+#: Passes over all training texts end when one raises the mean log10 probability of a token by less than this.
+SETTLED = 0.002
 #: Training texts are cut into runs of this many tokens, which are learnt from side by side.
 RUN_TOKENS = 256
 #: Stands for the end of a text, which counts as a token.
@@ -109,8 +109,11 @@ class MarkovModel:
         return cls((start + 0.1) / (start + 0.1).sum(), (move + 0.1) / (move + 0.1).sum(axis=1, keepdims=True),
                    np.vstack([emit / emit.sum(axis=0), np.ones(STATES)]))
 
-    def expected_counts(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch: how often each state starts, moves and emits in ``runs`` (a row each, padded with CLASSES)."""
+    def expected_counts(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Baum-Welch: how often each state starts, moves and emits in ``runs`` (a row each, padded with CLASSES).
+
+        The last value is the log10 probability of all of them.
+        """
         count, length = runs.shape
         given = self.emit[runs.T]
         ahead, scale = np.empty((length, count, STATES)), np.empty((length, count, 1))
@@ -129,7 +132,7 @@ class MarkovModel:
             share[t - 1] = ahead[t - 1] * back
         flat = runs.T.ravel()
         emits = np.stack([np.bincount(flat, share[:, :, k].ravel(), CLASSES + 1) for k in range(STATES)], axis=1)
-        return share[0].sum(axis=0), moves * self.move, emits
+        return share[0].sum(axis=0), moves * self.move, emits, float(np.log10(scale).sum())
 
     def log_likelihood(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of each whole text: the scaled forward recursion, side by side for all texts."""
@@ -162,47 +165,46 @@ def token_runs(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def fit_markov(docs: DataFrame, vocabulary: Vocabulary) -> MarkovModel:
     """Train on all texts of ``docs``: each pass sums the expected counts of every partition.
 
-    The states are first told apart on about START_DOCUMENTS texts, drawn by
-    hash; the probabilities come from the passes over all texts that follow.
+    What the tokens are emitted as is written once, as two bytes a token, and
+    read by every pass. The states start with random probabilities, which
+    tell them apart.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
 
-    def expected(model: MarkovModel, column: pa.Array, index: HashIndex) -> Iterator[tuple]:
-        for words, endings, starts in text_tokens(column):
-            runs = token_runs(shared.value.classes(index, words, endings)[0], starts)
-            for i in range(0, len(runs), 256):
-                yield model.expected_counts(runs[i:i + 256])
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashIndex(shared.value.keys)
+        for batch in batches:
+            for words, endings, starts in text_tokens(batch.column(0)):
+                runs = token_runs(shared.value.classes(index, words, endings)[0], starts).astype(np.int16)
+                yield pa.record_batch([pa.array([runs[i:i + 256].tobytes() for i in range(0, len(runs), 256)], pa.binary())], ["runs"])
 
-    draw = np.random.default_rng(0)
+    runs = materialize(docs.select("text").mapInArrow(coded, "runs binary"), "runs")
+    draw, size, before = np.random.default_rng(0), 1 + STATES + CLASSES + 1, -np.inf
     model = MarkovModel.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 50 * np.eye(STATES),
                                     draw.random((CLASSES, STATES)) + 0.5)
-    rows = docs.count()
-    some = docs.where(unit_hash("doc_id") < F.lit(START_DOCUMENTS / max(rows, 1))).select("text").toArrow().column(0)
-    index = HashIndex(vocabulary.keys)
-    for _ in range(START_PASSES):
-        sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES + 1, STATES))]
-        for chunk in some.chunks:
-            for found in expected(model, chunk, index):
-                sums = [a + b for a, b in zip(sums, found)]
-        model = MarkovModel.from_counts(*sums)
-
-    for _ in range(PASSES):
-        current = docs.sparkSession.sparkContext.broadcast(model)
+    while True:
+        current = spark.sparkContext.broadcast(model)
 
         def summed(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
-            index, total = HashIndex(shared.value.keys), np.zeros((1 + STATES + CLASSES + 1, STATES))
+            total = np.zeros((size + 1, STATES))
             for batch in batches:
-                for start, move, emit in expected(current.value, batch.column(0), index):
-                    total += np.vstack([start, move, emit])
+                for block in batch.column(0):
+                    start, move, emit, log = current.value.expected_counts(
+                        np.frombuffer(block.as_buffer(), np.int16).reshape(-1, RUN_TOKENS))
+                    total += np.vstack([start, move, emit, np.full(STATES, log)])
             yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(list(total), pa.list_(pa.float64()))],
                                   ["row", "sums"])
 
-        parts = docs.select("text").mapInArrow(summed, "row long, sums array<double>")
-        table = np.zeros((1 + STATES + CLASSES + 1, STATES))
+        parts = runs.mapInArrow(summed, "row long, sums array<double>")
+        table = np.zeros((size + 1, STATES))
         for row in parts.groupBy("row").agg(F.array(*[F.sum(F.col("sums")[k]) for k in range(STATES)])).collect():
             table[row[0]] = row[1]
-        model = MarkovModel.from_counts(table[0], table[1:STATES + 1], table[STATES + 1:])
-    return model
+        model = MarkovModel.from_counts(table[0], table[1:STATES + 1], table[STATES + 1:size])
+        now = table[size, 0] / max(1, vocabulary.tokens)
+        if now - before < SETTLED:
+            return model
+        before = now
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

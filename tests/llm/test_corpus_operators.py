@@ -218,6 +218,15 @@ def test_markov_model_is_exact_and_beats_word_frequencies(spark):
     assert np.allclose(model.log_likelihood(classes, np.array([0, 3, 5])), [plain[:3].sum(), plain[3:].sum()])
 
 
+def test_markov_model_learns_from_all_texts(spark):
+    draw = random.Random(16)
+    half = [WORDS[:30], WORDS[30:]]
+    docs = spark.createDataFrame([(" ".join(draw.choice(half[i % 2]) for _ in range(60)),) for i in range(200)], "text string")
+    # Without ids there is nothing to draw a sample by.
+    model = language_model.fit_markov(docs, language_model.count_words(docs)[1])
+    assert np.allclose(model.move.sum(axis=1), 1) and np.allclose(model.emit[:-1].sum(axis=0), 1)
+
+
 def test_only_one_copy_stays_and_texts_are_shuffled_once(spark):
     draw = random.Random(17)
     a, b = text(draw, 40), text(draw, 40)
