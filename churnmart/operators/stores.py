@@ -143,14 +143,18 @@ def store_purchase_geography(current: DataFrame, stores: DataFrame, entity_addre
     rep's stores and each store's addresses; an order counts once per store
     address. Missing matches give nulls, which group together. The places are
     put together per store first, so that counts without a store, which may be
-    a third of them, go through one join and are spread in it.
+    a third of them, go through one join and are spread in it. Equal places of
+    a store are one row that says how many they are, so the joined rows are
+    the result and the many texts in them are never shuffled.
     """
     counts = _rep_counts(current)
     total = counts.agg(F.sum("_c")).first()[0] or 0
     reached = store_counts(counts, stores).withColumnRenamed("store_count", "_c")
-    places = materialize(store_places(stores, entity_addresses, addresses, state_provinces, address_types), "places")
+    places = store_places(stores, entity_addresses, addresses, state_provinces, address_types)
+    place = ["store_id", "store_name", "address_line1", "address_line2", "country_region_code",
+             "state_province_name", "territory_id", "address_type_id", "address_type_name"]
+    places = materialize(places.groupBy(*place).agg(F.count(F.lit(1)).alias("_times")), "places")
     hot = hot_keys(reached.groupBy("store_id").agg(F.sum("_c").alias("_c")), ["store_id"], "_c", total)
     geo = lookup_join(reached, places, ["store_id"], "left", small_rows=places.count(), hot=hot, salt_col="customer_id")
-    keys = ["customer_id", "store_id", "store_name", "address_line1", "address_line2", "country_region_code",
-            "state_province_name", "territory_id", "address_type_id", "address_type_name"]
-    return geo.groupBy(*keys).agg(F.sum("_c").cast("bigint").alias("purchase_count"))
+    times = F.coalesce("_times", F.lit(1))  # none: no such store
+    return geo.select("customer_id", *place, (F.col("_c") * times).cast("bigint").alias("purchase_count"))
