@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from churnmart.operators import stores as store_ops
+from churnmart.operators import reports, stores as store_ops
 from helpers import plan_of
 
 
@@ -20,6 +20,17 @@ def stores(spark):
     return spark.createDataFrame([(1, "a", 7), (2, "b", 7), (3, "c", 8), (4, "d", None)], "business_entity_id long, name string, sales_person_id long")
 
 
+def test_store_counts_are_summed_where_they_are_made(orders, stores):
+    found = reports.store_frequency_summary(orders, stores)
+    served, expected = {7: [1, 2], 8: [3]}, {}
+    for r in orders.collect():
+        for store in served.get(r.sales_person_id, [None]):
+            key = r.customer_id, store, r.order_date.year
+            expected[key] = expected.get(key, 0) + 1
+    assert {(r.customer_id, r.store_id, r.year): r.total for r in found.collect()} == expected
+    assert not [line for line in plan_of(found).splitlines() if "Exchange hashpartitioning" in line and "store_id" in line]
+
+
 def test_places_of_a_store_are_joined_without_a_shuffle_of_their_texts(spark, orders, stores):
     places = [(1, 10, 1), (1, 11, 1), (1, 12, 2), (2, 10, 1)]  # two addresses of store 1 read the same
     addresses = [(10, "x", None, 5), (11, "x", None, 5), (12, "y", "z", 6)]
