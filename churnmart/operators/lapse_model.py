@@ -35,10 +35,12 @@ def lapse_probability(past: DataFrame, present: DataFrame) -> DataFrame:
     Both hold the columns of ``history.customer_states``. ``past`` is counted
     by classes of its features. That table has at most CLASSES ** 4 * 2 rows
     whatever the number of customers, so the fit runs on one sorted partition
-    and always gives the same model. Without any past the chance is one half.
+    and always gives the same model. The cells are shuffled to it: one task
+    that counted all of them would hold the memory of every partition at once.
+    Without any past the chance is one half.
     """
     cells = (_classes(past).groupBy(*FEATURES, F.col("lapsed").cast("double").alias("_label"))
-             .agg(F.count(F.lit(1)).cast("double").alias("_weight")).coalesce(1).sortWithinPartitions(*FEATURES, "_label").cache())
+             .agg(F.count(F.lit(1)).cast("double").alias("_weight")).repartition(1).sortWithinPartitions(*FEATURES, "_label").cache())
     try:
         if cells.isEmpty():
             return present.withColumn("probability", F.lit(0.5))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnmart.operators import history, lapse_model
 from churnmart.plans import history as jobs, reference_sql as ref
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, plan_of
 
 CASES = {
     "churn_level_history": (jobs.churn_level_history, ref.CHURN_LEVEL_HISTORY_SQL),
@@ -81,3 +81,12 @@ def test_later_orders_do_not_change_the_forecast(spark, sf001, tmp_path):
     orders_now.filter(~later).write.parquet(str(tmp_path / "sales_orders.parquet"))
     full, cut = ({r.customer_id: r.probability for r in jobs.predict_lapsed_customers(spark, root).collect()} for root in (sf001, str(tmp_path)))
     assert full == cut
+
+
+def test_cells_to_learn_from_are_not_counted_in_one_task(spark, monkeypatch):
+    states = spark.createDataFrame([(i, 10 * i, 2 + i, 1, 400 + 10 * i, i % 2 == 0) for i in range(40)],
+                                   "customer_id long, recency long, total_frequency long, year_orders long, first_age long, lapsed boolean")
+    plans, cache = [], type(states).cache
+    monkeypatch.setattr(type(states), "cache", lambda df: plans.append(plan_of(df)) or cache(df))
+    assert all(0 <= r.probability <= 1 for r in lapse_model.lapse_probability(states, states).collect())
+    assert plans and "Coalesce 1" not in plans[0]
