@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnmart.operators import ml
 from churnmart.plans import models
+from helpers import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,8 @@ def test_counts_and_spend_are_divided_by_their_maxima(spark):
     frame = spark.createDataFrame(rows, "fact_id long, total_frequency int, total_spent double")
     found = ml.heuristic_churn_probability(ml.max_normalize(frame)).orderBy("fact_id").collect()
     assert [tuple(r) for r in found] == [(1, 1.0, 0.25, 0.375), (2, 0.25, 1.0, 0.375), (3, 0.0, 0.0, 1.0)]
+
+
+def test_density_does_not_multiply_the_values(spark):
+    values = spark.range(100).select(F.lit("a").alias("series"), F.col("id").cast("double").alias("value"))
+    assert "Generate" not in plan_of(ml.probability_density(values))
