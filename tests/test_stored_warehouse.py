@@ -107,3 +107,9 @@ def test_reports_scores_and_models_read_the_stored_tables(spark, corrected):
     again = models.score_with_saved_model(spark, root, model).collect()
     assert sum(r["is_new"] for r in again) == new > 0
     assert models.churn_flag(spark, "/no/such/folder", warehouse=root).count() == len(again)
+
+
+def test_tables_are_written_with_the_denser_compression(spark):
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="dense-"))
+    store.write("numbers", spark.range(10))
+    assert all(".zstd." in name for name in store.read("numbers").inputFiles())
