@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from churnmart.functions.joins import broadcast_rows_limit
 from churnmart.llm.frames import read_table, unit_hash
 from churnmart.session import materialize
 
@@ -92,14 +93,15 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeat_limit: flo
     rows = docs.withColumn("tokens", word_count(F.col("text")))
     sources = materialize(rows.groupBy("source").agg(F.sum("tokens").alias("source_tokens")), "source-tokens")
     exponent = find_exponent(sources.select(F.col("source_tokens").alias("tokens")), entropy, repeat_limit)
+    range_count = F.greatest(F.lit(1), F.ceil(F.col("source_tokens") / RANGE_TOKENS))
     total = sources.agg(F.sum(F.pow("source_tokens", F.lit(exponent))).alias("z"),
-                        F.max(F.log("source_tokens")).alias("top")).first()
+                        F.max(F.log("source_tokens")).alias("top"), F.sum(range_count).alias("ranges")).first()
     scale, top = total.z or 1.0, total.top or 0.0
     weights = sources.select(
         F.col("source").alias("_source"), (F.pow("source_tokens", F.lit(exponent)) / scale).alias("weight"),
         # Readings against the largest source, which has the fewest.
         F.exp((exponent - 1) * (F.log("source_tokens") - top)).alias("_readings"),
-        F.greatest(F.lit(1), F.ceil(F.col("source_tokens") / RANGE_TOKENS)).alias("_ranges"))
+        range_count.alias("_ranges"))
     place = unit_hash(F.lit(seed), "doc_id", F.col("repeat"))
     extra = F.when(unit_hash(F.lit(seed + 1), "doc_id") < F.col("_readings") - F.floor("_readings") - 1e-9, 1).otherwise(0)
     drawn = (rows.join(weights, F.col("source").eqNullSafe(F.col("_source")), "left")
@@ -112,6 +114,9 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeat_limit: flo
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select(F.col("_source").alias("_s"), F.col("_range").alias("_r"),
                            F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    if (total.ranges or 0) <= broadcast_rows_limit(docs.sparkSession):
+        # Texts stay where they are, unless the caller wants their blocks.
+        starts = F.broadcast(starts)
     inside = Window.partitionBy("_source", "_range").orderBy("_place", "doc_id").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = drawn.withColumn("_inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(

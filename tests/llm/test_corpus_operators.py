@@ -104,6 +104,19 @@ def test_mixture_keeps_every_document_and_its_limits(spark):
     assert abs(-(weights * np.log(weights)).sum() - 0.5) < 1e-3
 
 
+def test_mixture_without_blocks_leaves_texts_in_place(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat('some words ', 9) AS text", "string(id % 3) AS source")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixing.mix_sources(docs).select(*docs.columns)
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        assert mixed.distinct().count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "_range" in line]
+
+
 def plain_groups(rows, size=3, percent=90):
     sets = []
     for _, t in rows:
