@@ -13,6 +13,7 @@ import pytest
 from churnmart.operators import star
 from churnmart.operators.scoring import ChurnScoring
 from churnmart.sources.schemas import SOURCE_SCHEMAS
+from helpers import plan_of
 
 AS_OF = dt.date(2015, 1, 10)
 START, END = dt.date(2011, 1, 1), dt.date(2014, 12, 31)
@@ -96,6 +97,24 @@ def test_order_scores_ratios_and_churn_scores(fixture):
         assert r["churn_score"] == churn, oid
 
 
+def test_order_scores_shuffle_the_orders_once(spark, fixture):
+    sc, _, _ = fixture
+    columns = ("sales_order_id", "recency", "total_spent", "sales_person_frequency", "churn_ratio", "churn_score")
+    expected = sorted(sc.order_scores().select(*columns).collect())
+    changed = {"churnmart.broadcastRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        scored = sc.order_scores().select(*columns)
+        plan, found = plan_of(scored), sorted(scored.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert found == expected
+    assert len([line for line in plan.splitlines() if "SortMergeJoin" in line and "_salt" in line]) == 1
+
+
 def test_dimensions_and_fact(fixture):
     sc, customers, persons = fixture
     assert star.dim_customer(sc, customers, persons).count() == 7
