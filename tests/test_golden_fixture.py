@@ -129,3 +129,10 @@ def test_dimensions_and_fact(fixture):
     assert by_order[12]["churn_ratio"] == Decimal("0.28")
     assert by_order[12]["churn_score"] == 1
     assert by_order[6]["total_due"] == Decimal("100.13")
+
+
+def test_facts_without_numbers_are_those_of_the_fact_table(fixture):
+    sc, customers, persons = fixture
+    numbered = star.fact_customer_churn(sc, customers, persons, START, END).drop("fact_id")
+    found = star.unnumbered_facts(sc, customers, persons, START, END).select(*numbered.columns)
+    assert sorted(found.collect(), key=str) == sorted(numbered.collect(), key=str)
