@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.calendar import calendar, date_id_of, in_calendar
@@ -56,19 +58,15 @@ AMOUNT_PAIRS = (("sub_total", "sub_total"), ("tax", "tax_amt"), ("freight", "fre
                 ("total_due", "total_due"))
 
 
-def _with_changes(fact: DataFrame, fresh: DataFrame, compare_rounded: bool) -> tuple[DataFrame, list[str]]:
-    """``fact`` with the current values of each order as ``_new`` and whether they count as ``_changed``; their names."""
-    columns = [c for c in FACT_COLUMNS if c not in ("fact_id", "sales_order_id")]
-    compared = [(c, F.col(c)) for c in ("date_id", "customer_id", "sales_person_id")]
-    compared += [(dst, F.col(src).cast(AMOUNT) if compare_rounded else F.col(src)) for dst, src in AMOUNT_PAIRS]
-    dated = stored_fact_columns(fresh.filter(F.col("date_id").isNotNull()),
-                                *[value.alias(f"_now_{c}") for c, value in compared])
-    rows = dated.select("sales_order_id", F.struct(*columns).alias("_new"), *[f"_now_{c}" for c, _ in compared])
-    change = F.lit(False)
-    for c, _ in compared:
-        change = change | differs(F.col(c), F.col(f"_now_{c}"))
-    # One join finds the changes and brings the new values.
-    return fact.join(rows, "sales_order_id", "left").withColumn("_changed", change), columns
+# What a rewritten fact's earlier values are kept of.
+BEFORE_COLUMNS = ("date_id", "customer_id", "sales_person_id", *[stored for stored, _ in AMOUNT_PAIRS], "churn_ratio")
+
+
+def _change(old: Callable[[str], Column], new: Callable[[str], Column], compare_rounded: bool) -> Column:
+    """Whether a fact's stored values differ from the fresh ones of its order."""
+    compared = [(c, new(c)) for c in ("date_id", "customer_id", "sales_person_id")]
+    compared += [(dst, new(src).cast(AMOUNT) if compare_rounded else new(src)) for dst, src in AMOUNT_PAIRS]
+    return reduce(lambda a, b: a | b, [differs(old(c), value) for c, value in compared])
 
 
 def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
@@ -81,16 +79,33 @@ def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: boo
     part of the test, so unchanged orders keep their old scores. Returns the
     whole fact.
     """
-    joined, columns = _with_changes(fact, fresh, compare_rounded)
+    columns = [c for c in FACT_COLUMNS if c not in ("fact_id", "sales_order_id")]
+    raw = ("date_id", "customer_id", "sales_person_id", *[src for _, src in AMOUNT_PAIRS])
+    rows = stored_fact_columns(fresh.filter(F.col("date_id").isNotNull()), F.struct(*raw).alias("_raw")).select(
+        "sales_order_id", F.struct(*columns).alias("_new"), "_raw")
+    # One join finds the changes and brings the new values.
+    joined = fact.join(rows, "sales_order_id", "left").withColumn(
+        "_changed", _change(F.col, lambda c: F.col("_raw")[c], compare_rounded))
     return joined.select(*[F.when(F.col("_changed"), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in columns
                            else F.col(c) for c in FACT_COLUMNS])
 
 
+def changed_or_new_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
+    """The facts that ``update_changed_facts`` rewrites and, without a fact id, those of orders that ``fact`` lacks.
+
+    Both come from one join, so the fresh orders are scored once. A rewritten
+    fact has BEFORE_COLUMNS of its old row as struct ``before``. Fresh rows
+    without a date id change no fact.
+    """
+    old = fact.select("fact_id", "sales_order_id", F.struct(*BEFORE_COLUMNS).alias("before"))
+    change = F.col("date_id").isNotNull() & _change(lambda c: F.col("before")[c], F.col, compare_rounded)
+    joined = fresh.join(old, "sales_order_id", "left").filter(F.col("fact_id").isNull() | change)
+    return stored_fact_columns(joined, F.col("fact_id"), F.col("before")).select(*FACT_COLUMNS, "before")
+
+
 def changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
-    """Only the facts that ``update_changed_facts`` rewrites: their new rows, and the old ones as struct ``before``."""
-    joined, columns = _with_changes(fact, fresh, compare_rounded)
-    return joined.filter("_changed").select(
-        *[F.col("_new")[c].alias(c) if c in columns else F.col(c) for c in FACT_COLUMNS], F.struct(*FACT_COLUMNS).alias("before"))
+    """Only the facts that ``update_changed_facts`` rewrites: their new rows, and the old values as struct ``before``."""
+    return changed_or_new_facts(fact, fresh, compare_rounded).filter("fact_id IS NOT NULL")
 
 
 def append_new_facts(fact: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -98,10 +113,13 @@ def append_new_facts(fact: DataFrame, fresh: DataFrame, start: dt.date, end: dt.
 
     Orders outside the calendar [start, end] are kept with a null date id.
     """
-    max_id = fact.agg(F.max("fact_id")).first()[0] or 0
     new = (fresh.join(fact.select("sales_order_id"), "sales_order_id", "left_anti")
            .withColumn("date_id", F.when(in_calendar(F.col("order_date"), start, end),
                                          date_id_of(F.col("order_date"), start))))
-    rows = stored_fact_columns(new)
-    rows = materialize(rows)
+    return number_new_facts(fact, materialize(stored_fact_columns(new)))
+
+
+def number_new_facts(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with fact ids after the maximum of ``fact``, in order-id order."""
+    max_id = fact.agg(F.max("fact_id")).first()[0] or 0
     return exact_rank(rows, ["sales_order_id"], rank_col="fact_id", start=int(max_id) + 1).select(*FACT_COLUMNS)

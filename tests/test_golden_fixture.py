@@ -9,8 +9,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnmart.operators import star
+from churnmart.operators import refresh, star
 from churnmart.operators.scoring import ChurnScoring
 from churnmart.sources.schemas import SOURCE_SCHEMAS
 from helpers import plan_of
@@ -136,3 +137,16 @@ def test_facts_without_numbers_are_those_of_the_fact_table(fixture):
     numbered = star.fact_customer_churn(sc, customers, persons, START, END).drop("fact_id")
     found = star.unnumbered_facts(sc, customers, persons, START, END).select(*numbered.columns)
     assert sorted(found.collect(), key=str) == sorted(numbered.collect(), key=str)
+
+
+def test_one_join_finds_changed_and_new_facts(fixture):
+    sc, customers, persons = fixture
+    fact = star.fact_customer_churn(sc, customers, persons, START, END)
+    # Order 1 is not loaded yet, and order 3 was loaded with another amount.
+    stored = fact.filter("sales_order_id != 1").withColumn(
+        "total_due", F.when(F.col("sales_order_id") == 3, F.lit(1)).otherwise(F.col("total_due")).cast("decimal(20,2)"))
+    fresh = star.scored_fact_rows(sc, customers, persons, START, END)
+    found = {r["sales_order_id"]: r for r in refresh.changed_or_new_facts(stored, fresh, compare_rounded=True).collect()}
+    assert sorted(found) == [1, 3]
+    assert found[1]["fact_id"] is None and found[1]["before"] is None
+    assert found[3]["fact_id"] is not None and found[3]["before"]["total_due"] == 1 and found[3]["total_due"] == 3000
