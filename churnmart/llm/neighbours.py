@@ -1,28 +1,30 @@
-"""Nearest vectors by inner product, over a neighbour graph built with NN-descent."""
+"""Nearest vectors by inner product, over neighbour graphs built with NN-descent."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from churnmart.llm.frames import read_table, union_all
+from churnmart.llm.frames import read_table
 from churnmart.session import materialize
 
-#: Neighbours of each vector in the graph.
-DEGREE = 30
-#: Orders by random projections that the graph starts from, and the vectors compared in each stretch of one.
+#: Neighbours of each vector in its graph, and the vectors that link back to it which are kept besides.
+DEGREE, BACK = 30, 12
+#: Orders by random projections that a graph starts from, and the vectors compared in each stretch of one.
 ORDERS, STRETCH = 3, 1000
 #: Neighbours whose neighbours are tried in each round of NN-descent.
 TRIED = 12
+#: A graph is done when at most this share of its neighbours is new after a round.
+GRAPH_SETTLED = 0.05
 #: Greedy search: vectors kept for a query, and those followed in a step.
-KEPT, FOLLOWED = 400, 150
-#: The graph is done when at most this share of its neighbours is new after a round, the search at this share of its answers.
-GRAPH_SETTLED, SEARCH_SETTLED = 0.05, 0.01
-#: Vectors of one block, and the requests that are answered from it at once.
-BLOCK_VECTORS, BLOCK_REQUESTS = 8192, 50_000
+KEPT, FOLLOWED = 100, 25
+#: It starts from so many vectors on both sides of the query in each order, and from others spread over the graph.
+STARTS, SPREAD = 20, 400
+#: Vectors of one graph, and queries that are searched for in it at once.
+BLOCK_VECTORS, BLOCK_QUERIES = 8192, 10_000
+#: Numbers that one step of NumPy works on, and queries of one.
+STEP_NUMBERS, STEP_QUERIES = 4_000_000, 250
 #: Nearest first: the negative inner product, then the node.
 FOUND = "array<struct<d: double, node: bigint>>"
 _found = pa.list_(pa.struct([("d", pa.float64()), ("node", pa.int64())]))
@@ -39,185 +41,173 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", a, b)
 
 
-def _lists(rows: np.ndarray, d: np.ndarray, node: np.ndarray, count: int, keep: int) -> pa.Array:
-    """For each of ``count`` rows, its ``keep`` nearest entries; entries come in any order."""
-    order = np.lexsort((node, d, rows))
-    rows, d, node = rows[order], d[order], node[order]
-    first = np.searchsorted(rows, np.arange(count))
-    good = np.arange(len(rows)) - first[rows] < keep
-    offsets = np.append(0, np.cumsum(np.bincount(rows[good], minlength=count)))
-    entries = pa.StructArray.from_arrays([pa.array(d[good]), pa.array(node[good])], ["d", "node"])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
-
-
-def merged(lists: Column, keep: int) -> Column:
-    """The ``keep`` nearest of several lists of found vectors that have no vector in common."""
-    return F.slice(F.array_sort(F.flatten(lists)), 1, keep)
-
-
-def new_share(found: DataFrame) -> float:
-    """The share of all entries that the last round added: ``fresh`` of ``size``."""
-    fresh, size = found.agg(F.sum("fresh"), F.sum("size")).first()
-    return (fresh or 0) / max(1, size or 0)
-
-
-def first_neighbours(vectors: DataFrame, seed: int, size: int) -> DataFrame:
-    """Neighbours of each vector among the vectors close to it in one order by random projections."""
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = matrix(batch.column(1))
-                cuts = np.random.default_rng(seed).standard_normal((x.shape[1], size + 1))
-                at = x @ cuts
-                code = (at[:, :size] > 0) @ (2.0 ** np.arange(size)) + 1 / (1 + np.exp(-at[:, size]))
-                yield pa.record_batch([*batch.columns, pa.array(code)], ["node", "vec", "code"])
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def stretches(last: bool) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held)
-            held.clear()
-            while table.num_rows >= 2 * STRETCH or last and table.num_rows:
-                cut = table.num_rows if table.num_rows < 2 * STRETCH else STRETCH
-                node, x = table.column(0)[:cut].to_numpy(), matrix(table.column(1)[:cut])
-                d = -(x @ x.T)
-                np.fill_diagonal(d, np.inf)
-                near = np.argpartition(d, min(DEGREE, cut - 1), axis=1)[:, :DEGREE]
-                rows, near = np.repeat(np.arange(cut), near.shape[1]), near.ravel()
-                good = rows != near
-                rows, near = rows[good], near[good]
-                yield pa.record_batch([pa.array(node), _lists(rows, -products(x[rows], x[near]), node[near], cut, DEGREE)], ["node", "near"])
-                table = table.slice(cut)
-            held.extend(table.to_batches())
-
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= 2 * STRETCH:
-                yield from stretches(False)
-        if held:
-            yield from stretches(True)
+def codes(x: np.ndarray, seed: int, count: int) -> np.ndarray:
+    """Places in one order of ``count`` vectors by random projections, in which vectors of near directions are often close."""
+    size = max(0, int(np.log2(max(1, count / STRETCH))))
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    at = x @ np.random.default_rng(seed).standard_normal((x.shape[1], size + 1))
+    return (at[:, :size] > 0) @ (2.0 ** np.arange(size)) + 0.5 + np.arctan(at[:, size]) / np.pi
 
-    kind = vectors.schema["vec"].dataType.simpleString()
-    ordered = vectors.mapInArrow(coded, f"node long, vec {kind}, code double").repartitionByRange("code", "node")
-    return ordered.sortWithinPartitions("code", "node").select("node", "vec").mapInArrow(
-        compared, f"node long, near {FOUND}")
 
+def first_neighbours(x: np.ndarray, seed: int, keep: int) -> np.ndarray:
+    """The ``keep`` nearest of each vector among those close to it in one order by random projections."""
+    order, near = np.argsort(codes(x, seed, len(x)), kind="stable"), np.empty((len(x), keep), np.int64)
+    for part in np.array_split(order, max(1, len(x) // STRETCH)):
+        d = -(x[part] @ x[part].T)
+        np.fill_diagonal(d, np.inf)
+        near[part] = part[np.argpartition(d, keep - 1, axis=1)[:, :keep]]
+    return near
 
-def measure(requests: DataFrame, vectors: DataFrame, count: int, most: int, keep: int) -> DataFrame:
-    """Inner products of each request's vector with the nodes in ``wanted``; its ``keep`` nearest of every block.
 
-    A request (node, vec, wanted) goes once to each block that holds some of
-    its wanted nodes, so vectors are not sent for each pair. Blocks with very
-    many requests are copied, and the requests dealt over the copies.
-    """
-    blocks = max(1, -(-count // BLOCK_VECTORS))
-    copies = max(1, -(-min(count, most * BLOCK_VECTORS) // BLOCK_REQUESTS))
-    # Nodes are numbered within the partitions that they were written from, 2 ** 33 apart.
-    place = lambda node: ((node & ((1 << 33) - 1)) + (node >> 33)) % blocks
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch.column(2)
-            node = wanted.flatten().to_numpy()
-            row = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            block = place(node)
-            order = np.lexsort((block, row))
-            row, block, node = row[order], block[order], node[order]
-            cuts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (block[1:] != block[:-1]))) if len(row) else row
-            own = batch.take(pa.array(row[cuts]))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(row)), pa.int32()), pa.array(node))
-            yield pa.record_batch([own.column(0), own.column(1), lists, pa.array(block[cuts]),
-                                   pa.array(own.column(0).to_numpy() % copies)], ["node", "vec", "wanted", "block", "copy"])
+def links_back(near: np.ndarray) -> np.ndarray:
+    """Up to BACK vectors that have each one as a neighbour, those it is nearest to first; itself for want of more."""
+    count, degree = near.shape
+    to, source = near.T.ravel(), np.tile(np.arange(count), degree)
+    order = np.argsort(to, kind="stable")
+    to, source = to[order], source[order]
+    place = np.arange(len(to)) - np.searchsorted(to, to)
+    back = np.repeat(np.arange(count)[:, None], BACK, axis=1)
+    back[to[place < BACK], place[place < BACK]] = source[place < BACK]
+    return back
 
-    def answered(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not asked.num_rows or not held.num_rows:
-            return pa.table({"node": pa.array([], pa.int64()), "near": pa.array([], _found)})
+
+def neighbour_graph(x: np.ndarray) -> np.ndarray:
+    """NN-descent over the rows of ``x``: for each the places of its nearest known others, and of some it is near to.
+
+    Each round measures the neighbours of every vector's neighbours, and keeps
+    the nearest.
+    """
+    count, keep = len(x), min(DEGREE, len(x) - 1)
+    if not keep:
+        return np.zeros((count, 1), np.int64)
+
+    def nearest(near: np.ndarray, follow: np.ndarray | None) -> np.ndarray:
+        """The nearest of ``near`` and of the neighbours of ``follow``."""
+        best, width = np.empty((count, keep), np.int64), near.shape[1] + (0 if follow is None else follow.shape[1] * keep)
+        step = max(1, STEP_NUMBERS // (width * x.shape[1]))
+        for i in range(0, count, step):
+            part = slice(i, i + step)
+            tried = near[part] if follow is None else np.hstack([near[part], near[follow[part]].reshape(len(near[part]), -1)])
+            tried = np.sort(tried, axis=1)
+            d = -(x[tried] @ x[part, :, None])[:, :, 0]
+            d[tried == np.arange(count)[part, None]] = np.inf
+            d[:, 1:][tried[:, 1:] == tried[:, :-1]] = np.inf
+            first = np.argpartition(d, keep - 1, axis=1)[:, :keep]
+            first = np.take_along_axis(first, np.argsort(np.take_along_axis(d, first, 1), axis=1), 1)
+            best[part] = np.take_along_axis(tried, first, 1)
+        return best
+
+    near, number = nearest(np.hstack([first_neighbours(x, seed, keep) for seed in range(ORDERS)]), None), 0
+    while True:
+        # The nearest half of what is followed, and others that differ from round to round.
+        other = TRIED // 2 * (1 + number % (DEGREE // (TRIED // 2) - 1))
+        better = nearest(near, np.hstack([near[:, :TRIED // 2], near[:, other:other + TRIED // 2], links_back(near)[:, :TRIED // 2]]))
+        old = np.sort(near + np.arange(count)[:, None] * count, axis=None)
+        new = (better + np.arange(count)[:, None] * count).ravel()
+        fresh = np.mean(old[np.minimum(np.searchsorted(old, new), old.size - 1)] != new)
+        near, number = better, number + 1
+        if fresh <= GRAPH_SETTLED:
+            return np.hstack([near, links_back(near)])
+
+
+def search_graph(x: np.ndarray, links: np.ndarray, queries: np.ndarray, own: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy search of ``x`` for each query: the places of the ``top`` nearest found, and their negative products.
+
+    ``own`` is a place that each search looks at in any case. Every step
+    follows the nearest vectors that have not been followed yet, until all that
+    are kept for a query have been. Rows are filled up with places of -1.
+    """
+    orders = []
+    for seed in range(ORDERS):
+        code = codes(x, seed, len(x))
+        orders.append((order := np.argsort(code, kind="stable"), code[order]))
+    # The search itself does with single precision, of numbers scaled by a power of two so that none overflows.
+    scale = 2.0 ** -np.frexp(max(np.abs(x).max(), np.abs(queries).max()))[1]
+    near_x, near_q = (x * scale).astype("f4"), (queries * scale).astype("f4")
+    places, found = np.full((len(queries), top), -1), np.full((len(queries), top), np.inf)
+    for i in range(0, len(queries), STEP_QUERIES):
+        q = near_q[i:i + STEP_QUERIES]
+        count = len(q)
+        spread = np.arange(0, len(x), -(-len(x) // SPREAD))
+        starts = [own[i:i + STEP_QUERIES, None], np.tile(spread, (count, 1))]
+        seen, mark = np.zeros(count * len(x), bool), np.empty(count * len(x), np.int32)
+        pool, d, done = np.full((count, KEPT), -1), np.full((count, KEPT), np.inf, "f4"), np.zeros((count, KEPT), bool)
+        for seed, (order, code) in enumerate(orders):
+            at = np.searchsorted(code, codes(queries[i:i + STEP_QUERIES], seed, len(x)))[:, None] + np.arange(-STARTS, STARTS)
+            starts.append(order[np.clip(at, 0, len(x) - 1)])
+        starts = np.hstack(starts)
+        row, node = np.repeat(np.arange(count), starts.shape[1]), starts.ravel()
+        while len(row):
+            key = row * len(x) + node
+            new = np.flatnonzero(~seen[key])
+            # Of a vector reached in several ways, the last one stays.
+            mark[key[new]] = new
+            new = new[mark[key[new]] == new]
+            seen[key[new]] = True
+            row, node = row[new], node[new]
+            far = -products(q.take(row, axis=0), near_x.take(node, axis=0))
+            good = far <= d[row, -1]
+            row, node, far = row[good], node[good], far[good]
+            column = np.arange(len(row)) - np.searchsorted(row, row)
+            more = column.max() + 1 if len(row) else 0
+            pool, d, done = (np.hstack([old, np.full((count, more), fill, old.dtype)]) for old, fill in ((pool, -1), (d, np.inf), (done, False)))
+            pool[row, KEPT + column], d[row, KEPT + column] = node, far
+            order = np.lexsort((pool, d))[:, :KEPT]
+            pool, d, done = (np.take_along_axis(a, order, 1) for a in (pool, d, done))
+            ahead = ~done & (pool >= 0)
+            ahead &= np.cumsum(ahead, axis=1) <= FOLLOWED
+            done |= ahead
+            row, column = np.nonzero(ahead)
+            node = links[pool[row, column]].ravel()
+            row = np.repeat(row, links.shape[1])
+        row, column = np.nonzero(pool >= 0)
+        exact = np.full(pool.shape, np.inf)
+        exact[row, column] = -products(queries[i + row], x[pool[row, column]])
+        order = np.lexsort((pool, exact))[:, :top]
+        pool, d = np.take_along_axis(pool, order, 1), np.take_along_axis(exact, order, 1)
+        size = min(top, KEPT)
+        places[i:i + count, :size], found[i:i + count, :size] = pool[:, :size], d[:, :size]
+    return places, found
+
+
+def block_graphs(vectors: DataFrame, blocks: int) -> DataFrame:
+    """``vectors`` (node, vec) dealt over ``blocks``, each a graph of its own: ``links`` are places in the block's order of nodes."""
+    def linked(held: pa.Table) -> pa.Table:
         held = held.sort_by("node")
-        keys, x, q = held["node"].to_numpy(), matrix(held["vec"]), matrix(asked["vec"])
-        wanted = asked["wanted"].combine_chunks()
-        node = wanted.flatten().to_numpy()
-        row = np.repeat(np.arange(len(q)), np.diff(wanted.offsets.to_numpy()))
-        at, d = np.searchsorted(keys, node), np.empty(len(node))
-        for i in range(0, len(node), 50_000):
-            part = slice(i, i + 50_000)
-            d[part] = -products(q[row[part]], x[at[part]])
-        return pa.table({"node": asked["node"], "near": _lists(row, d, node, len(q), keep)})
+        links = neighbour_graph(matrix(held["vec"])).astype(np.int32)
+        offsets = pa.array(np.arange(len(links) + 1) * links.shape[1], pa.int32())
+        return held.append_column("links", pa.ListArray.from_arrays(offsets, pa.array(links.ravel())))
 
     kind = vectors.schema["vec"].dataType.simpleString()
-    asked = requests.select("node", "vec", "wanted").mapInArrow(
-        dealt, f"node long, vec {kind}, wanted array<long>, block long, copy long")
-    node = F.col("node")
-    block = ((node.bitwiseAND((1 << 33) - 1) + F.shiftright(node, 33)) % blocks)
-    held = vectors.select("node", "vec", block.alias("block"), F.explode(
-        F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"))
-    return asked.groupBy("block", "copy").cogroup(held.groupBy("block", "copy")).applyInArrow(
-        answered, f"node long, near {FOUND}")
+    dealt = vectors.select("node", "vec", F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"))
+    return dealt.groupBy("block").applyInArrow(linked, f"node long, vec {kind}, block long, links array<int>")
 
 
-def followed(heads: DataFrame, graph: DataFrame) -> DataFrame:
-    """For each node the neighbours of those in its list ``follow``, joined from the graph."""
-    steps = heads.select("node", F.explode("follow").alias("via"))
-    links = graph.select(F.col("node").alias("via"), F.col("near.node").alias("next"))
-    return steps.join(links, "via").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("wanted"))
+def search_blocks(queries: DataFrame, graphs: DataFrame, blocks: int, top: int) -> DataFrame:
+    """The ``top`` nearest nodes found for each query (node, vec) in all ``blocks``: node, and its list ``near``.
 
+    Every query is searched for in every block. With very many queries the
+    blocks are copied, and the queries dealt over the copies.
+    """
+    copies = max(1, -(-queries.count() // BLOCK_QUERIES))
 
-def neighbour_graph(vectors: DataFrame, count: int) -> DataFrame:
-    """NN-descent over ``vectors`` (node, vec): each node with its nearest known nodes, ``near``.
+    def answered(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not asked.num_rows or not held.num_rows:
+            return pa.table({"node": pa.array([], pa.int64()), "near": pa.array([], _found)})
+        held = held.sort_by("node")
+        keys, node, links = held["node"].to_numpy(), asked["node"].to_numpy(), held["links"].combine_chunks()
+        own = np.minimum(np.searchsorted(keys, node), len(keys) - 1)
+        places, d = search_graph(matrix(held["vec"]), links.flatten().to_numpy().reshape(len(keys), -1), matrix(asked["vec"]), own, top)
+        good = places >= 0
+        entries = pa.StructArray.from_arrays([pa.array(d[good]), pa.array(keys[places[good]])], ["d", "node"])
+        offsets = pa.array(np.append(0, np.cumsum(good.sum(axis=1))), pa.int32())
+        return pa.table({"node": node, "near": pa.ListArray.from_arrays(offsets, entries)})
 
-    Each round joins the graph with itself, measures the neighbours of every
-    node's neighbours, and keeps the nearest.
-    """
-    bits = max(0, int(np.log2(max(1, count / STRETCH))))
-    starts = union_all([first_neighbours(vectors, seed, bits) for seed in range(ORDERS)])
-    # Different orders find some neighbours twice: at most ORDERS * DEGREE entries are compared here.
-    near = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, DEGREE)
-    graph, number = materialize(starts.groupBy("node").agg(near.alias("near")), "graph"), 0
-    while True:
-        # The nearest half of what is followed, and others that differ from round to round.
-        nodes = F.col("near.node")
-        other = TRIED // 2 * (1 + number % (DEGREE // (TRIED // 2) - 1)) + 1
-        follow = F.concat(F.slice(nodes, 1, TRIED // 2), F.slice(nodes, other, TRIED // 2))
-        known = graph.select("node", F.concat(nodes, F.array("node")).alias("known"))
-        wanted = followed(graph.select("node", follow.alias("follow")), graph).join(known, "node").join(vectors, "node").select(
-            "node", "vec", F.array_except("wanted", "known").alias("wanted"))
-        better = measure(wanted, vectors, count, TRIED * DEGREE, DEGREE)
-        found = better.groupBy("node").agg(merged(F.collect_list("near"), DEGREE).alias("better"))
-        both = graph.select("node", F.col("near").alias("old")).join(found, "node", "left").withColumn(
-            "near", merged(F.array("old", F.coalesce("better", F.array().cast(FOUND))), DEGREE))
-        graph = materialize(both.select("node", "near", F.size(F.array_except("near.node", "old.node")).alias("fresh"),
-                                        F.size("near").alias("size")), "graph")
-        number += 1
-        if new_share(graph) <= GRAPH_SETTLED:
-            return graph.select("node", "near")
-
-
-def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame, count: int, top: int) -> DataFrame:
-    """Greedy search from each query's own node: node, and its KEPT nearest nodes as ``pool``.
-
-    Every step follows the nearest nodes that have not been followed yet. The
-    search ends when the ``top`` nearest nodes of the queries hardly change.
-    """
-    state = queries.join(graph, "node", "left").select(
-        "node", "vec", F.coalesce("near", F.array().cast(FOUND)).alias("pool"), F.array("node").alias("done"))
-    state = materialize(state, "search")
-    while True:
-        follow = F.slice(F.array_except(F.col("pool.node"), F.col("done")), 1, FOLLOWED)
-        heads = state.withColumn("follow", follow)
-        # The own node is measured as well: equal vectors with other ids stand for it.
-        tried = F.array_union(F.coalesce("wanted", F.array().cast("array<long>")), F.array("node"))
-        wanted = heads.join(followed(heads, graph), "node", "left").select(
-            "node", "vec", F.array_except(tried, F.col("pool.node")).alias("wanted"))
-        found = measure(wanted, vectors, count, FOLLOWED * DEGREE, KEPT).groupBy("node").agg(
-            F.flatten(F.collect_list("near")).alias("near"))
-        both = heads.join(found, "node", "left").withColumn("old", F.slice("pool.node", 1, top)).select(
-            "node", "vec", merged(F.array("pool", F.coalesce("near", F.array().cast(FOUND))), KEPT).alias("pool"),
-            F.concat("done", "follow").alias("done"), "old")
-        best = F.slice("pool.node", 1, top)
-        state = materialize(both.select("node", "vec", "pool", "done", F.size(F.array_except(best, "old")).alias("fresh"),
-                                        F.size(best).alias("size")), "search")
-        if new_share(state) <= SEARCH_SETTLED:
-            return state.select("node", "pool")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    asked = queries.select("node", "vec", F.pmod(F.xxhash64("node"), F.lit(copies)).alias("copy"), every(blocks).alias("block"))
+    held = graphs.select("node", "vec", "links", "block", every(copies).alias("copy"))
+    found = asked.groupBy("block", "copy").cogroup(held.groupBy("block", "copy")).applyInArrow(answered, f"node long, near {FOUND}")
+    return found.groupBy("node").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, top).alias("near"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> DataFrame:
@@ -228,7 +218,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     query is never its own answer. Null and zero vectors, those that hold a
     null or a number that is not finite, those of another length than most,
     and rows without an id take no part.
-    Equal vectors are one node of the graph, however many there are.
+    Equal vectors are one node of a graph, however many there are. The nodes are
+    dealt over blocks with a graph each, which are built and searched apart.
     """
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
@@ -241,14 +232,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     nodes = ranked.where("place = 1").repartitionByRange("vec_id").sortWithinPartitions("vec_id", "vec").select(
         "vec", F.monotonically_increasing_id().alias("node"))
     nodes = materialize(nodes, "vectors").select("node", "vec")
-    count = nodes.count()
-    graph = neighbour_graph(nodes, count)
+    blocks = max(1, -(-nodes.count() // BLOCK_VECTORS))
+    graphs = materialize(block_graphs(nodes, blocks), "graphs")
     members = materialize(ranked.where(F.col("place") <= top + 1).join(nodes, "vec").select("node", "vec_id"), "members")
     asked = materialize(rows.where("asks").join(nodes, "vec").select("node", F.col("vec_id").alias("query_id")), "queries")
     starts = asked.select("node").distinct().join(nodes, "node")
-    pools = search_graph(starts, nodes, graph, count, 2 * top)
-    near = pools.select(F.col("node").alias("own"), F.inline(F.slice("pool", 1, 2 * top))).groupBy("own", "node").agg(
-        F.min("d").alias("d"))
+    # Each node stands for at least one answer, and one of them is the query itself.
+    near = search_blocks(starts, graphs, blocks, top + 1).select(F.col("node").alias("own"), F.inline("near"))
     last = F.row_number().over(Window.partitionBy("own").orderBy("d", "vec_id"))
     answers = near.join(members, "node").withColumn("n", last).where(F.col("n") <= top + 1)
     mine = asked.select(F.col("node").alias("own"), "query_id").join(answers, "own").where("vec_id != query_id")

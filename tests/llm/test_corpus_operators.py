@@ -273,6 +273,24 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(found) == set(range(0, 900, 20)) and hits >= 0.95 * 45 * 20
 
 
+def test_vectors_are_linked_and_searched_block_by_block(spark, monkeypatch):
+    x = np.random.default_rng(11).standard_normal((1500, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    # Each vector goes to one block, and its links stay there.
+    graphs = neighbours.block_graphs(vectors.toDF("node", "vec"), 5).toPandas()
+    sizes = graphs.groupby("block")["node"].transform("size")
+    assert sorted(graphs["node"]) == list(range(1500)) and graphs["block"].nunique() == 5
+    assert all(0 <= min(links) and max(links) < size for links, size in zip(graphs["links"], sizes))
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 300)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    found = neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0).toPandas()
+    assert len(found) == 75 * 20 and np.allclose(found["score"], (x[found["query_id"]] * x[found["vec_id"]]).sum(axis=1))
+    near = x @ x.T
+    np.fill_diagonal(near, -np.inf)
+    best = np.argsort(-near, axis=1)[:, :20]
+    assert np.mean([v in best[q] for q, v in zip(found["query_id"], found["vec_id"])]) >= 0.95
+
+
 def test_equally_near_vectors_are_answered_by_the_smallest_ids(spark):
     angles = np.random.default_rng(9).permutation(300) / 50
     rows = [(1000 - i, [1.0, float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
