@@ -90,22 +90,27 @@ def update_changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: boo
                            else F.col(c) for c in FACT_COLUMNS])
 
 
-def changed_or_new_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
-    """The facts that ``update_changed_facts`` rewrites and, without a fact id, those of orders that ``fact`` lacks.
+def changed_or_new_orders(fact: DataFrame, orders: DataFrame, compare_rounded: bool = False) -> DataFrame:
+    """The current orders whose facts ``update_changed_facts`` rewrites, and those that ``fact`` lacks.
 
-    Both come from one join, so the fresh orders are scored once. A rewritten
-    fact has BEFORE_COLUMNS of its old row as struct ``before``. Fresh rows
-    without a date id change no fact.
+    Scores are not part of the test, so only the orders found need to be
+    scored. They keep their columns, among them ``date_id``, and get the id of
+    their fact (null for new ones) and BEFORE_COLUMNS of its old row as struct
+    ``before``. Orders without a date id change no fact.
     """
     old = fact.select("fact_id", "sales_order_id", F.struct(*BEFORE_COLUMNS).alias("before"))
     change = F.col("date_id").isNotNull() & _change(lambda c: F.col("before")[c], F.col, compare_rounded)
-    joined = fresh.join(old, "sales_order_id", "left").filter(F.col("fact_id").isNull() | change)
-    return stored_fact_columns(joined, F.col("fact_id"), F.col("before")).select(*FACT_COLUMNS, "before")
+    return orders.join(old, "sales_order_id", "left").filter(F.col("fact_id").isNull() | change)
+
 
+def fact_rows(scored: DataFrame) -> DataFrame:
+    """The new fact rows of scored orders from ``changed_or_new_orders``, with ``before``."""
+    return stored_fact_columns(scored, F.col("fact_id"), F.col("before")).select(*FACT_COLUMNS, "before")
 
-def changed_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
-    """Only the facts that ``update_changed_facts`` rewrites: their new rows, and the old values as struct ``before``."""
-    return changed_or_new_facts(fact, fresh, compare_rounded).filter("fact_id IS NOT NULL")
+
+def changed_or_new_facts(fact: DataFrame, fresh: DataFrame, compare_rounded: bool = False) -> DataFrame:
+    """``changed_or_new_orders`` of orders that are scored already, as fact rows."""
+    return fact_rows(changed_or_new_orders(fact, fresh, compare_rounded))
 
 
 def append_new_facts(fact: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -3,12 +3,15 @@
 All orders are those of the test tables; later versions of them are made up for the tests.
 """
 
+import datetime as dt
 import tempfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnmart.functions.orders import normalize_orders
+from churnmart.operators import refresh
 from churnmart.plans import models, warehouse
 from churnmart.sources.schemas import WAREHOUSE_SCHEMAS
 from churnmart.sources.warehouse import MOST_FOLDERS, Warehouse, part_of
@@ -113,3 +116,24 @@ def test_tables_are_written_with_the_denser_compression(spark):
     store = Warehouse(spark, tempfile.mkdtemp(prefix="dense-"))
     store.write("numbers", spark.range(10))
     assert all(".zstd." in name for name in store.read("numbers").inputFiles())
+
+
+def test_orders_are_compared_with_facts_where_they_are_dealt_by_id(spark):
+    feed = spark.createDataFrame([(i, 1, dt.datetime(2023, 5, i), 7, None, i) for i in (1, 2, 3, 4)],
+                                 "sales_order_id long, revision_number int, order_date timestamp_ntz, customer_id long, sales_person_id long, amount int")
+    amounts = [F.col("amount").cast("decimal(19,4)").alias(c) for c in ("sub_total", "tax_amt", "freight", "total_due")]
+    orders = normalize_orders(feed.select("*", *amounts)).withColumn("date_id", F.when(F.col("sales_order_id") != 3, F.day("order_date").cast("long")))
+    schema = WAREHOUSE_SCHEMAS["fact_customer_churn"]
+    values = lambda i, due: {"fact_id": 10 + i, "date_id": i, "customer_id": 7, "sales_order_id": i, "sales_person_id": -1, "total_due": due,
+                             "sub_total": i, "tax": i, "freight": i}
+    facts = spark.createDataFrame([[None if (v := values(*row).get(c)) is None else Decimal(v) if c in ("total_due", "sub_total", "tax", "freight") else v
+                                    for c in schema.fieldNames()] for row in ((1, 1), (2, 5), (3, 5))], schema)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many facts
+    try:
+        found = refresh.changed_or_new_orders(facts, orders)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Order 1 is unchanged, 3 has no date id, 4 is new.
+    assert sorted((r["sales_order_id"], r["fact_id"]) for r in found.collect()) == [(2, 12), (4, None)]
+    assert plan.count("Exchange hashpartitioning") == 2
