@@ -20,17 +20,39 @@ def stores(spark):
     return spark.createDataFrame([(1, "a", 7), (2, "b", 7), (3, "c", 8), (4, "d", None)], "business_entity_id long, name string, sales_person_id long")
 
 
-def test_store_counts_are_summed_where_they_are_made(orders, stores):
-    found = reports.store_frequency_summary(orders, stores)
-    served, expected = {7: [1, 2], 8: [3]}, {}
+def counted(orders, served):
+    """Orders per (customer, store, year), where ``served`` has the stores of each rep."""
+    expected = {}
     for r in orders.collect():
         for store in served.get(r.sales_person_id, [None]):
             key = r.customer_id, store, r.order_date.year
             expected[key] = expected.get(key, 0) + 1
-    assert {(r.customer_id, r.store_id, r.year): r.total for r in found.collect()} == expected
+    return expected
+
+
+def test_store_counts_are_summed_where_they_are_made(orders, stores):
+    found = reports.store_frequency_summary(orders, stores)
+    assert {(r.customer_id, r.store_id, r.year): r.total for r in found.collect()} == counted(orders, {7: [1, 2], 8: [3]})
     assert not [line for line in plan_of(found).splitlines() if "Exchange hashpartitioning" in line and "store_id" in line]
 
 
+@pytest.mark.parametrize("part_rows", [1, 2, 5, 1000])
+def test_stores_are_put_in_order_before_they_multiply_the_counts(orders, stores, part_rows):
+    found = reports.yearly_store_frequency(orders, stores, part_rows)
+    rows = found.collect()
+    assert {(r.customer_id, r.store_id, r.year): r.total_frequency for r in rows} == counted(orders, {7: [1, 2], 8: [3]})
+    assert len(rows) == len({(r.customer_id, r.store_id, r.year) for r in rows})
+    order = [(r.year, -(r.store_id or 0)) if r.store_id else (r.year, 1) for r in rows]
+    assert order == sorted(order)
+    assert "rangepartitioning" not in plan_of(found)
+
+
+def test_a_store_of_two_reps_has_the_orders_of_both(spark, orders, stores):
+    shared = stores.union(spark.createDataFrame([(1, "a", 8)], stores.schema))
+    rows = reports.yearly_store_frequency(orders, shared).collect()
+    assert {(r.customer_id, r.store_id, r.year): r.total_frequency for r in rows} == counted(orders, {7: [1, 2], 8: [3, 1]})
+
+
 def test_places_of_a_store_are_joined_without_a_shuffle_of_their_texts(spark, orders, stores):
     places = [(1, 10, 1), (1, 11, 1), (1, 12, 2), (2, 10, 1)]  # two addresses of store 1 read the same
     addresses = [(10, "x", None, 5), (11, "x", None, 5), (12, "y", "z", 6)]
