@@ -54,6 +54,16 @@ def test_split_is_exact_and_partition_independent(spark, sf001, flagged):
         sorted(r[0] for r in b.filter("is_test").select("fact_id").collect())
 
 
+def test_split_takes_the_first_hashes_without_a_shuffle_of_the_rows(spark):
+    rows = spark.range(0, 30_000, 3).withColumnRenamed("id", "fact_id")
+    split = ml.train_test_split(rows)
+    hashed = rows.select(F.xxhash64(F.lit(42), "fact_id").alias("hash"), "fact_id").collect()
+    assert {r.fact_id for r in split.filter("is_test").collect()} == {r.fact_id for r in sorted(hashed)[:2000]}
+    assert split.count() == 10_000
+    assert "Exchange" not in plan_of(split)
+    assert ml.train_test_split(rows.limit(0)).count() == 0
+
+
 def test_forest_error_and_distributions(spark, sf001):
     mse = models.regression_mse(spark, sf001).first()
     assert mse["mse"] <= 0.002
